@@ -53,14 +53,14 @@ class Archive:
         paths = [(self.folder / run).path for run in (self.runs() if runs is None else runs)]
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).json(paths)
 
-    def lines(self) -> DataFrame:
+    def lines(self, runs: Sequence[str] | None = None) -> DataFrame:
         """Every line as text, whatever wrote it. ``line_id`` is unique and ascends with the runs."""
 
         def run_lines(run: str) -> DataFrame:
             text = self.spark.read.text((self.folder / run).path, recursiveFileLookup=True)
             return text.select(F.lit(run).alias("run_folder"), F.col("value").alias("line_text"))
 
-        runs = self.runs()
+        runs = self.runs() if runs is None else runs
         if not runs:
             return no_rows(self.spark, ARCHIVE_LINE)
         line_id = F.monotonically_increasing_id().alias("line_id")
