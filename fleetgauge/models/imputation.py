@@ -1,98 +1,126 @@
-"""Estimates the CPU load of readings that lack one, from their other fields."""
+"""Estimates the CPU load of readings that lack one, from their other sensors."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.health import is_plausible
 from fleetgauge.functions.numbers import clamp, finite
-from fleetgauge.functions.times import DAY, utc_hour_of_day
+from fleetgauge.functions.times import DAY, HOUR, slot_number
 from fleetgauge.models.backtest import Backtest, last_day
+from fleetgauge.models.regression import MIN_SAMPLES
 from fleetgauge.operators.power import is_metered
 from fleetgauge.operators.readings import keyed, plausible, with_finite_sensors
 from fleetgauge.workspace import materialize
 
-# A fit's squared error is padded with this many fleet-wide errors, so one of few points counts little.
-PRIOR_ERRORS = 8
+# By chance alone, a line improves on the true one by this many error variances once in 20,000.
+SIGNIFICANT_GAIN = 20
 
 _SUMS = ("n", "x", "y", "xx", "xy", "yy")
 
 
+def _sums(x: Column, y: Column) -> Column:
+    """What a line of ``y`` on ``x`` needs, as sums that can be added across groups."""
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    sums = F.count(y), F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y), F.sum(y * y)
+    return F.struct(*(total.alias(name) for name, total in zip(_SUMS, sums)))
+
+
+def _added(sums: str, weight: Column | int = 1) -> Column:
+    totals = (F.sum(F.col(sums)[name] * weight).alias(name) for name in _SUMS)
+    return F.struct(*totals).alias(sums)
+
+
 def _watts() -> Column:
     return F.when(is_metered(), F.col("power_watts"))
 
 
-def _sums(x: Column) -> Column:
-    """What a line of load on ``x`` needs, as sums that can be added across groups."""
-    y = F.when(x.isNotNull(), clamp("cpu_load", 0, 100))
-    sums = F.count(y), F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y), F.sum(y * y)
-    return F.struct(*(total.alias(name) for name, total in zip(_SUMS, sums)))
+def _host_sums(training: DataFrame) -> DataFrame:
+    """Each host's part of the ``pooled`` sums, and the sums for its own two lines.
 
-
-def _added(sums: str) -> Column:
-    return F.struct(*(F.sum(f"{sums}.{name}").alias(name) for name in _SUMS)).alias(sums)
+    In a host's own sums every hour weighs the same, as copies of a reading are no new evidence.
+    """
+    temp, load = F.col("temp_c"), F.when(is_plausible("cpu_load"), F.col("cpu_load"))
+    hours = training.groupBy("host_id", slot_number("timestamp", HOUR)).agg(
+        # The wide bounds only keep the squares of broken values from overflowing.
+        _sums(temp, clamp("cpu_load", -1e9, 1e9)).alias("pooled"),
+        _sums(temp, load).alias("by_temp"),
+        _sums(_watts(), load).alias("by_power"),
+    )
+    own = (_added(name, 1 / F.nullifzero(F.col(name).n)) for name in ("by_temp", "by_power"))
+    return hours.groupBy("host_id").agg(_added("pooled"), *own)
 
 
-def _line(sums: str, flat: bool = False) -> Column:
-    """The least-squares line from its sums. It is flat if ``x`` never varied."""
-    n, x, y, xx, xy, yy = (F.col(f"{sums}.{name}") for name in _SUMS)
+def _line(sums: Column) -> Column:
+    """The least-squares line through its means. It is flat if ``x`` never varied."""
+    n, x, y, xx, xy, yy = (sums[name] for name in _SUMS)
     n = F.nullifzero(n)
     spread, joint = xx - x * x / n, xy - x * y / n
-    slope = F.lit(0.0) if flat else F.when(spread > 1e-9 * xx, joint / spread).otherwise(0.0)
+    slope = F.when(spread > 1e-9 * xx, joint / spread).otherwise(0.0)
     return F.struct(
         n.alias("n"),
+        (x / n).alias("x"),
+        (y / n).alias("y"),
         slope.alias("slope"),
-        ((y - slope * x) / n).alias("intercept"),
-        F.abs(yy - y * y / n - slope * joint).alias("squared_error"),
+        spread.alias("spread"),
+        (F.abs(yy - y * y / n - slope * joint) / n).alias("variance"),
     )
 
 
+def _value_at(line: Column, x: Column) -> Column:
+    return line.y + line.slope * (x - line.x)
+
+
+def _host_models(sums: DataFrame, fleet: Column) -> DataFrame:
+    """Each host's own lines, where they fit it clearly better than the fleet's line does."""
+    own = F.col("by_temp")
+    offset = own.y - _value_at(F.col("fleet"), own.x)
+    tilt = own.slope - F.col("fleet.slope")
+    fleet_variance = own.variance + offset * offset + tilt * tilt * own.spread / own.n
+
+    def if_better(name: str) -> Column:
+        line = F.col(name)
+        gain = line.n * (fleet_variance - line.variance)
+        is_better = (line.n >= MIN_SAMPLES) & (gain > SIGNIFICANT_GAIN * fleet_variance)
+        return F.when(is_better, line).alias(name)
+
+    lines = {name: _line(F.col(name)) for name in ("by_temp", "by_power")}
+    return sums.withColumns({**lines, "fleet": fleet}).select("host_id", *map(if_better, lines))
+
+
 def _blend(inputs: dict[str, Column]) -> Column:
     """The mean of the lines' estimates, each weighted by the inverse of its error variance."""
-    fleet_variance = F.col("fleet.squared_error") / F.col("fleet.n") + 1e-9
     weighted, weights = [], []
     for name, x in inputs.items():
-        line = F.col(name)
-        estimate = clamp(finite(line.intercept + line.slope * x), 0, 100)
-        weight = finite(line.n / (line.squared_error + PRIOR_ERRORS * fleet_variance))
+        estimate = clamp(finite(_value_at(F.col(name), x)), 0, 100)
+        weight = 1 / (F.col(name).variance + 1)
         weighted.append(F.zeroifnull(weight * estimate))
-        weights.append(F.zeroifnull(F.when(estimate.isNotNull(), weight)))
+        weights.append(F.when(estimate.isNotNull(), weight).otherwise(0.0))
     return F.try_divide(sum(weighted), sum(weights))
 
 
 def impute_load(readings: DataFrame) -> Backtest:
     """Predict the load of each reading that lacks one, and of all on the last date as a test.
 
-    Four estimates are blended: the fleet's line on temperature, the host's own lines on temperature
-    and on power, and the host's usual load at that hour. A new host gets the first alone.
+    The fleet's line on temperature is blended with the host's own lines on temperature and power.
+    A host that is new, or that behaves like the rest, gets the fleet's line alone.
     """
     usable = with_finite_sensors(plausible(keyed(readings), "temp_c"))
-    usable = usable.withColumn("hour", utc_hour_of_day("timestamp"))
     on_test_date = F.col("timestamp") >= F.timestamp_seconds(F.lit(last_day(usable) * DAY))
     is_wanted = on_test_date | F.col("cpu_load").isNull()
 
-    sums = _sums(F.col("temp_c")).alias("temp"), _sums(_watts()).alias("power")
-    cells = materialize(usable.where(~is_wanted).groupBy("host_id", "hour").agg(*sums), "load-sums")
-    fleet = cells.agg(_added("temp")).select(_line("temp")).scalar()
-    hourly = cells.select("host_id", "hour", _line("temp", flat=True).alias("by_hour"))
-    # Keyed by hour as well, the models spread a flooding host over 24 keys of the last join.
-    models = (
-        cells.groupBy("host_id")
-        .agg(_added("temp"), _added("power"))
-        .select("host_id", _line("temp").alias("by_temp"), _line("power").alias("by_power"))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(hourly, ["host_id", "hour"], "left")
-    )
+    sums = materialize(_host_sums(usable.where(~is_wanted)), "load-sums")
+    fleet = sums.agg(_added("pooled")).select(_line(F.col("pooled"))).scalar()
 
     temp = F.col("temp_c")
-    blend = _blend({"fleet": temp, "by_temp": temp, "by_power": _watts(), "by_hour": temp})
     predictions = (
         usable.where(is_wanted)
-        .join(models, ["host_id", "hour"], "left")
+        .join(_host_models(sums, fleet), "host_id", "left")
         .withColumn("fleet", fleet)
-        .select("host_id", "timestamp", "temp_c", "power_watts", "cpu_load", blend.alias("blend"))
+        .withColumn("blend", _blend({"fleet": temp, "by_temp": temp, "by_power": _watts()}))
         .withColumn("predicted_cpu_load", clamp("blend", 0, 100))
-        .drop("blend")
+        .select("host_id", "timestamp", "temp_c", "power_watts", "cpu_load", "predicted_cpu_load")
     )
     predictions = materialize(predictions, "imputed-loads")
     miss = F.col("predicted_cpu_load") - F.col("cpu_load")
-    metrics = predictions.select(F.count(miss).alias("tested"), F.sqrt(F.avg(miss * miss)).alias("rmse"))
-    return Backtest(predictions, metrics.first().asDict())
+    metrics = F.count(miss).alias("tested"), F.sqrt(F.avg(miss * miss)).alias("rmse")
+    return Backtest(predictions, predictions.select(*metrics).first().asDict())
