@@ -1,7 +1,8 @@
 """Finds the queries of this package by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +25,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = (loading, dashboard, archive, upkeep, quality, fleet, hosts, alerts, live, models, steps)
 
 
-def all_queries() -> dict[str, Query]:
+def all_queries(topics: Iterable[ModuleType] = TOPICS) -> dict[str, Query]:
     """Every public function of a topic's module is a query."""
     return {
         name: member
-        for topic in TOPICS
+        for topic in topics
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
     }

@@ -24,7 +24,9 @@ def _in_order(table: pa.Table) -> pa.Table:
         return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 
     def sort_key(column: pa.ChunkedArray) -> pa.ChunkedArray:
-        return pc.round(pc.add(column, 1 / 7), 5) if pa.types.is_floating(column.type) else column
+        if not pa.types.is_floating(column.type):
+            return column
+        return pc.floor(pc.multiply(pc.add(column, 1 / 7), 1e5))
 
     table = pa.table(list(map(comparable, table.columns)), table.column_names)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
