@@ -38,4 +38,5 @@ def region_time_zone(region: ColumnOrName, regions: Sequence[Region] = REGIONS)
 
 def rack_of(host_id: ColumnOrName) -> Column:
     """The name up to its last hyphen, or all of it if it has none."""
-    return F.regexp_replace(host_id, r"-[^-]*\z", "")
+    kept = F.length(host_id) - F.length(F.substring_index(host_id, "-", -1)) - 1
+    return F.when(kept < 0, column(host_id)).otherwise(F.left(host_id, kept))

@@ -13,32 +13,35 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
 
 
-def _parse_whole_object(line: ColumnOrName, object_type: str) -> Column:
-    """Null unless the line is one whole object and nothing else.
+def parse_with_end_mark(line: ColumnOrName, fields: str | None) -> Column:
+    """Parse a line as the first of two array elements, of which the second is an end mark.
 
-    ``from_json`` alone ignores text after an object and salvages fields from a cut-off one. So the
-    line is parsed as the first of two array elements: only a sound line lets the parser reach the
-    second.
+    ``from_json`` alone ignores text after an object and salvages fields from a cut-off one. Here
+    only a sound line lets the parser reach the mark. The elements are structs of the DDL
+    ``fields``, or without those, maps from every key to its variant value.
     """
     pair = F.concat(F.lit("["), column(line), F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(pair, f"array<{object_type}>", _STRICT)
+    element = f"struct<{fields}, {_END_MARK} boolean>" if fields else "map<string, variant>"
+    return F.from_json(pair, f"array<{element}>", _STRICT)
 
-    def first_if_complete(objects: Column) -> Column:
-        complete = (F.size(objects) == 2) & F.get(objects, 1)[_END_MARK].isNotNull()
-        return F.when(complete, F.get(objects, 0))
 
-    # Passing the result through a lambda parses the line once, however often it is looked at.
-    return F.transform(F.array(parsed), first_if_complete)[0]
+def whole_object(marked: Column) -> Column:
+    """The object from :func:`parse_with_end_mark`, or null if the line held more or less."""
+    is_whole = (F.size(marked) == 2) & F.get(marked, 1)[_END_MARK].isNotNull()
+    return F.when(is_whole, F.get(marked, 0))
 
 
-def parse_object(line: ColumnOrName, fields: str) -> Column:
-    """A struct of the given DDL ``fields``. A missing or mistyped field is null on its own."""
-    return _parse_whole_object(line, f"struct<{fields}, {_END_MARK} boolean>")
+def was_quoted(line: ColumnOrName, key: str, text: Column) -> Column:
+    """Whether ``text``, which was read from the line's ``key`` as a string, stood there as one.
 
-
-def parse_members(line: ColumnOrName) -> Column:
-    """Every top-level key of the object, as a map to variant values."""
-    return _parse_whole_object(line, "map<string, variant>")
+    Spark turns a value of any type into text. A glance settles nearly all cases, and only the
+    rest are parsed again.
+    """
+    resembles_other_type = text.rlike(r"^(-?\d|[\[{]|true\z|false\z)")
+    in_quotes = F.concat(F.lit('"'), text, F.lit('"'))
+    may_be_string = column(line).contains(in_quotes) | column(line).contains("\\")
+    is_string = F.schema_of_variant(F.from_json(line, f"{key} variant")[key]) == "STRING"
+    return F.when(resembles_other_type, may_be_string & is_string).otherwise(True)
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -66,7 +69,6 @@ def json_type(value: ColumnOrName) -> Column:
     return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[spark_type]
 
 
-def variant_of_type(value: ColumnOrName, spark_type: str) -> Column:
-    """The value of a variant that holds exactly ``spark_type``. Nothing is converted."""
-    matches = F.schema_of_variant(value) == spark_type.upper()
-    return F.when(matches, F.try_variant_get(value, "$", spark_type))
+def variant_string(value: ColumnOrName) -> Column:
+    """The text of a variant that holds a string. No other type is converted."""
+    return F.when(F.schema_of_variant(value) == "STRING", column(value).cast("string"))

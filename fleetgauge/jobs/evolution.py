@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_lines import json_type, parse_members
+from fleetgauge.functions.json_lines import PARSED, json_type
 from fleetgauge.functions.numbers import finite
 from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.schema import READING_COLUMNS, SENSORS
@@ -26,7 +26,8 @@ def _undeclared_numbers() -> Column:
         well_named = ~key.isin(*READING_COLUMNS) & key.rlike(r"^[a-z0-9_]+\z")
         return well_named & (json_type(value) == "number")
 
-    numbers = F.map_filter(parse_members("payload"), is_sensor)
+    members = F.from_json("payload", "map<string, variant>")
+    numbers = F.map_filter(F.when(F.col("line_status") == PARSED, members), is_sensor)
     return F.transform_values(numbers, lambda _, value: finite(value.try_cast("double")))
 
 

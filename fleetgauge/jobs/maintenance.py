@@ -29,8 +29,7 @@ def write_deduplicated(readings: DataFrame, cleaned: str, set_aside: str) -> Dat
     spark, load_id = readings.sparkSession, new_load_id("dedup")
     table = ParquetHotTable(spark, cleaned, "copies bigint, variants bigint")
     rest = ParquetTable(spark, set_aside, readings.schema)
-    unique = with_reading_date(deduplicate(readings)).hint("rebalance", "reading_date")
-    table.replace(table.parts(), unique, load_id)
+    table.replace(table.parts(), deduplicate(readings), load_id)
     rest.replace(rest.parts(), keyless(readings), load_id)
 
     result = table.read().drop("reading_date")

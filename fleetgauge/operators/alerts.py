@@ -1,6 +1,6 @@
 """From anomalous readings to alerts per host, with what preceded them and how they ended."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
@@ -8,6 +8,7 @@ from fleetgauge.functions.times import HOUR, MINUTE, seconds_between, slot_numbe
 from fleetgauge.operators.readings import anomalies, keyed, with_finite_sensors, with_region
 from fleetgauge.operators.series import lookback_max, lookback_sum, value_runs, with_lookback
 from fleetgauge.schema import READING_KEY
+from fleetgauge.workspace import materialize
 
 
 def anomaly_log(
@@ -70,6 +71,16 @@ def recovery_by_region(alerts: DataFrame) -> DataFrame:
     )
 
 
+def _last_times(limits: Thresholds) -> dict[str, Column]:
+    """Aggregates for when a group of readings last had a temperature, was hot or was overloaded."""
+    conditions = {
+        "measured_at": F.col("temp_c").isNotNull(),
+        "hot_at": limits.overheating(),
+        "overload_at": limits.overloaded(),
+    }
+    return {name: F.max(F.when(holds, F.col("timestamp"))) for name, holds in conditions.items()}
+
+
 def outages(
     readings: DataFrame, gap_seconds: int = 30 * MINUTE, limits: Thresholds = ALERT_LIMITS
 ) -> DataFrame:
@@ -83,7 +94,7 @@ def outages(
         .agg(
             F.min("timestamp").alias("first_at"),
             F.max("timestamp").alias("gap_start"),
-            F.max(F.when(limits.overheating(), F.col("timestamp"))).alias("last_hot_at"),
+            _last_times(limits)["hot_at"].alias("last_hot_at"),
         )
     )
     gap_end = F.lead("first_at").over(Window.partitionBy("host_id").orderBy("slot"))
@@ -97,22 +108,17 @@ def outages(
 
 
 def _hours_around_overheating(readings: DataFrame, limits: Thresholds) -> DataFrame:
-    """A host's hours with or just before overheating, and what it had reported until they began."""
-    last_point = F.when(F.col("temp_c").isNotNull(), F.struct("timestamp", "temp_c"))
-    hours = readings.groupBy("host_id", "hour").agg(
-        F.bool_or(limits.overheating()).alias("is_hot"),
-        F.max(last_point).alias("last_point"),
-        F.max(F.when(limits.overloaded(), F.col("timestamp"))).alias("overload_at"),
-    )
+    """A host's hours with or just before overheating, and its last times ``before`` each began."""
+    last_times = _last_times(limits)
     in_order = Window.partitionBy("host_id").orderBy("hour")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return hours.select(
-        "host_id",
-        "hour",
-        F.max("last_point").over(earlier)["temp_c"].alias("temp_before_hour"),
-        F.max("overload_at").over(earlier).alias("overload_before_hour"),
-        (F.col("is_hot") | F.lead("is_hot").over(in_order)).alias("matters"),
-    ).where("matters")
+    before = (F.max(time).over(earlier).alias(name) for name, time in last_times.items())
+    matters = F.count(last_times["hot_at"]).over(in_order.rowsBetween(0, 1)) > 0
+    return (
+        readings.groupBy("host_id", "hour")
+        .agg(F.struct(*before).alias("before"), matters.alias("matters"))
+        .where("matters")
+    )
 
 
 def overheating_onsets(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -> DataFrame:
@@ -123,34 +129,31 @@ def overheating_onsets(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -
     """
     readings = with_finite_sensors(keyed(readings))
     readings = readings.withColumn("hour", slot_number("timestamp", HOUR))
+    hours = materialize(_hours_around_overheating(readings, limits), "hot-hours")
+
+    in_hour = Window.partitionBy("host_id", "hour").orderBy("timestamp")
+    earlier = in_hour.rowsBetween(Window.unboundedPreceding, -1)
+    last_before_point = (
+        F.greatest(F.max(time).over(earlier), f"before.{name}").alias(f"last_{name}")
+        for name, time in _last_times(limits).items()
+    )
     points = (
-        readings.join(_hours_around_overheating(readings, limits), ["host_id", "hour"])
-        .groupBy(*READING_KEY, "hour", "temp_before_hour", "overload_before_hour")
+        readings.join(hours, ["host_id", "hour"])
+        .groupBy(*READING_KEY, "hour", "before")
         .agg(
             F.max("temp_c").alias("temp_c"),
             F.count("cpu_load").alias("load_count"),
             F.sum("cpu_load").alias("load_sum"),
-            F.max(F.when(limits.overloaded(), F.col("timestamp"))).alias("overload_at"),
+            *last_before_point,
         )
     )
-    earlier = (
-        Window.partitionBy("host_id", "hour")
-        .orderBy("timestamp")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    last_temp = F.last("temp_c", ignorenulls=True).over(earlier)
-    last_overload = F.max("overload_at").over(earlier)
-    points = points.withColumns(
-        {
-            "temp_before": F.coalesce(last_temp, "temp_before_hour"),
-            "last_overload_at": F.coalesce(last_overload, "overload_before_hour"),
-        }
-    )
+
+    was_cool = ~F.col("last_measured_at").eqNullSafe(F.col("last_hot_at"))
     loads = {"samples": (F.sum, "load_count"), "total": (F.sum, "load_sum")}
     samples = lookback_sum("samples")
     return (
         with_lookback(points, HOUR, loads)
-        .where(limits.overheating() & (F.col("temp_before") <= limits.temp_c))
+        .where(limits.overheating() & was_cool)
         .select(
             "host_id",
             F.col("timestamp").alias("onset_at"),
@@ -173,7 +176,7 @@ def overheating_after_overload(
     events = anomalies(keyed(readings), limits)
     points = events.groupBy(*READING_KEY).agg(
         F.count_if(limits.overloaded()).alias("overloads"),
-        F.max(F.when(limits.overloaded(), F.col("timestamp"))).alias("overload_at"),
+        _last_times(limits)["overload_at"].alias("overload_at"),
         F.max(F.when(limits.overloaded(), F.col("cpu_load"))).alias("load"),
     )
     overloads = {"count": (F.sum, "overloads"), "at": (F.max, "overload_at"), "peak": (F.max, "load")}

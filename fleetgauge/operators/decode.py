@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_lines import PARSED, line_status, parse_object, variant_of_type
+from fleetgauge.functions.json_lines import (
+    PARSED,
+    line_status,
+    parse_with_end_mark,
+    was_quoted,
+    whole_object,
+)
 from fleetgauge.functions.numbers import finite
 from fleetgauge.functions.times import (
     epoch_millis_to_timestamp,
@@ -16,20 +22,22 @@ from fleetgauge.schema import SENSORS
 LIVE_FIELDS = (
     "host_id string, timestamp string, temp_c int, cpu_load int, voltage double, power_watts double"
 )
-# Archived times are text in some runs and numbers in others.
 ARCHIVE_FIELDS = (
-    "host_id variant, timestamp variant, "
+    "host_id string, timestamp string, "
     "temp_c double, cpu_load double, voltage double, power_watts double"
 )
 
 
-def with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column that is costly to compute.
+def with_object(lines: DataFrame, name: str, line: str, fields: str | None = None) -> DataFrame:
+    """Add the JSON object in column ``line``, or null unless the line is exactly one object.
 
-    Spark copies the expression of a plain column into each filter on it, and would parse a line
-    once per filter. It pushes no filter below the generator used here.
+    With DDL ``fields`` it is a struct, in which a missing or mistyped field is null on its own.
+    Without them it is a map from every top-level key to its variant value.
     """
-    return lines.withColumn(name, F.explode(F.array(parsed)))
+    # Spark would copy a plain column's expression into each filter on it, and parse a line once
+    # per filter. It pushes no filter below a generator.
+    parsed = lines.withColumn(name, F.explode(F.array(parse_with_end_mark(line, fields))))
+    return parsed.withColumn(name, whole_object(F.col(name)))
 
 
 def _sensor_columns() -> list[Column]:
@@ -41,7 +49,7 @@ def decode_live_lines(lines: DataFrame, zone: str = "Z") -> DataFrame:
 
     Whatever is missing, mistyped or unparsable is null. ``zone`` is that of the hosts' clocks.
     """
-    return with_parsed(lines, "fields", parse_object("payload", LIVE_FIELDS)).select(
+    return with_object(lines, "fields", "payload", LIVE_FIELDS).select(
         *lines.columns,
         line_status("payload", "fields").alias("line_status"),
         "fields.host_id",
@@ -55,14 +63,13 @@ def decode_archive_lines(lines: DataFrame) -> DataFrame:
 
     A time is either ISO-8601 text or whole Unix milliseconds.
     """
-    timestamp = F.coalesce(
-        epoch_millis_to_timestamp(variant_of_type("fields.timestamp", "bigint")),
-        parse_iso_timestamp(F.try_variant_get("fields.timestamp", "$", "string")),
-    )
-    return with_parsed(lines, "fields", parse_object("line_text", ARCHIVE_FIELDS)).select(
+    host, time = F.col("fields.host_id"), F.col("fields.timestamp")
+    from_text = F.when(was_quoted("line_text", "timestamp", time), parse_iso_timestamp(time))
+    timestamp = from_text.otherwise(epoch_millis_to_timestamp(time.try_cast("bigint")))
+    return with_object(lines, "fields", "line_text", ARCHIVE_FIELDS).select(
         *lines.columns,
         line_status("line_text", "fields").alias("line_status"),
-        variant_of_type("fields.host_id", "string").alias("host_id"),
+        F.when(was_quoted("line_text", "host_id", host), host).alias("host_id"),
         timestamp.alias("timestamp"),
         *_sensor_columns(),
     )

@@ -194,7 +194,8 @@ def order_statistics(
     bucket show which bucket holds a position, and only the distinct values of that one are sorted.
     """
     values = rows.groupBy("host_id", value).agg(F.count("*").alias("copies"))
-    values = values.withColumn("bucket", F.floor(F.col(value) / bucket_width))
+    # A bucket that could be null would earn one use of the counts a filter, and its own scan.
+    values = values.withColumn("bucket", F.zeroifnull(F.floor(F.col(value) / bucket_width)))
 
     host = Window.partitionBy("host_id")
     through = F.sum("size").over(host.orderBy("bucket"))

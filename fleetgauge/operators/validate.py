@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import is_plausible
-from fleetgauge.functions.json_lines import PARSED, is_blank, parse_object
+from fleetgauge.functions.json_lines import PARSED, is_blank
 from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.operators.normalize import field_number
 from fleetgauge.schema import SENSORS
@@ -49,7 +49,7 @@ def validate_live_lines(lines: DataFrame) -> DataFrame:
 
     def sent_but_unreadable(sensor: str) -> Column:
         # Only the few lines with a null sensor are parsed again, to see what stood there.
-        sent = parse_object("payload", f"{sensor} string")[sensor]
+        sent = F.from_json("payload", f"{sensor} string")[sensor]
         return F.col(sensor).isNull() & sent.isNotNull()
 
     fault = _first_fault(

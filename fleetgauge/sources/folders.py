@@ -51,10 +51,10 @@ class Folder:
 
     def relative(self, file_uri: Column) -> Column:
         """The path below this folder of a file whose URI Spark reports."""
-        _, location = self._locate()
-        path = F.regexp_replace(file_uri, "^[^/]*(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(location.toUri().getPath().rstrip("/")) + 2))
+        prefix = self._locate()[1].toUri().getRawPath().rstrip("/") + "/"
+        encoded = F.substr(file_uri, F.instr(file_uri, prefix) + len(prefix))
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
     def read_note(self, name: str) -> str:
         file_system, location = (self / name)._locate()
