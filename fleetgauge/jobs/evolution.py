@@ -34,7 +34,7 @@ def _undeclared_numbers() -> Column:
 def append_with_new_sensors(
     lines: DataFrame, hot_table: ParquetHotTable, load_id: str
 ) -> list[str]:
-    """Append one reading per line, with a column for each undeclared sensor. Returns their names."""
+    """Append one reading per line, with a column for each new sensor. Returns their names."""
     decoded = decode_live_lines(lines).select(*READING_COLUMNS, _undeclared_numbers().alias("more"))
     with cached(decoded):
         names = decoded.select(F.explode(F.map_keys("more"))).distinct()

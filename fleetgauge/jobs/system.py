@@ -67,6 +67,7 @@ def run_system(
         pool = ThreadPoolExecutor(1)
         layers = pool.submit(inheritable_thread_target(lines.sparkSession)(run_layers))
         pool.shutdown(wait=False)
-        poll_status(ingest.hot_table, status_log, layers.done, ingest.run.interval_seconds, settings)
+        interval = ingest.run.interval_seconds
+        poll_status(ingest.hot_table, status_log, layers.done, interval, settings)
         layers.result()
     return region_report(ingest.hot_table, settings)

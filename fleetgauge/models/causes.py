@@ -75,7 +75,8 @@ def rank_alert_causes(
     """
 
     def located(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumns({"rack": rack_of("host_id"), "slot": slot_number(time, slot_seconds)})
+        slot = slot_number(time, slot_seconds)
+        return rows.withColumns({"rack": rack_of("host_id"), "slot": slot})
 
     alerts = materialize(located(episodes(readings, limits), "started_at"), "alerts")
     nearby = located(with_finite_sensors(keyed(readings)), "timestamp")

@@ -93,11 +93,12 @@ def _nearest_in_cell(hosts: pd.DataFrame, count: int, leaf_size: int) -> pd.Data
     hosts = hosts.sort_values("host_id")
     points = _points(hosts)
     tree = _grow(points, _depth(len(hosts), leaf_size), seed=hosts["cell"].iloc[0])
-    return pd.concat(_nearest_in_leaf(leaf, count) for _, leaf in hosts.groupby(tree.leaves(points)))
+    leaves = hosts.groupby(tree.leaves(points))
+    return pd.concat(_nearest_in_leaf(leaf, count) for _, leaf in leaves)
 
 
 def daily_load_curves(readings: DataFrame) -> DataFrame:
-    """Each host's mean load in the 24 UTC hours of the day. Hosts that lack an hour are left out."""
+    """The mean load in each UTC hour of the day, for the hosts that have all 24."""
     by_hour = F.sort_array(F.collect_list(F.struct("hour", "load")))
     return (
         keyed(readings)
@@ -113,7 +114,7 @@ def daily_load_curves(readings: DataFrame) -> DataFrame:
 def nearest_peers(
     curves: DataFrame, count: int = 5, trees: int = 8, leaf_size: int = 384
 ) -> DataFrame:
-    """Each host's ``count`` peers, ranked by their true distance. Only their choice is approximate."""
+    """Each host's ``count`` peers, ranked by true distance. Only their choice is approximate."""
     draw = F.pmod(F.xxhash64("host_id"), F.lit(2**40)) / 2**40
     hosts = materialize(curves.withColumn("draw", draw), "load-curves")
     host_count = hosts.count()

@@ -118,7 +118,9 @@ def change_points(readings: DataFrame, min_hours: int = 24, min_shift: float = 5
     If the sides' means differ by more than ``min_shift``, the split stands and both are searched.
     """
     search = partial(_shifts_of_each_host, min_hours=min_hours, min_shift=min_shift)
-    found = "host_id string, change_at bigint, split_depth int, mean_before double, mean_after double"
+    found = (
+        "host_id string, change_at bigint, split_depth int, mean_before double, mean_after double"
+    )
     return (
         _hourly_series(readings)
         .where(F.size("series") >= 2 * min_hours)

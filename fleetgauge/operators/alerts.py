@@ -46,7 +46,7 @@ def episodes(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -> DataFram
 
 
 def recovery_by_region(alerts: DataFrame) -> DataFrame:
-    """From :func:`episodes`: how long recovery takes, and how long hosts stay healthy in between."""
+    """From :func:`episodes`: how long recovery takes, and how long hosts then stay healthy."""
     recovery = seconds_between("started_at", "recovered_at")
     hosts = alerts.groupBy("host_id").agg(
         F.count("*").alias("alerts"),
@@ -179,7 +179,11 @@ def overheating_after_overload(
         _last_times(limits)["overload_at"].alias("overload_at"),
         F.max(F.when(limits.overloaded(), F.col("cpu_load"))).alias("load"),
     )
-    overloads = {"count": (F.sum, "overloads"), "at": (F.max, "overload_at"), "peak": (F.max, "load")}
+    overloads = {
+        "count": (F.sum, "overloads"),
+        "at": (F.max, "overload_at"),
+        "peak": (F.max, "load"),
+    }
     preceded = (
         with_lookback(points, within_seconds, overloads)
         .select(

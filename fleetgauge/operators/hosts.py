@@ -1,4 +1,4 @@
-"""Reports per host. All aggregate where the rows lie, so a flooding host costs no more than its scan."""
+"""Reports per host. All aggregate before they shuffle, so a flooding host overloads no task."""
 
 import math
 

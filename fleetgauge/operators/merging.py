@@ -32,7 +32,7 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
 
 def last_delivered(readings: DataFrame, delivery: str) -> DataFrame:
-    """One reading per host and time: that of the greatest ``delivery``, then the greatest values."""
+    """One reading per host and time: the greatest ``delivery`` wins, then the greatest values."""
     last = F.max(F.struct(delivery, *SENSORS)).alias("last")
     winners = keyed(readings).groupBy(*READING_KEY).agg(last)
     return winners.select(*READING_KEY, *(f"last.{sensor}" for sensor in SENSORS))

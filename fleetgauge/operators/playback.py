@@ -73,7 +73,7 @@ def hourly_playback(
     """Status and headline figures of the newest ``size`` readings as of the end of each hour.
 
     A window is made of the newest readings of one or more hours. Counts per minute tell which
-    readings those can be, so only they are shuffled. The unpartitioned windows see one row per hour.
+    readings those can be, and only they are ranked. The unpartitioned windows see a row per hour.
     """
     readings = with_finite_sensors(dated(readings))
     readings = readings.withColumn("minute", slot_number("timestamp", MINUTE))

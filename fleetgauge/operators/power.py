@@ -73,7 +73,7 @@ def daily_energy(readings: DataFrame, max_hold_seconds: int = 30 * MINUTE) -> Da
 
 
 def daily_rack_peaks(readings: DataFrame, slot_seconds: int = 10 * MINUTE) -> DataFrame:
-    """Each rack's highest and mean draw per day. In a slot, a host counts with its highest sample."""
+    """Each rack's peak and mean draw per day. In a slot, a host counts with its top sample."""
     rack_slots = (
         keyed(readings)
         .where(is_metered())

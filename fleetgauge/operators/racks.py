@@ -99,7 +99,7 @@ def incidents(
     Points are linked within ``host_gap_seconds`` on one host or ``rack_gap_seconds`` in one rack.
     Incidents of a rack can interleave, so this is a search for connected components.
 
-    All points of a rack within one slot of the shorter length are linked, so the graph contracts
+    All points of a rack within one slot of the shorter length are linked, so the graph shrinks
     to one node per slot. That leaves a rack a few hundred nodes a day, however many hosts and
     points it has, and one pass labels chains of any length.
     """
@@ -120,7 +120,8 @@ def incidents(
             F.max("timestamp").alias("ended_at"),
             F.count_distinct("timestamp").alias("point_count"),
         )
-        .withColumns({"rack": rack_of("host_id"), "link": link_to_previous(by_host, host_gap_seconds)})
+        .withColumn("link", link_to_previous(by_host, host_gap_seconds))
+        .withColumn("rack", rack_of("host_id"))
     )
     host_slots = materialize(host_slots, "anomalous-slots")
 

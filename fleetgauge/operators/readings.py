@@ -53,7 +53,7 @@ def plausible(readings: DataFrame, *sensors: str) -> DataFrame:
 
 
 def anomalies(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -> DataFrame:
-    """The overheating or overloaded readings. The filter comes first so that it reaches the scan."""
+    """The overheating or overloaded readings. The filter comes first, so it reaches the scan."""
     return with_finite_sensors(readings.where(limits.anomalous()))
 
 

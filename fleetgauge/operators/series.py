@@ -140,7 +140,7 @@ def _with_preceding(
     aggregate: Aggregate,
     value: ColumnOrName,
 ) -> DataFrame:
-    """Add the aggregate over a key's ``earlier_pieces`` and over the ``earlier_rows`` of a piece."""
+    """Add the aggregates over a key's ``earlier_pieces`` and a piece's ``earlier_rows``."""
 
     def before(window: Window) -> Window:
         return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -165,7 +165,7 @@ def with_preceding_max(
     order: Sequence[ColumnOrName],
     piece: Column,
 ) -> DataFrame:
-    """Add the greatest ``value`` among a key's earlier rows. ``piece`` must ascend with ``order``."""
+    """Add the greatest ``value`` of a key's earlier rows. ``piece`` must ascend with ``order``."""
     parts = _with_preceding(rows, keys, piece, order, F.max, value)
     return parts.select(*rows.columns, F.greatest("earlier_pieces", "earlier_rows").alias(name))
 

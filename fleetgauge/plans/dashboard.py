@@ -121,7 +121,8 @@ def recent_temperature_histogram(spark: SparkSession, data_dir: str) -> DataFram
 
 
 RECENT_TEMPERATURE_HISTOGRAM_SQL = f"""{_WITH_RECENT},
-temps AS (SELECT region, temp_c::VARCHAR::DECIMAL(30, 15) AS t FROM recent WHERE temp_c IS NOT NULL),
+temps AS (
+    SELECT region, temp_c::VARCHAR::DECIMAL(30, 15) AS t FROM recent WHERE temp_c IS NOT NULL),
 widths AS (
     SELECT (unnest([1, 2, 5]) || 'e' || range)::DECIMAL(20, 8) AS w FROM range(-8, 10)),
 width AS (

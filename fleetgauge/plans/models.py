@@ -29,7 +29,7 @@ def temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's smoothed temperature by hour, and a warning if its trend leads above the limit."""
+    """Each host's smoothed temperature by hour, with a warning if it heads above the limit."""
     return trends.smoothed_trend(stored_readings(spark, data_dir))
 
 

@@ -32,7 +32,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""WITH {sql.LIVE}, members AS (
-    SELECT host_id, received_at, unnest(json_keys(doc)) AS key, unnest(json_type(doc, '$.*')) AS kind
+    SELECT host_id, received_at, unnest(json_keys(doc)) AS key,
+        unnest(json_type(doc, '$.*')) AS kind
     FROM live)
 SELECT key AS field_name,
     CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

@@ -47,6 +47,6 @@ class Scratch:
         if url := settings.pop("url", None):
             return DatabaseHotTable(self.spark, url, table, settings)
         if self.spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {DATABASE_SETTINGS}.url to a database that executors can reach.")
+            raise RuntimeError(f"Set {DATABASE_SETTINGS}.url to a database that executors share.")
         url = f"jdbc:derby:{self.path('database').removeprefix('file:')};create=true"
         return DatabaseHotTable(self.spark, url, table, connections=2)

@@ -28,7 +28,8 @@ def plain_decimal(text: str) -> str:
 def exact_time(text: str, form: str = "%Y-%m-%d %H:%M:%S") -> str:
     """A time that prints back as the very same text."""
     parsed = f"try_strptime({text}, '{form}')"
-    return f"CASE WHEN strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0 THEN {parsed} END"
+    is_exact = f"strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0"
+    return f"CASE WHEN {is_exact} THEN {parsed} END"
 
 
 def _json_object(text: str) -> str:

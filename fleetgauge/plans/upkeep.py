@@ -21,7 +21,7 @@ def hot_table_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hot table anew with one reading per host and time, and return that."""
     scratch = Scratch(spark, "dedup")
     readings = stored_readings(spark, data_dir)
-    return maintenance.write_deduplicated(readings, scratch.path("cleaned"), scratch.path("keyless"))
+    return maintenance.write_deduplicated(readings, scratch.path("clean"), scratch.path("keyless"))
 
 
 HOT_TABLE_DEDUP_SQL = f"""WITH {sql.STORED},

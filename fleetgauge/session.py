@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression dominates the time of a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and refreshes repeat the same plans, and these two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -54,7 +54,7 @@ class Archive:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).json(paths)
 
     def lines(self, runs: Sequence[str] | None = None) -> DataFrame:
-        """Every line as text, whatever wrote it. ``line_id`` is unique and ascends with the runs."""
+        """Every line as text, whatever wrote it. ``line_id`` is unique and ascends by run."""
 
         def run_lines(run: str) -> DataFrame:
             text = self.spark.read.text((self.folder / run).path, recursiveFileLookup=True)

@@ -101,7 +101,9 @@ class DailyRollup:
     _MEASURES = {**HEADLINE_TOTALS, "live_count": F.sum, "max_temp_c": F.max}
 
     def __init__(self, spark: SparkSession, path: str, limits: Thresholds = ALERT_LIMITS):
-        fields = f"host_id string, reading_date date, live_count bigint, max_temp_c double, {_TOTALS}"
+        fields = (
+            f"host_id string, reading_date date, live_count bigint, max_temp_c double, {_TOTALS}"
+        )
         self.table = ParquetTable(spark, path, fields, partition="reading_date")
         self.limits = limits
 
@@ -214,7 +216,11 @@ class ChattyHosts:
         """Every host with ``min_share`` of its region's lines, and perhaps some just below it."""
         total = F.max("lines").over(Window.partitionBy("region"))
         estimates = self.table.read().select(
-            "host_id", "region", F.col("lines").alias("estimated_lines"), total.alias("region_lines")
+            "host_id",
+            "region",
+            F.col("lines").alias("estimated_lines"),
+            total.alias("region_lines"),
         )
         lowest_share = min_share - 1 / self.counters
-        return named(estimates).where(F.col("estimated_lines") >= F.col("region_lines") * lowest_share)
+        fewest_lines = F.col("region_lines") * lowest_share
+        return named(estimates).where(F.col("estimated_lines") >= fewest_lines)

@@ -74,7 +74,7 @@ class StreamRun:
     def for_each_stateful_batch(
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, for a stream whose state may outgrow the executors' memory."""
+        """Like :meth:`for_each_batch`, with Spark's state kept on disk so that it can grow."""
 
         def advance_state_then_handle(batch: DataFrame, load_id: str) -> None:
             # State is saved only if the batch is read to its end, even one that is a repeat.

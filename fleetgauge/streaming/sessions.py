@@ -20,7 +20,7 @@ _SPAN = "host_id string, started_at timestamp, ended_at timestamp, end_date date
 def _merge_spans(
     table: ParquetTable, spans: DataFrame, load_id: str, gap_seconds: int, measures: Measures
 ) -> None:
-    """Merge spans into the stored sessions. Dates that ended before all of them stay as they are."""
+    """Merge spans into the stored sessions. Dates before all of them stay as they are."""
     with cached(sessionize(spans, gap_seconds, measures)) as sessions:
         reach = utc_date(add_seconds(F.min("started_at"), -gap_seconds))
         first_date = sessions.select(reach.cast("string")).first()[0]
@@ -71,7 +71,9 @@ class MissedHeartbeats:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 10 * MINUTE):
-        fields = "host_id string, last_heard_at timestamp, resumed_at timestamp, silent_seconds double"
+        fields = (
+            "host_id string, last_heard_at timestamp, resumed_at timestamp, silent_seconds double"
+        )
         self.presence = ParquetTable(spark, f"{path}/presence", _SPAN, partition="end_date")
         self.silences = ParquetTable(spark, f"{path}/silences", fields)
         self.gap_seconds = gap_seconds
@@ -84,10 +86,12 @@ class MissedHeartbeats:
         presence = self.presence.read()
         now = presence.select(F.max("ended_at")).scalar()
         resumed_at = F.lead("started_at").over(Window.partitionBy("host_id").orderBy("started_at"))
+        until = F.coalesce("resumed_at", now)
         silences = (
             named(presence)
-            .select("host_id", F.col("ended_at").alias("last_heard_at"), resumed_at.alias("resumed_at"))
-            .withColumn("silent_seconds", seconds_between("last_heard_at", F.coalesce("resumed_at", now)))
+            .withColumns({"last_heard_at": F.col("ended_at"), "resumed_at": resumed_at})
+            .withColumn("silent_seconds", seconds_between("last_heard_at", until))
+            .select(self.silences.schema.names)
             .where(F.col("silent_seconds") > self.gap_seconds)
         )
         self.silences.replace(self.silences.parts(), silences, load_id)

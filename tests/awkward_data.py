@@ -91,13 +91,14 @@ def _stored_readings(dice: random.Random) -> list[tuple]:
                 host,
                 time if host != "DE-k-2" else time.replace(minute=0, second=0, microsecond=0),
                 _mostly(dice, temp, [*BROKEN, -127.0, -0.0, 255.0]),
-                _mostly(dice, dice.choice([0.0, 5.5, 20.0, 20.0, 47.0, 90.0, 91.0]), [*BROKEN, 180.0]),
+                _mostly(dice, dice.choice([0.0, 5.5, 20, 20, 47, 90, 91]), [*BROKEN, 180.0]),
                 _mostly(dice, dice.choice([0.0, 11.49, 11.5, 12.0, 12.5, 12.51]), BROKEN),
                 _mostly(dice, dice.choice([0.0, 400.0, 400.0, 650.5]), [*BROKEN, -1.0]),
             )
             rows += [row] * dice.choice([1, 1, 1, 2])
-    wild_times = [None, datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), datetime(1970, 1, 1, 0, 5, tzinfo=UTC)]
-    rows += [(host, time, 95.0, 95.0, 11.0, 500.0) for host in BUSY_HOSTS[:2] for time in wild_times]
+    wild_times = [None, datetime.fromtimestamp(-0.5, UTC), datetime.fromtimestamp(300, UTC)]
+    for host in BUSY_HOSTS[:2]:
+        rows += [(host, time, 95.0, 95.0, 11.0, 500.0) for time in wild_times]
     rows += [(None,) * 6] * 3
     rows += [("us-a-1", START + timedelta(hours=30), 93.0, 10.0, 12.0, 0.0)] * 2100
     dice.shuffle(rows)
@@ -127,7 +128,7 @@ def _live_lines(dice: random.Random) -> list[tuple]:
             "voltage": _mostly(dice, 0, [*mistyped, "NaN"]),
             "power_watts": _mostly(dice, 512.5, mistyped),
         }
-        fields |= {key: dice.choice(values) for key, values in extras.items() if dice.random() < 0.1}
+        fields |= {key: dice.choice(extras[key]) for key in extras if dice.random() < 0.1}
         items = [item for item in fields.items() if dice.random() > 0.01]
         dice.shuffle(items)
         text = json.dumps(dict(items), ensure_ascii=dice.random() < 0.5)
@@ -158,13 +159,16 @@ def _archive_lines(dice: random.Random, readings: list[tuple]) -> list[tuple]:
             odd = [*BAD_TIMES, str(millis), float(millis), 2**62, True]
             fields["timestamp"] = _mostly(dice, written, odd)
         fields["host_id"] = _mostly(dice, fields["host_id"], [7, ["us-a-1"], "only-archived"])
-        text = json.dumps({key: "NaN" if value in BROKEN[1:] else value for key, value in fields.items()})
-        rows.append((3 * line_id, dice.choice(runs), _mostly(dice, text, [*BAD_LINES, "{}", text[:-1]])))
+        fields |= {key: "NaN" for key in fields if fields[key] in BROKEN[1:]}
+        text = json.dumps(fields)
+        damaged = [*BAD_LINES, "{}", text[:-1]]
+        rows.append((3 * line_id, dice.choice(runs), _mostly(dice, text, damaged)))
     return rows
 
 
 def _feeds(dice: random.Random, readings: list[tuple]) -> dict[str, list[tuple]]:
     bad_numbers = [None, "", "N/A", "63,5", "47%", " 5", "5.", ".5", "+5", "1e2", "-1", "126", "٥"]
+    odd_seconds = [None, 0, -1, 253402300799, 253402300800, 2**62]
     files = ["a", "b", "B", "_c d/e+f%20", "", "é"]
     feeds = {"india_feed": [], "us_feed": [], "germany_feed": []}
     for host, time, *_ in dice.choices([row for row in readings if row[1]], k=400):
@@ -190,7 +194,7 @@ def _feeds(dice: random.Random, readings: list[tuple]) -> dict[str, list[tuple]]
         feeds["germany_feed"].append(
             (
                 _mostly(dice, host, RARE_HOSTS),
-                _mostly(dice, int(time.timestamp()), [None, 0, -1, 253402300799, 253402300800, 2**62]),
+                _mostly(dice, int(time.timestamp()), odd_seconds),
                 _mostly(dice, dice.randint(274, 398), [None, 0, 273, 399]),
                 _mostly(dice, 700, [None, -1, 0]),
                 dice.choice(files),

@@ -30,5 +30,6 @@ def crash_after_write(number: int, unfinished: bool = False) -> Iterator[None]:
         if is_fatal:
             raise RuntimeError(CRASH)
 
-    with patch.object(Folder, "write_once", write_then_crash), pytest.raises(Exception, match=CRASH):
-        yield
+    with patch.object(Folder, "write_once", write_then_crash):
+        with pytest.raises(Exception, match=CRASH):
+            yield

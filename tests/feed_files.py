@@ -19,7 +19,7 @@ JSON_LINE = (
     '{"instance_id": "us-1", "time_utc": "2025-11-01T00:00:00Z", '
     '"temp_fahrenheit": 96, "load_fraction": 0.5, "voltage_v": NaN}'
 )
-PARQUET_ROW = {"node_name": "DE-1", "epoch_time": 1761955200, "temp_kelvin": 308, "power_watts": 700}
+PARQUET_ROW = dict(node_name="DE-1", epoch_time=1761955200, temp_kelvin=308, power_watts=700)
 
 FEED_READINGS = [
     reading("IND-1", 0, 58.5, 91),

@@ -40,7 +40,8 @@ def readings_in(spark, tmp_path):
 def test_the_whole_system_runs_resumes_and_is_kept_in_order(spark, run, readings_in, tmp_path):
     everything = Counter([*FEED_READINGS, LIVE_READING])
     for _ in range(2):
-        assert "Germany HPC" in run(f"run {FEEDS} {TEXT} --table @/hot --archive @/cold --run-id one")
+        report = run(f"run {FEEDS} {TEXT} --table @/hot --archive @/cold --run-id one")
+        assert "Germany HPC" in report
         assert readings_in("hot") == everything
     assert Archive(spark, f"{tmp_path}/cold").runs() == ["batch_run_one", "stream_run_one"]
 

@@ -32,7 +32,8 @@ def test_deltas_come_from_the_newest_reading_even_where_it_lacks_a_value(spark):
     [figures] = records(snapshot.headline(window))
     assert (figures.temp_delta, figures.temp_delta_label) == (10.5, "10.5")
     assert (figures.cpu_delta, figures.cpu_delta_label) == (None, None)
-    assert (figures.temp_label, figures.cpu_label, figures.power_label) == ("50.5 °C", "10.0%", "0.0 kW")
+    labels = figures.temp_label, figures.cpu_label, figures.power_label
+    assert labels == ("50.5 °C", "10.0%", "0.0 kW")
 
 
 @pytest.mark.parametrize(
@@ -62,7 +63,7 @@ def test_playback_equals_taking_the_window_anew_for_every_hour(spark, size):
     in_order = sorted(rows, key=lambda row: (at(0) - row[1], row[0], row[2]))
 
     hours = records(hourly_playback(frame(spark, rows), size))
-    assert {hour.as_of for hour in hours} == {at(second // 3600 * 3600 + 3600) for second in seconds}
+    assert {hour.as_of for hour in hours} == {at(time // 3600 * 3600 + 3600) for time in seconds}
     for hour in hours:
         window = [row for row in in_order if row[1] < hour.as_of][:size]
         assert (hour.record_count, hour.oldest_timestamp) == (len(window), window[-1][1])
@@ -71,7 +72,8 @@ def test_playback_equals_taking_the_window_anew_for_every_hour(spark, size):
 
 def test_a_snapshot_holds_seven_panels_of_one_window(spark, tmp_path):
     table = ParquetHotTable(spark, f"{tmp_path}/hot")
-    table.append(frame(spark, [reading("DE-1", second, 70.0 + second, 5) for second in range(30)]), "a")
+    rows = [reading("DE-1", second, 70.0 + second, 5) for second in range(30)]
+    table.append(frame(spark, rows), "a")
     store = SnapshotStore(spark, f"{tmp_path}/out", snapshot.SnapshotSettings(window_size=20))
 
     name = take_snapshot(table, store)
@@ -81,7 +83,8 @@ def test_a_snapshot_holds_seven_panels_of_one_window(spark, tmp_path):
     assert tuples(store.read(name, "status")) == [("critical", 9)]
     assert tuples(store.read(name, "volume")) == [("Germany HPC", 1, 20)]
     assert [row.row_rank for row in records(store.read(name, "feed"))] == list(range(1, 16))
-    sizes = {panel: store.read(name, panel).count() for panel in ("anomalies", "cpu_trend", "histogram")}
+    charts = ("anomalies", "cpu_trend", "histogram")
+    sizes = {panel: store.read(name, panel).count() for panel in charts}
     assert sizes == {"anomalies": 9, "cpu_trend": 20, "histogram": 20}
 
 

@@ -18,12 +18,15 @@ scalars = st.one_of(
     st.text('ab9"\\é{}[],', max_size=4),
 )
 keys = st.sampled_from([*SENSORS, "Temp_C", "note"])
-values = st.recursive(scalars, lambda inner: st.lists(inner) | st.dictionaries(keys, inner), max_leaves=3)
+values = st.recursive(
+    scalars, lambda inner: st.lists(inner) | st.dictionaries(keys, inner), max_leaves=3
+)
 
 
 @st.composite
 def lines(draw) -> str:
-    text = json.dumps(draw(st.dictionaries(keys, values) | values), ensure_ascii=draw(st.booleans()))
+    document = draw(st.dictionaries(keys, values) | values)
+    text = json.dumps(document, ensure_ascii=draw(st.booleans()))
     start = draw(st.integers(0, len(text)))
     end = draw(st.sampled_from([start, start, start + 1, len(text)]))
     return text[:start] + draw(st.sampled_from(["", "", "", " ", *"{}[],:\"x'"])) + text[end:]

@@ -73,7 +73,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         assert row.value_count == len(values) and row.p50 <= row.p95 <= row.p99
         for share, estimate in {0.5: row.p50, 0.95: row.p95, 0.99: row.p99}.items():
             assert estimate in values
-            assert np.mean(values < estimate) - 0.005 <= share <= np.mean(values <= estimate) + 0.005
+            assert np.mean(values < estimate) <= share + 0.005
+            assert np.mean(values <= estimate) >= share - 0.005
 
 
 def test_chatty_hosts_keep_their_bounds(spark, data_dir):
@@ -98,18 +99,21 @@ def assert_good_peers(found, curves: dict):
         assert len({row.peer_id for row in rows} - {host}) == wanted
         distances = [row.distance for row in rows]
         assert distances == sorted(distances)
-        assert distances == pytest.approx([math.dist(curves[host], curves[r.peer_id]) for r in rows])
+        true_distances = [math.dist(curves[host], curves[row.peer_id]) for row in rows]
+        assert distances == pytest.approx(true_distances)
         reach = np.partition(np.linalg.norm(matrix - curves[host], axis=1), wanted)[wanted]
         near += [distance <= 1.1 * reach for distance in distances]
     assert sum(near) >= 0.9 * len(near)
 
 
 def curve_frame(spark, curves: dict):
-    return spark.createDataFrame(pa.table({"host_id": list(curves), "curve": list(curves.values())}))
+    columns = {"host_id": list(curves), "curve": list(curves.values())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def test_peers_of_the_fleet(spark, data_dir):
-    rows = records(keyed(with_finite_sensors(stored_readings(spark, data_dir))).dropna(subset="cpu_load"))
+    readings = keyed(with_finite_sensors(stored_readings(spark, data_dir)))
+    rows = records(readings.dropna(subset="cpu_load"))
     curves = {}
     for host, own in grouped(rows, lambda row: row.host_id).items():
         loads = grouped(own, lambda row: row.timestamp.hour, lambda row: row.cpu_load)
@@ -146,7 +150,8 @@ def assert_good_clusters(found):
     own = np.array([math.dist(point, centers[label]) for point, label in zip(points, labels)])
     nearest = np.array([min(math.dist(point, c) for c in centers.values()) for point in points])
     assert np.mean(own <= nearest + 1e-9) >= 0.98
-    plain = sum(len(part) * part.var(axis=0).sum() for part in np.array_split(points, 4) if len(part))
+    quarters = [part for part in np.array_split(points, 4) if len(part)]
+    plain = sum(len(part) * part.var(axis=0).sum() for part in quarters)
     assert (own**2).sum() <= plain + 1e-9
 
 
@@ -175,7 +180,8 @@ def test_the_forecast_keeps_up_with_the_plain_hourly_mean(spark, sample_dir):
 
     known = [host for host, history in by_host.items() if len(history) >= 48]
     expected_keys = [(host, test_date, hour) for host in known for hour in range(24)]
-    assert sorted((host, time.date(), time.hour) for host, time, *_ in found) == sorted(expected_keys)
+    keys = [(host, time.date(), time.hour) for host, time, *_ in found]
+    assert sorted(keys) == sorted(expected_keys)
     misses = []
     for host, time, actual, forecast in found:
         assert 0 <= forecast <= 100 and actual == pytest.approx(loads.get((host, time)))
@@ -195,7 +201,8 @@ def test_the_forecast_leaves_a_sharp_daily_peak_unsmoothed_and_ignores_the_test_
 
 
 def test_imputed_loads_beat_one_line_on_temperature(spark, data_dir):
-    rows = records(with_finite_sensors(plausible(keyed(stored_readings(spark, data_dir)), "temp_c")))
+    readings = with_finite_sensors(keyed(stored_readings(spark, data_dir)))
+    rows = records(plausible(readings, "temp_c"))
     test_date = max(row.timestamp for row in rows).date()
     known = [r for r in rows if r.timestamp.date() < test_date and r.cpu_load is not None]
     line = np.poly1d(np.polyfit([r.temp_c for r in known], [r.cpu_load for r in known], 1))
@@ -247,7 +254,8 @@ def test_risk_ranks_better_than_temperature_and_uses_nothing_from_later_hours(sp
 
     noon = cases[0].hour_start.replace(hour=12)
     other_afternoon = F.when(F.col("timestamp") >= noon, 99.0).otherwise(F.col("temp_c"))
-    altered = records(predict_overheating(readings.withColumn("temp_c", other_afternoon)).predictions)
+    other_readings = readings.withColumn("temp_c", other_afternoon)
+    altered = records(predict_overheating(other_readings).predictions)
     risks = {(case.host_id, case.hour_start): case.risk for case in altered}
     for case in (case for case in cases if case.hour_start < noon):
         assert risks[case.host_id, case.hour_start] == pytest.approx(case.risk)
@@ -265,7 +273,8 @@ def test_causes_are_told_apart_by_load_neighbors_and_plausibility(spark):
         for step in range(60):
             load = dice.uniform(10, 80)
             usual = 30 + load / 2, load
-            rows.append(reading(host, 600 * step, *(faults.get(host, usual) if step > 55 else usual)))
+            sensors = faults.get(host, usual) if step > 55 else usual
+            rows.append(reading(host, 600 * step, *sensors))
 
     found = rank_alert_causes(frame(spark, rows)).where("cause_rank = 1")
 

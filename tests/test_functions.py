@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import hosts, numbers, times, units
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
+from fleetgauge.sources.feeds import GERMANY, INDIA, US
 from tests.rows import frame, reading, tuples
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
@@ -30,7 +31,8 @@ def test_temperatures_keep_one_decimal_with_halves_away_from_zero(check):
 
 
 def test_extreme_integers_do_not_overflow(check):
-    check(lambda degrees: units.fahrenheit_to_celsius(degrees) > 0, {2**63 - 1: True, -(2**63): False})
+    cases = {2**63 - 1: True, -(2**63): False}
+    check(lambda degrees: units.fahrenheit_to_celsius(degrees) > 0, cases)
 
 
 def test_scaling_does_not_round(check):
@@ -39,9 +41,9 @@ def test_scaling_does_not_round(check):
 
 
 def test_the_three_feeds_forms_of_time_give_the_same_instant(check):
-    check(lambda text: times.parse_local_timestamp(text, "+05:30"), {"2024-01-01 05:30:00": NEW_YEAR})
-    check(times.parse_utc_timestamp, {"2024-01-01T00:00:00Z": NEW_YEAR, "2024-01-01T00:00:00": None})
-    check(times.epoch_to_timestamp, {1704067200: NEW_YEAR, -1: None, 1704067200000: None})
+    check(INDIA.parse_time, {"2024-01-01 05:30:00": NEW_YEAR})
+    check(US.parse_time, {"2024-01-01T00:00:00Z": NEW_YEAR, "2024-01-01T00:00:00": None})
+    check(GERMANY.parse_time, {1704067200: NEW_YEAR, -1: None, 1704067200000: None})
 
 
 def test_wall_time_can_be_read_in_a_named_zone(check):
@@ -50,8 +52,8 @@ def test_wall_time_can_be_read_in_a_named_zone(check):
 
 
 def test_only_the_exact_form_of_a_valid_time_is_read(check):
-    texts = ["2024-01-01", "2024-1-1 00:00:00", "2023-02-29 00:00:00", "2024-01-01 00:00:00 ", "now"]
-    check(times.parse_local_timestamp, dict.fromkeys(texts))
+    texts = ["2024-01-01", "2024-1-1 00:00:00", "2023-02-29 00:00:00", "2024-01-01 00:00:00 "]
+    check(times.parse_local_timestamp, dict.fromkeys([*texts, "now"]))
 
 
 def test_slots_before_1970_round_down(check):
@@ -62,7 +64,8 @@ def test_slots_before_1970_round_down(check):
 
 
 def test_both_passes_of_a_repeated_hour_have_the_same_local_hour(check):
-    cases = {datetime(2025, 11, 2, hour, tzinfo=UTC): local for hour, local in [(5, 1), (6, 1), (7, 2)]}
+    hours = {5: 1, 6: 1, 7: 2}
+    cases = {datetime(2025, 11, 2, hour, tzinfo=UTC): local for hour, local in hours.items()}
     check(lambda time: times.local_hour_of_day(time, F.lit("America/New_York")), cases)
 
 

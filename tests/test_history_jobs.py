@@ -119,7 +119,7 @@ def test_an_upsert_can_be_stopped_and_repeated(spark, feeds, hot_table, tmp_path
 def test_an_upsert_prefers_the_latest_file_and_sets_keyless_rows_aside(spark, hot_table, tmp_path):
     (tmp_path / "feed").mkdir()
     for name, kelvin in [("a", 350), ("b", 300)]:
-        rows = {"node_name": ["DE-1", None], "epoch_time": [1761955200] * 2, "temp_kelvin": [kelvin] * 2}
+        rows = dict(node_name=["DE-1", None], epoch_time=[1761955200] * 2, temp_kelvin=[kelvin] * 2)
         pq.write_table(pa.table(rows), tmp_path / "feed" / f"{name}.parquet")
     feeds = {GERMANY: read_feed(spark, GERMANY, f"{tmp_path}/feed")}
 

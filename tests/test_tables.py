@@ -76,7 +76,8 @@ def test_an_unreachable_database_is_an_error(spark, tmp_path):
 
 def test_credentials_stay_out_of_log_lines(spark):
     # The address and the password are made up for this test.
-    table = DatabaseHotTable(spark, "jdbc:x://db?password=sesame", properties={"password": "sesame"})
+    url = "jdbc:x://db?password=sesame"
+    table = DatabaseHotTable(spark, url, properties={"password": "sesame"})
     assert "sesame" not in repr(table)
 
 
