@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.json_lines import CORRUPT, PARSED
@@ -39,18 +39,20 @@ def replay_archive(
     A run enters each table whole or not at all, so the runs that one holds are simply skipped.
     """
 
-    def append_new_runs(target: ParquetTable, rows: DataFrame) -> None:
-        replayed = target.read().select("run_folder").distinct()
-        target.append(rows.join(replayed, "run_folder", "left_anti"), new_load_id("replay"))
-
-    if runs is not None:
-        lines = lines.where(F.col("run_folder").isin(list(runs)))
-    is_corrupt = F.col("line_status") == CORRUPT
-    only_corrupt_text = F.when(is_corrupt, F.col("line_text"))
-    with cached(decode_archive_lines(lines).withColumn("line_text", only_corrupt_text)) as decoded:
-        readings = decoded.where(F.col("line_status") == PARSED)
-        append_new_runs(table, readings.select(*READING_COLUMNS, "line_id", "run_folder"))
-        append_new_runs(corrupt_lines, decoded.where(is_corrupt).select(ARCHIVE_LINE.names))
+    def is_new_to(target: ParquetTable) -> Column:
+        replayed = [run for (run,) in target.read().select("run_folder").distinct().collect()]
+        return ~F.col("run_folder").isin(replayed)
+
+    for_table, for_corrupt_lines = is_new_to(table), is_new_to(corrupt_lines)
+    is_chosen = F.lit(True) if runs is None else F.col("run_folder").isin(list(runs))
+    decoded = decode_archive_lines(lines.where(is_chosen & (for_table | for_corrupt_lines)))
+
+    load_id, is_corrupt = new_load_id("replay"), F.col("line_status") == CORRUPT
+    with cached(decoded.withColumn("line_text", F.when(is_corrupt, F.col("line_text")))) as rows:
+        readings = rows.where(for_table & (F.col("line_status") == PARSED))
+        table.append(readings.select(*READING_COLUMNS, "line_id", "run_folder"), load_id)
+        corrupt = rows.where(for_corrupt_lines & is_corrupt)
+        corrupt_lines.append(corrupt.select(ARCHIVE_LINE.names), load_id)
 
 
 def _repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetgauge.functions.numbers import exceeds, is_finite
 from fleetgauge.models.regression import MIN_SAMPLES, load_temperature_spread
 from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import named, plausible, with_region
-from fleetgauge.session import ship_with_tasks
+from fleetgauge.session import session_setting, ship_with_tasks
 from fleetgauge.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -26,6 +26,8 @@ MAX_CLIPS = 10
 # The 99.9th percentile of the chi-squared distribution with two degrees of freedom.
 OUTLIER_SCORE = 13.8155
 
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 _CLIPPED = (
     "host_id string, sample_count bigint, "
     "rounds_used int, kept_count bigint, baseline_mean double, baseline_stddev double"
@@ -69,6 +71,7 @@ def _clip_by_joins(temperatures: DataFrame) -> DataFrame:
     reach = CLIP_DEVIATIONS * F.col("baseline_stddev") + CLIP_SLACK
     has_outliers = F.greatest(F.col("highest") - mean, mean - F.col("lowest")) > reach
 
+    temperatures = materialize(temperatures, "varied-temperatures")
     steps, remaining = [], temperatures
     for clips in range(MAX_CLIPS + 1):
         step = remaining.groupBy("host_id").agg(
@@ -112,8 +115,11 @@ def clipped_baselines(readings: DataFrame, max_values_in_task: int = 50_000) ->
     if varied.isEmpty():
         clipped = _clip_value_counts(temperatures)
     else:
-        usual = _clip_value_counts(temperatures.join(varied, "host_id", "left_anti"))
-        clipped = usual.unionByName(_clip_by_joins(temperatures.join(varied, "host_id", "semi")))
+        # Each join here feeds an aggregation by host, which keeps Spark from splitting it unasked.
+        with session_setting(readings.sparkSession, _SPLIT_SKEWED_JOINS, "true"):
+            usual = _clip_value_counts(temperatures.join(varied, "host_id", "left_anti"))
+            others = _clip_by_joins(temperatures.join(varied, "host_id", "semi"))
+            clipped = materialize(usual.unionByName(others), "baselines")
     return clipped.where(F.col("sample_count") >= MIN_SAMPLES).select(
         "host_id",
         "rounds_used",

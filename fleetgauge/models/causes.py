@@ -7,37 +7,15 @@ from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.functions.hosts import rack_of
 from fleetgauge.functions.numbers import clamp
 from fleetgauge.functions.times import MINUTE, slot_number
-from fleetgauge.models.regression import thermal_models
+from fleetgauge.models.cooling import WARM_EXCESS, excess_heat
 from fleetgauge.operators.alerts import episodes
-from fleetgauge.operators.readings import keyed, plausible, with_finite_sensors
 from fleetgauge.schema import PLAUSIBLE_RANGES
 from fleetgauge.workspace import materialize
 
-# A host is warm if it is this many degrees above what its load explains.
-WARM_EXCESS = 8.0
-
-# The load assumed for a reading without one.
-ASSUMED_LOAD = 50.0
-
 # Every cause keeps this much weight without any evidence.
 BASE_WEIGHT = 0.02
 
 
-def _excess_heat(readings: DataFrame, moments: DataFrame, limits: Thresholds) -> DataFrame:
-    """For the hosts of the given racks and slots: degrees above what their own load explains."""
-    models = thermal_models(readings.where(~limits.overheating()), limits=limits)
-    load = F.coalesce(clamp("cpu_load", 0, 100), F.lit(ASSUMED_LOAD)) / 100
-    expected = (1 - load) * F.col("idle_temp_c") + load * F.col("full_load_temp_c")
-    return (
-        plausible(readings, "temp_c")
-        .join(moments, ["rack", "slot"], "semi")
-        .groupBy("rack", "slot", "host_id")
-        .agg(F.max("temp_c").alias("temp_c"), F.max("cpu_load").alias("cpu_load"))
-        .join(models, "host_id")
-        .select("rack", "slot", "host_id", (F.col("temp_c") - expected).alias("excess_temp_c"))
-    )
-
-
 def _evidence(limits: Thresholds) -> dict[str, Column]:
     """A weight from 0 to 1 for each cause."""
 
@@ -79,8 +57,8 @@ def rank_alert_causes(
         return rows.withColumns({"rack": rack_of("host_id"), "slot": slot})
 
     alerts = materialize(located(episodes(readings, limits), "started_at"), "alerts")
-    nearby = located(with_finite_sensors(keyed(readings)), "timestamp")
-    heat = materialize(_excess_heat(nearby, alerts, limits), "excess-heat")
+    nearby = located(readings, "timestamp").join(alerts, ["rack", "slot"], "semi")
+    heat = materialize(excess_heat(nearby, readings, slot_seconds, limits), "excess-heat")
 
     is_warm = F.col("excess_temp_c") > WARM_EXCESS
     racks = heat.groupBy("rack", "slot").agg(

@@ -128,18 +128,20 @@ def overheating_onsets(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -
     few hours around overheating.
     """
     readings = with_finite_sensors(keyed(readings))
-    readings = readings.withColumn("hour", slot_number("timestamp", HOUR))
+    hour = slot_number("timestamp", HOUR)
+    readings = readings.withColumn("hour", hour)
     hours = materialize(_hours_around_overheating(readings, limits), "hot-hours")
 
-    in_hour = Window.partitionBy("host_id", "hour").orderBy("timestamp")
+    in_hour = Window.partitionBy("host_id", hour).orderBy("timestamp")
     earlier = in_hour.rowsBetween(Window.unboundedPreceding, -1)
     last_before_point = (
         F.greatest(F.max(time).over(earlier), f"before.{name}").alias(f"last_{name}")
         for name, time in _last_times(limits).items()
     )
+    # Spark splits a skewed join only if the next step does not build on the join's keys.
     points = (
         readings.join(hours, ["host_id", "hour"])
-        .groupBy(*READING_KEY, "hour", "before")
+        .groupBy(*READING_KEY, "before")
         .agg(
             F.max("temp_c").alias("temp_c"),
             F.count("cpu_load").alias("load_count"),

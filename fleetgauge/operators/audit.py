@@ -3,7 +3,7 @@
 Two readings are equal if all six fields are, with null equal to null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import ALERT_LIMITS
@@ -12,6 +12,7 @@ from fleetgauge.functions.times import parse_local_timestamp
 from fleetgauge.operators.decode import archived_readings, decode_archive_lines
 from fleetgauge.operators.readings import with_finite_sensors, with_reading_date, with_region
 from fleetgauge.schema import READING_COLUMNS
+from fleetgauge.sources.archive import JSON_OPTIONS
 
 # A run's folder is named after its layer and its start in UTC.
 _RUN_FOLDER = r"^(batch|stream)_run_(\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)\z"
@@ -39,6 +40,28 @@ def run_catalog(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_runs(lines: DataFrame) -> DataFrame:
+    """The runs that archived exactly the same readings as an earlier run, in any order or dialect.
+
+    A run is reduced to the count and the sum of its readings' hashes, so runs are never compared
+    reading by reading.
+    """
+    digest = F.xxhash64(F.to_json(F.struct(*READING_COLUMNS), JSON_OPTIONS)).cast("decimal(38,0)")
+    runs = (
+        archived_readings(lines)
+        .groupBy("run_folder")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.sum(digest).alias("fingerprint"),
+            F.min("line_id").alias("line_id"),
+        )
+    )
+    alike = Window.partitionBy("reading_count", "fingerprint").orderBy("line_id")
+    original = F.first("run_folder").over(alike).alias("original_run_folder")
+    labeled = runs.select("run_folder", original, "reading_count")
+    return labeled.where(F.col("run_folder") != F.col("original_run_folder"))
+
+
 def _both_sides(hot: DataFrame, archived: DataFrame, label: str) -> DataFrame:
     def side(readings: DataFrame, name: str) -> DataFrame:
         return readings.select(F.lit(name).alias(label), *READING_COLUMNS)

@@ -44,6 +44,8 @@ def upsert(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     ``action`` tells which readings were ``updated``, ``inserted`` or ``kept``.
     """
     key = list(READING_KEY)
+    # Spark can split a skewed join only if neither side comes straight from an aggregation.
+    corrections = materialize(corrections, "corrections")
     stored = with_finite_sensors(stored)
     known = stored.select(*key, F.lit("updated").alias("action")).distinct()
     applied = corrections.join(known, key, "left").fillna({"action": "inserted"})

@@ -30,21 +30,23 @@ def as_spans(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return rows.withColumns({"started_at": F.col(time), "ended_at": F.col(time)})
 
 
-def sessionize(spans: DataFrame, gap_seconds: int, measures: Measures) -> DataFrame:
-    """Merge each host's spans wherever they overlap or lie at most ``gap_seconds`` apart.
+def sessionize(
+    spans: DataFrame, gap_seconds: int, measures: Measures, key: str = "host_id"
+) -> DataFrame:
+    """Merge each key's spans wherever they overlap or lie at most ``gap_seconds`` apart.
 
     Spans that start in the same slot of that length always merge. Aggregating them first leaves a
-    host at most one row per slot, however much it sent.
+    key at most one row per slot, however many it had.
     """
     merged = merge_measures({**_SPAN, **measures})
-    slots = spans.groupBy("host_id", slot_number("started_at", gap_seconds)).agg(*merged)
+    slots = spans.groupBy(key, slot_number("started_at", gap_seconds)).agg(*merged)
 
-    in_order = Window.partitionBy("host_id").orderBy("started_at")
+    in_order = Window.partitionBy(key).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         slots.withColumn("opens", seconds_between(reached, "started_at") > gap_seconds)
         .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("host_id", "session")
+        .groupBy(key, "session")
         .agg(*merged)
         .drop("session")
     )

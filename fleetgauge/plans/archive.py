@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import recovery
-from fleetgauge.operators.audit import reconcile, run_catalog
+from fleetgauge.operators.audit import reconcile, repeated_runs, run_catalog
 from fleetgauge.operators.decode import archived_readings
 from fleetgauge.plans import sql
 from fleetgauge.plans.scratch import Scratch
@@ -44,6 +44,20 @@ SELECT run_folder,
 FROM archive_fields GROUP BY run_folder"""
 
 
+def archive_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that went in twice: those that hold exactly the readings of an earlier run."""
+    return repeated_runs(archive_lines(spark, data_dir))
+
+
+ARCHIVE_REPEATED_RUNS_SQL = f"""WITH {sql.ARCHIVED}, runs AS (
+    SELECT run_folder, min(line_id) AS line_id, list_sort(list(({sql.READING}))) AS readings
+    FROM archived GROUP BY run_folder)
+SELECT run_folder,
+    first(run_folder) OVER (PARTITION BY readings ORDER BY line_id) AS original_run_folder,
+    len(readings) AS reading_count
+FROM runs QUALIFY run_folder <> original_run_folder"""
+
+
 def archive_hot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and region, the readings that both sinks hold and those that only one does."""
     archived = archived_readings(archive_lines(spark, data_dir))

@@ -14,10 +14,10 @@ from fleetgauge.streaming.run import LiveTable
 from fleetgauge.streaming.sessions import AlertSessions, MissedHeartbeats
 
 
-def _drain_into(table_type: type[LiveTable], spark: SparkSession, data_dir: str) -> DataFrame:
-    scratch = Scratch(spark, table_type.__name__)
-    table = table_type(spark, scratch.path("table"))
-    table.start(live_line_stream(spark, data_dir), scratch.run).awaitTermination()
+def _drain_into(table_type: type[LiveTable], lines: DataFrame) -> DataFrame:
+    scratch = Scratch(lines.sparkSession, table_type.__name__)
+    table = table_type(lines.sparkSession, scratch.path("table"))
+    table.start(lines, scratch.run).awaitTermination()
     return table.read()
 
 
@@ -79,7 +79,7 @@ FROM standardized WHERE outlier_score > 13.8155"""
 
 def stream_region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per region and minute, without the lines that came over ten minutes late."""
-    return _drain_into(RegionKpis, spark, data_dir)
+    return _drain_into(RegionKpis, live_line_stream(spark, data_dir))
 
 
 STREAM_REGION_KPIS_SQL = f"""WITH {sql.LIVE}
@@ -89,7 +89,7 @@ FROM live WHERE epoch(received_at - timestamp) <= 600 GROUP BY ALL"""
 
 def stream_host_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's newest line, its status and how many lines it has sent."""
-    return _drain_into(HostStates, spark, data_dir)
+    return _drain_into(HostStates, live_line_stream(spark, data_dir))
 
 
 STREAM_HOST_STATE_UPSERT_SQL = f"""WITH {sql.LIVE}
@@ -118,12 +118,12 @@ FROM (FROM stored UNION ALL BY NAME FROM live) WHERE {sql.KEYED} GROUP BY ALL"""
 
 def stream_chatty_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host names with about 5 percent or more of a region's lines, found in bounded memory."""
-    return _drain_into(ChattyHosts, spark, data_dir)
+    return _drain_into(ChattyHosts, live_line_stream(spark, data_dir))
 
 
 def stream_sustained_overload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts whose mean load is above 90 over a sliding quarter of an hour."""
-    return _drain_into(SustainedOverload, spark, data_dir)
+    return _drain_into(SustainedOverload, live_line_stream(spark, data_dir))
 
 
 STREAM_SUSTAINED_OVERLOAD_SQL = f"""WITH {sql.LIVE}, windowed AS (
@@ -137,7 +137,7 @@ FROM windowed GROUP BY ALL HAVING sample_count >= 5 AND avg_cpu_load > 90"""
 
 def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's live anomalies bundled into sessions, so that one burst pages once."""
-    return _drain_into(AlertSessions, spark, data_dir)
+    return _drain_into(AlertSessions, live_line_stream(spark, data_dir))
 
 
 STREAM_ALERT_SESSIONS_SQL = f"""WITH {sql.LIVE}, marked AS (
@@ -154,7 +154,8 @@ FROM numbered GROUP BY host_id, session"""
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notification whenever a host turns critical above 90, or recovers at 85 or below."""
-    return _drain_into(AlertTransitions, spark, data_dir)
+    # Lines must not overtake each other across batches, so all files that wait go in together.
+    return _drain_into(AlertTransitions, live_line_stream(spark, data_dir, files_per_batch=None))
 
 
 STREAM_ALERT_TRANSITIONS_SQL = f"""WITH {sql.LIVE}, advancing AS (
@@ -171,7 +172,7 @@ QUALIFY new_status <> lag(new_status, 1, 'normal') OVER (PARTITION BY host_id OR
 
 def stream_missed_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than ten minutes, reported while they last and again when they end."""
-    return _drain_into(MissedHeartbeats, spark, data_dir)
+    return _drain_into(MissedHeartbeats, live_line_stream(spark, data_dir))
 
 
 STREAM_MISSED_HEARTBEATS_SQL = f"""WITH {sql.LIVE}, beats AS (
@@ -187,7 +188,7 @@ SELECT * FROM timed WHERE silent_seconds > 600"""
 
 def stream_overload_then_overheat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overheating live readings that follow an overload of the same host within ten minutes."""
-    return _drain_into(OverheatAfterOverload, spark, data_dir)
+    return _drain_into(OverheatAfterOverload, live_line_stream(spark, data_dir))
 
 
 STREAM_OVERLOAD_THEN_OVERHEAT_SQL = f"""WITH {sql.LIVE}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.models import clusters, peers, regression, trends
+from fleetgauge.models import clusters, cooling, peers, regression, trends
 from fleetgauge.models.backtest import Backtest
 from fleetgauge.models.baselines import clipped_baselines
 from fleetgauge.models.forecast import forecast_load
@@ -66,6 +66,47 @@ SELECT host_id, count(*) AS sample_count, max(idle) AS idle_temp_c,
 FROM fitted GROUP BY host_id HAVING count(*) >= 30 AND max(cpu_load) - min(cpu_load) > 0.5"""
 
 
+def temperature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that grow warmer or cooler by the day at equal load, as with dust or a worn sensor."""
+    return cooling.drifting_hosts(stored_readings(spark, data_dir))
+
+
+TEMPERATURE_DRIFT_SQL = f"""WITH {sql.STORED}, usable AS (
+    SELECT *, epoch(timestamp) / 86400 AS t FROM stored
+    WHERE {sql.KEYED} AND {_PLAUSIBLE} AND year(timestamp) >= 2000),
+residuals AS (
+    SELECT *, t - cpu_load * regr_slope(t, cpu_load) OVER (PARTITION BY host_id) AS at_equal_load
+    FROM usable)
+SELECT host_id, count(*) AS sample_count, max(t) - min(t) AS days,
+    regr_slope(temp_c, {sql.finite("at_equal_load")}) AS drift_c_per_day
+FROM residuals GROUP BY host_id
+HAVING sample_count >= 30 AND days >= 2 AND round(abs(drift_c_per_day), 6) > 1"""
+
+
+def rack_cooling_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans in which most hosts of a rack were warmer than their load explains, alert or not."""
+    return cooling.cooling_failures(stored_readings(spark, data_dir))
+
+
+RACK_COOLING_FAILURES_SQL = f"""WITH {sql.STORED}, models AS (
+    SELECT host_id, regr_intercept(temp_c, cpu_load) AS idle, regr_slope(temp_c, cpu_load) AS slope
+    FROM stored WHERE {_PLAUSIBLE} AND temp_c <= 90
+    GROUP BY host_id HAVING count(*) >= 30 AND max(cpu_load) - min(cpu_load) > 0.5),
+heat AS (
+    SELECT host_id, time_bucket(INTERVAL 10 MINUTE, timestamp) AS slot,
+        max(temp_c) - idle - slope * max(cpu_load) AS excess
+    FROM stored JOIN models USING (host_id) WHERE timestamp IS NOT NULL AND {_PLAUSIBLE}
+    GROUP BY host_id, slot, idle, slope),
+warm AS (
+    SELECT {sql.RACK} AS rack, slot, count(*) FILTER (excess > 8) AS hosts, max(excess) AS peak,
+        slot - lag(slot) OVER (PARTITION BY rack ORDER BY slot) > INTERVAL 20 MINUTE AS opens
+    FROM heat GROUP BY rack, slot HAVING hosts >= 2 AND 2 * hosts > count(*))
+SELECT rack, min(slot) AS started_at, max(slot) + INTERVAL 10 MINUTE AS ended_at,
+    max(hosts) AS warm_hosts, max(peak) AS peak_excess_c
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY rack ORDER BY slot) AS span FROM warm)
+GROUP BY rack, span"""
+
+
 def fleet_power_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power draw of sites without meters, from a model of the metered hosts."""
     return regression.estimate_unmetered_power(stored_readings(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import quality
+from fleetgauge.operators import names, quality
 from fleetgauge.operators.temperature import frozen_runs
 from fleetgauge.plans import sql
 from fleetgauge.schema import READING_COLUMNS, SENSORS
@@ -71,3 +71,31 @@ STUCK_SENSORS_SQL = f"""WITH {sql.TEMPERATURES}, runs AS (
 SELECT host_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, temp_c,
     count(*) AS point_count
 FROM runs GROUP BY host_id, temp_c, run HAVING count(*) >= 12"""
+
+
+def host_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that differ from a more common one only in case or padding, and so split a host."""
+    return names.name_variants(stored_readings(spark, data_dir))
+
+
+HOST_NAME_VARIANTS_SQL = f"""WITH {sql.STORED}
+SELECT host_id, region, count(*) AS reading_count, first(host_id) OVER alike AS usual_host_id,
+    first(region) OVER alike AS usual_region
+FROM stored WHERE host_id IS NOT NULL GROUP BY host_id, region
+WINDOW alike AS (PARTITION BY lower(trim(host_id, ' ')) ORDER BY count(*) DESC, host_id)
+QUALIFY host_id <> usual_host_id"""
+
+
+def shared_host_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that report so often that several machines must be behind them, and about how many."""
+    return names.shared_names(stored_readings(spark, data_dir))
+
+
+SHARED_HOST_NAMES_SQL = f"""WITH {sql.STORED}, rates AS (
+    SELECT host_id, count(*) / count(DISTINCT date_trunc('hour', timestamp)) AS readings_per_hour
+    FROM stored WHERE {sql.KEYED} GROUP BY host_id),
+usual AS (
+    SELECT round(readings_per_hour) AS rate FROM rates
+    GROUP BY rate ORDER BY count(*) DESC, rate LIMIT 1)
+SELECT *, round(readings_per_hour / (FROM usual))::BIGINT AS estimated_machines
+FROM rates WHERE readings_per_hour >= 3 * (FROM usual)"""

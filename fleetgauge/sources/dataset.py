@@ -9,6 +9,7 @@ from fleetgauge.sources.lines import stream_line_log
 from fleetgauge.workspace import no_rows
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+FILES_PER_BATCH = 4096
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -56,8 +57,10 @@ def live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(spark.read.schema(LIVE_LINE).parquet(table.path), table, "line_no")
 
 
-def live_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live lines as a stream."""
+def live_line_stream(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """The live lines as a stream. Files are taken by age, which need not be the lines' order."""
     # A file stream accepts a single file only by way of a pattern.
-    lines = stream_line_log(spark, _table(spark, data_dir, "{live_lines}").path)
+    lines = stream_line_log(spark, _table(spark, data_dir, "{live_lines}").path, files_per_batch)
     return _spread_if_small(lines, _table(spark, data_dir, "live_lines"), "line_no")

@@ -53,8 +53,13 @@ INDIA = Feed(
         "temp_c": SensorField("temp_celsius", (0, 125)),
         "cpu_load": SensorField("cpu_usage_percent", (0, 100)),
     },
-    # With a null marker that no text uses, a quoted empty field stays empty and a bare one is null.
-    read_options={"header": "true", "enforceSchema": "false", "escape": '"', "nullValue": "\0"},
+    read_options={
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        # With a marker that no text uses, a quoted empty field stays empty and a bare one is null.
+        "nullValue": "\0null\0",
+    },
 )
 
 US = Feed(

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def partition_of(part: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
+class _Load(NamedTuple):
+    parts: list[str]
+    supersedes: list[str]
+
+
 class ParquetTable:
     """Every write is a *load* with a folder of its own: ``load_id=<id>/<partition>=<value>/``.
 
@@ -50,34 +56,36 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition
         self._notes = self.folder / "_superseded"
-        self._superseded_by: dict[str, list[str]] = {}
+        self._known_loads: dict[str, _Load] = {}
 
     def has_load(self, load_id: str) -> bool:
         return (self.folder / f"load_id={load_id}").is_complete()
 
     def parts(self, partitions: Collection[str | None] | None = None) -> list[str]:
         """The parts that make up the table now, optionally only those of some partition values."""
-        loads = set(self.folder.complete_children())
-        superseded = self._superseded(loads)
-        folders = self.folder.glob(f"*/{self.partition}=*") if self.partition else sorted(loads)
-        return [
-            part
-            for part in folders
-            if part.split("/")[0] in loads
-            and part not in superseded
-            and (partitions is None or partition_of(part) in partitions)
-        ]
+        loads = self._loads()
+        superseded = {part for load in loads for part in load.supersedes}
+        current = (part for load in loads for part in load.parts if part not in superseded)
+        return [part for part in current if partitions is None or partition_of(part) in partitions]
 
     def superseded_parts(self) -> list[str]:
-        """The parts that no longer belong to the table, relative to its folder."""
-        return sorted(self._superseded(set(self.folder.complete_children())))
-
-    def _superseded(self, loads: set[str]) -> set[str]:
-        noted = [name for name in self._notes.glob("*") if f"load_id={name}" in loads]
-        for name in noted:
-            if name not in self._superseded_by:
-                self._superseded_by[name] = json.loads(self._notes.read_note(name))
-        return {part for name in noted for part in self._superseded_by[name]}
+        """The parts still on disk that no longer belong to the table, relative to its folder."""
+        superseded = (part for load in self._loads() for part in load.supersedes)
+        return sorted(part for part in superseded if (self.folder / part).exists())
+
+    def _loads(self) -> list[_Load]:
+        """The finished loads. They never change, so each is looked into only once."""
+        load_ids = [name.removeprefix("load_id=") for name in self.folder.glob("load_id=*")]
+        for load_id in load_ids:
+            if load_id not in self._known_loads and self.has_load(load_id):
+                self._known_loads[load_id] = self._describe(load_id)
+        return [self._known_loads[load_id] for load_id in load_ids if load_id in self._known_loads]
+
+    def _describe(self, load_id: str) -> _Load:
+        name = f"load_id={load_id}"
+        parts = self.folder.glob(f"{name}/{self.partition}=*") if self.partition else [name]
+        is_noted = (self._notes / load_id).exists()
+        return _Load(parts, json.loads(self._notes.read_note(load_id)) if is_noted else [])
 
     def parts_touched_by(self, rows: DataFrame) -> list[str]:
         """The parts of the partitions that ``rows`` fall into."""

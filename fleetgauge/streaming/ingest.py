@@ -154,7 +154,16 @@ def ingest_distinct(lines: DataFrame, hot_table: HotTable, run: StreamRun) -> St
     """Append each reading with a host and time when it is first seen, and drop every resend.
 
     A resend may come any time later, so no reading is ever forgotten. The state is spread over the
-    executors by the whole reading, and lies on their disks.
+    executors by the whole reading, and lies on their disks. It is that of an aggregation, because
+    ``dropDuplicates`` on a stream would shuffle all copies of a reading to one task.
     """
-    readings = keyed(decode_live_lines(lines)).select(*READING_COLUMNS)
-    return run.for_each_stateful_batch(readings.dropDuplicates(), hot_table.append)
+    batch_time = F.col("batch_time")
+    first_sightings = (
+        keyed(decode_live_lines(lines))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*READING_COLUMNS)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    return run.for_each_stateful_batch(first_sightings, hot_table.append, "update")

@@ -163,7 +163,7 @@ def _archive_lines(dice: random.Random, readings: list[tuple]) -> list[tuple]:
         text = json.dumps(fields)
         damaged = [*BAD_LINES, "{}", text[:-1]]
         rows.append((3 * line_id, dice.choice(runs), _mostly(dice, text, damaged)))
-    return rows
+    return rows + [(line_id + 1, "rerun", text) for line_id, run, text in rows if run == runs[0]]
 
 
 def _feeds(dice: random.Random, readings: list[tuple]) -> dict[str, list[tuple]]:
