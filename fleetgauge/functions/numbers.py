@@ -11,12 +11,14 @@ from fleetgauge.functions.columns import ColumnOrName, column
 
 def is_finite(value: ColumnOrName) -> Column:
     """Spark sorts NaN above infinity, so two comparisons suffice, and a scan can apply both."""
-    return (column(value) > -math.inf) & (column(value) < math.inf)
+    value = column(value)
+    return (value > -math.inf) & (value < math.inf)
 
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null in place of NaN and the infinities."""
-    return F.when(is_finite(value), column(value))
+    value = column(value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def parse_plain_decimal(text: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from fleetgauge.functions.numbers import exceeds, is_finite
 from fleetgauge.models.regression import MIN_SAMPLES, load_temperature_spread
 from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import named, plausible, with_region
-from fleetgauge.session import session_setting, ship_with_tasks
+from fleetgauge.session import session_settings, ship_with_tasks
 from fleetgauge.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -116,7 +116,7 @@ def clipped_baselines(readings: DataFrame, max_values_in_task: int = 50_000) ->
         clipped = _clip_value_counts(temperatures)
     else:
         # Each join here feeds an aggregation by host, which keeps Spark from splitting it unasked.
-        with session_setting(readings.sparkSession, _SPLIT_SKEWED_JOINS, "true"):
+        with session_settings(readings.sparkSession, {_SPLIT_SKEWED_JOINS: "true"}):
             usual = _clip_value_counts(temperatures.join(varied, "host_id", "left_anti"))
             others = _clip_by_joins(temperatures.join(varied, "host_id", "semi"))
             clipped = materialize(usual.unionByName(others), "baselines")

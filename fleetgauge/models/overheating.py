@@ -2,8 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
@@ -51,16 +50,17 @@ def overheating_cases(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) ->
     )
 
 
-def _with_risk(test: DataFrame, training: DataFrame, limits: Thresholds) -> DataFrame:
+def _fit_log_odds(training: DataFrame, limits: Thresholds) -> Column:
+    """The model as a plain expression, so that scoring needs nothing but Spark SQL."""
     outcome = F.col("overheated_next")
     if min(training.select(F.count_if(outcome), F.count_if(~outcome)).first()) < MIN_EXAMPLES:
-        return test.withColumn("risk", 1 / (1 + F.exp((limits.temp_c - F.col("max_temp_c")) / 5)))
+        return (F.col("max_temp_c") - limits.temp_c) / 5
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = assembler.transform(training).withColumn("label", outcome.cast("double"))
     model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
-    scored = model.transform(assembler.transform(test))
-    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+    weights = zip(FEATURES, model.coefficients.toArray().tolist())
+    return model.intercept + sum(F.col(feature) * weight for feature, weight in weights)
 
 
 def _areas_under_roc(cases: DataFrame, *scores: str) -> dict[str, float | None]:
@@ -85,6 +85,7 @@ def predict_overheating(readings: DataFrame, limits: Thresholds = ALERT_LIMITS)
     """Score the cases of the last date with a logistic regression on the earlier ones."""
     cases = materialize(overheating_cases(readings, limits), "overheating-cases")
     on_test_date = slot_number("hour_start", DAY) == last_day(cases, "hour_start")
-    scored = _with_risk(cases.where(on_test_date), cases.where(~on_test_date), limits)
+    log_odds = _fit_log_odds(cases.where(~on_test_date), limits)
+    scored = cases.where(on_test_date).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
     predictions = scored.select("host_id", "hour_start", "max_temp_c", "overheated_next", "risk")
     return Backtest(predictions, _areas_under_roc(predictions, "risk", "max_temp_c"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.session import is_on_one_machine
 from fleetgauge.sources.archive import Archive
 from fleetgauge.sources.database import DatabaseHotTable
 from fleetgauge.sources.hot_table import ParquetHotTable
@@ -17,7 +18,9 @@ class Scratch:
         self.root = scratch_folder(spark, purpose)
         self.hot_table = ParquetHotTable(spark, self.path("hot"))
         self.archive = Archive(spark, self.path("archive"))
-        self.run = StreamRun(self.path("checkpoint"), drain=True)
+        # Every state partition is a store of its own, which on one machine is only overhead.
+        cores = spark.sparkContext.defaultParallelism if is_on_one_machine(spark) else None
+        self.run = StreamRun(self.path("checkpoint"), drain=True, state_partitions=cores)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetgauge.session import session_setting
+from fleetgauge.session import session_settings
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.table import new_load_id
 from fleetgauge.workspace import cached
@@ -22,12 +22,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamRun:
     """A run lives as long as its ``checkpoint``: starting a job with the same one resumes it.
 
-    With ``drain`` the job works through what has arrived and then stops.
+    With ``drain`` the job works through what has arrived and then stops. ``state_partitions``, by
+    default the session's shuffle partitions, is fixed at the first start.
     """
 
     checkpoint: str
     interval_seconds: float = 1.0
     drain: bool = False
+    state_partitions: int | None = None
 
     def folder(self, spark: SparkSession) -> Folder:
         """Room in the checkpoint for what the job itself has to remember."""
@@ -83,7 +85,10 @@ class StreamRun:
                 handle(batch, load_id)
 
         spark = stream.sparkSession
-        with session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(spark, settings):
             return self.for_each_batch(stream, advance_state_then_handle, output_mode)
 
 

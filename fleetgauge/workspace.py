@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.session import is_on_one_machine, session_settings
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -18,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgauge-"))
     return context.getCheckpointDir()
@@ -40,7 +44,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache for the length of a block that uses them more than once."""
-    rows.persist()
+    # Otherwise a cached aggregate keeps every shuffle partition, however little is in it.
+    with session_settings(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

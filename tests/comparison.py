@@ -1,11 +1,15 @@
 """Compares tables as bags of rows: exactly, but for rounding noise in doubles."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from fleetgauge.plans.catalog import Query, sql_of
 
 TABLES = ("india_feed", "us_feed", "germany_feed", "live_lines", "server_metrics", "archive_lines")
 
@@ -50,3 +54,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(
                 f"{name}: {actual.take(row).to_pylist()} is not {expected.take(row).to_pylist()}"
             )
+
+
+def assert_matches_sql(spark: SparkSession, query: Query, *data_dirs: str) -> list[int]:
+    """Check a query on all the folders side by side. Returns the number of rows for each."""
+
+    def check(data_dir: str) -> int:
+        expected = run_sql(sql_of(query), data_dir)
+        try:
+            assert_same_table(query(spark, data_dir).toArrow(), expected)
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+        return len(expected)
+
+    with ThreadPoolExecutor(len(data_dirs)) as pool:
+        return list(pool.map(check, data_dirs))

@@ -14,14 +14,15 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.maintenance import refresh_host_sketches
@@ -244,6 +245,12 @@ def test_overheating_cases_are_the_followed_cool_hours_of_the_last_date(spark, d
     assert all(0 <= risk <= 1 for *_, risk in found)
 
 
+def test_risk_can_be_scored_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    """Such a session cannot be serialized, and a fitted Spark model holds on to its session."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert models.overheat_prediction(spark, awkward_dir).collect()
+
+
 def test_risk_ranks_better_than_temperature_and_uses_nothing_from_later_hours(spark, sample_dir):
     readings = stored_readings(spark, sample_dir)
     backtest = predict_overheating(readings)

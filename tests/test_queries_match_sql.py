@@ -3,20 +3,17 @@
 import pytest
 
 from fleetgauge.plans.catalog import all_queries, sql_of
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL and name != "snapshot_polling_log"]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(f"{tables}_dir"), QUERIES[name]
-    expected = run_sql(sql_of(query), data_dir)
-    assert len(expected) > 0 or tables == "empty"
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    *row_counts, _ = assert_matches_sql(spark, QUERIES[name], sample_dir, awkward_dir, empty_dir)
+    assert all(row_counts)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
