@@ -139,17 +139,14 @@ def audit_archive(given: Options) -> None:
     _show(days.where("NOT in_sync").orderBy("reading_date", "region"))
 
 
-@command(takes.archive, takes.table_folder)
+@command(takes.archive, takes.runs, takes.table_folder)
 def restore(given: Options) -> None:
     """Append the archived readings that the hot table lacks."""
-    _show(recovery.restore_missing(given.open_archive().lines(), given.parquet_table()))
+    _show(recovery.restore_missing(given.open_archive().lines(given.runs), given.parquet_table()))
 
 
 @command(
-    takes.archive,
-    takes.table_folder,
-    takes.folder("--set-aside", "for corrupt lines"),
-    takes.option("--runs", nargs="+", metavar="FOLDER", help="the runs to replay (default: all)"),
+    takes.archive, takes.runs, takes.table_folder, takes.folder("--set-aside", "for corrupt lines")
 )
 def replay(given: Options) -> None:
     """Replay archived runs into a fresh hot table."""

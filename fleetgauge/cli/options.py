@@ -68,6 +68,7 @@ feeds = option(
 archive = folder("--archive", "the JSON-lines archive")
 output = folder("--output", "where the results go")
 table_folder = folder("--table", "the hot table")
+runs = option("--runs", nargs="+", metavar="FOLDER", help="the runs to read (default: all)")
 run_id = option("--run-id", help="names the run's archive folder (default: the start time)")
 
 

@@ -37,6 +37,7 @@ def replay_archive(
     """Write the readings of ``runs``, by default of all, to ``table``, and corrupt lines aside.
 
     A run enters each table whole or not at all, so the runs that one holds are simply skipped.
+    Replay a stream's run only once it has ended.
     """
 
     def is_new_to(target: ParquetTable) -> Column:
@@ -67,6 +68,8 @@ def restore_missing(lines: DataFrame, hot_table: ParquetHotTable) -> DataFrame:
     """Append the archived readings that the hot table lacks. Returns them with their counts.
 
     Only the dates that the archive covers are read from the table. A second run appends nothing.
+    Readings that were expired or merged away on purpose also count as lacking, so pass only the
+    lines of the runs whose writes failed.
     """
     archived = archived_readings(lines).select(*READING_COLUMNS)
     with cached(archived):

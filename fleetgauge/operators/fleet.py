@@ -164,8 +164,8 @@ def daily_temperature_histogram(readings: DataFrame, bin_width: int = 5) -> Data
 def daily_distribution_shift(readings: DataFrame, bin_width: int = 5) -> DataFrame:
     """The total variation distance between a region's histogram and that of the day before.
 
-    The distance is one minus the overlap of the two histograms, to which a bin that is empty on
-    either day adds nothing. It is null if the region sent nothing the day before.
+    What some bins gained, others lost, so the distance is the sum of the gains, and the day's own
+    bins suffice. It is null if the region sent nothing the day before.
     """
     by_date = F.unix_date("reading_date")
 
@@ -174,6 +174,7 @@ def daily_distribution_shift(readings: DataFrame, bin_width: int = 5) -> DataFra
 
     day_total = F.sum("reading_count").over(Window.partitionBy("region", "reading_date"))
     fullest_then_lowest = F.struct("reading_count", -F.col("bin_start"))
+    gain = F.greatest(F.col("share") - F.zeroifnull("share_before"), F.lit(0.0))
     days = (
         _daily_temperature_bins(readings, bin_width)
         .withColumn("share", F.col("reading_count") / day_total)
@@ -182,9 +183,7 @@ def daily_distribution_shift(readings: DataFrame, bin_width: int = 5) -> DataFra
         .agg(
             F.sum("reading_count").alias("reading_count"),
             F.max_by("bin_start", fullest_then_lowest).alias("modal_bin_start"),
-            F.sum(F.greatest(F.col("share") - F.zeroifnull("share_before"), F.lit(0.0))).alias(
-                "shift"
-            ),
+            F.sum(gain).alias("shift"),
         )
     )
     comparable = F.count("*").over(day_before("region")) > 0

@@ -1,5 +1,7 @@
 """The tables, archive and checkpoint that a query writes to, all in one new scratch folder."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.session import is_on_one_machine
@@ -49,7 +51,8 @@ class Scratch:
         table = f"readings_{self.root[-12:]}"
         if url := settings.pop("url", None):
             return DatabaseHotTable(self.spark, url, table, settings)
-        if self.spark.sparkContext.master.partition("[")[0] != "local":
+        folder = urlparse(self.path("database"), scheme="file")
+        if self.spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
             raise RuntimeError(f"Set {DATABASE_SETTINGS}.url to a database that executors share.")
-        url = f"jdbc:derby:{self.path('database').removeprefix('file:')};create=true"
+        url = f"jdbc:derby:{folder.path};create=true"
         return DatabaseHotTable(self.spark, url, table, connections=2)

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and writes that are safe to repeat."""
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrameWriter, SparkSession
@@ -82,9 +83,18 @@ class Folder:
     def write_once(self, name: str, writer: DataFrameWriter) -> None:
         """Save into the subfolder that a job named for one step of its run.
 
-        A finished step is left alone. An unfinished attempt at that same step is written over.
+        A finished step is left alone. What an unfinished attempt left is kept, out of every
+        reader's sight, under ``_unfinished``.
         """
         target = self / name
-        if not target.is_complete():
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").save(target.path)
+        if target.is_complete():
+            return
+        if target.exists():
+            target._move_to(self / "_unfinished" / uuid.uuid4().hex)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(target.path)
+
+    def _move_to(self, destination: "Folder") -> None:
+        (file_system, old), (_, new) = self._locate(), destination._locate()
+        if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+            raise OSError(f"Cannot move {self.path} to {destination.path}")

@@ -110,7 +110,10 @@ class ParquetTable:
         parts = self.parts() if parts is None else parts
         if not parts:
             return no_rows(self.spark, self.schema)
-        return self._scan(self.spark.read.option("mergeSchema", True), parts).drop("load_id")
+        found = self._scan(self.spark.read.option("mergeSchema", True), parts).schema
+        known = {*self.schema.names, "load_id"}
+        schema = StructType([*self.schema, *(field for field in found if field.name not in known)])
+        return self._scan(self.spark.read.schema(schema), parts).select(schema.names)
 
     def _scan(self, reader: DataFrameReader, parts: Sequence[str]) -> DataFrame:
         paths = [(self.folder / part).path for part in parts]
@@ -125,6 +128,8 @@ class ParquetTable:
     def replace(self, parts: Sequence[str], rows: DataFrame, load_id: str) -> None:
         """Swap ``parts`` for ``rows`` in one step."""
         if parts and not self.has_load(load_id):
+            if gone := set(parts) - set(self.parts()):
+                raise RuntimeError(f"Another job has superseded {sorted(gone)} in the meantime.")
             self._notes.write_note(checked_name(load_id), json.dumps(list(parts)))
         self.append(rows, load_id)
 

@@ -105,6 +105,15 @@ def test_replacing_takes_one_step_and_deletes_no_file(spark, parquet):
     assert all(file.exists() for file in files)
 
 
+def test_parts_cannot_be_superseded_twice(spark, parquet):
+    parquet.append(frame(spark, ROWS), "old")
+    parts = parquet.parts()
+    parquet.replace(parts, parquet.read(parts), "first")
+    with pytest.raises(RuntimeError, match="superseded"):
+        parquet.replace(parts, parquet.read(parts), "second")
+    assert bag(parquet.readings()) == Counter(ROWS)
+
+
 @pytest.mark.parametrize("load_id", ["", "..", "a/b", "_hidden", "a*"])
 def test_a_load_id_cannot_point_elsewhere(spark, parquet, load_id):
     with pytest.raises(ValueError):
