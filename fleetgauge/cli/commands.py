@@ -1,6 +1,7 @@
 """One function per command. Its name is the command's, and its docstring the help text."""
 
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -86,13 +87,23 @@ def ingest(given: Options) -> None:
     job.catch_up()
 
 
-@command(takes.any_table, takes.output, takes.dashboard)
+@command(
+    takes.any_table,
+    takes.output,
+    takes.dashboard,
+    takes.option("--every", type=float, metavar="SECONDS", help="refresh again after this pause"),
+)
 def snapshot(given: Options) -> None:
     """Write the dashboard's seven panels for the hot table as it is now."""
     store = serving.SnapshotStore(given.spark, given.output, given.settings())
-    name = serving.take_snapshot(given.hot_table(), store)
-    _show(store.read(name, "status"))
-    _show(store.read(name, "headline"))
+    hot_table = given.hot_table()
+    while True:
+        name = serving.take_snapshot(hot_table, store)
+        _show(store.read(name, "status"))
+        _show(store.read(name, "headline"))
+        if given.every is None:
+            return
+        sleep(given.every)
 
 
 @command(takes.stream, takes.any_table, takes.output, takes.dashboard)

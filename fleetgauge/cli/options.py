@@ -110,6 +110,7 @@ def ingestion(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--keep-running", action="store_true", help="let a failing sink catch up later"
     )
+    parser.add_argument("--clock-zone", default="Z", help="the zone of the hosts' clocks (UTC)")
 
 
 def thresholds(parser: ArgumentParser) -> None:
@@ -158,7 +159,7 @@ class Options(Namespace):
 
     def ingest(self) -> LiveIngest:
         sinks = self.hot_table(), self.open_archive()
-        return LiveIngest(*sinks, self.run(), self.run_id, self.keep_running)
+        return LiveIngest(*sinks, self.run(), self.run_id, self.keep_running, self.clock_zone)
 
     def limits(self) -> Thresholds:
         return Thresholds(temp_c=self.max_temp, cpu_load=self.max_load)

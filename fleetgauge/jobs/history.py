@@ -12,11 +12,11 @@ from fleetgauge.operators.normalize import normalize_history, stack
 from fleetgauge.operators.readings import keyed, keyless, with_finite_sensors, with_reading_date
 from fleetgauge.operators.validate import validate_feed
 from fleetgauge.schema import READING_COLUMNS
-from fleetgauge.sources.archive import Archive, batch_run
+from fleetgauge.sources.archive import Archive, batch_run, new_run_id
 from fleetgauge.sources.feeds import Deliveries, Feed, stream_feed
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.hot_table import HotTable, ParquetHotTable
-from fleetgauge.sources.table import ParquetTable, new_load_id, new_run_id
+from fleetgauge.sources.table import ParquetTable, new_load_id
 from fleetgauge.streaming.run import StreamRun
 from fleetgauge.workspace import cached
 

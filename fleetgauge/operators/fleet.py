@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.functions.hosts import region_time_zone
 from fleetgauge.functions.numbers import bin_number, is_finite
-from fleetgauge.functions.times import HOUR, MINUTE, local_hour_of_day, slot_start
+from fleetgauge.functions.times import DAY, HOUR, MINUTE, local_hour_of_day, slot_start
 from fleetgauge.functions.units import watts_to_kilowatts
 from fleetgauge.operators.readings import (
     dated,
-    keyed,
+    reporting_hours,
     with_finite_sensors,
-    with_hour_start,
     with_reading_date,
     with_region,
 )
@@ -194,20 +193,22 @@ def hourly_availability(readings: DataFrame) -> DataFrame:
     """Hosts in service, reporting, joining and leaving per region and hour.
 
     A host is in service from the hour of its first reading through that of its last. A running
-    balance of joins and leaves gives that number without listing the hours in between.
+    balance of joins and leaves gives that number without listing the hours in between. Only one
+    row per host and day is shuffled.
     """
-    host_hours = with_hour_start(keyed(readings)).select("host_id", "hour_start").distinct()
-    host, hour = Window.partitionBy("host_id"), F.col("hour_start")
+    host, day, hour = Window.partitionBy("host_id"), F.col("day"), F.col("hour")
+    listed = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda bit: F.bit_get("hours", bit) == 1)
     hours = (
-        with_region(host_hours)
-        .withColumns(
-            {"joins": hour == F.min(hour).over(host), "leaves": hour == F.max(hour).over(host)}
-        )
-        .groupBy("region", "hour_start")
+        with_region(reporting_hours(readings))
+        .withColumn("hours", listed)
+        .withColumn("first_hour", F.when(day == F.min(day).over(host), F.array_min("hours")))
+        .withColumn("last_hour", F.when(day == F.max(day).over(host), F.array_max("hours")))
+        .withColumn("hour", F.explode("hours"))
+        .groupBy("region", F.timestamp_seconds(day * DAY + hour * HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("hosts_reporting"),
-            F.count_if("joins").alias("hosts_joined"),
-            F.count_if("leaves").alias("hosts_left"),
+            F.count_if(hour == F.col("first_hour")).alias("hosts_joined"),
+            F.count_if(hour == F.col("last_hour")).alias("hosts_left"),
         )
     )
     so_far = Window.partitionBy("region").orderBy("hour_start")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.hosts import classify_region
-from fleetgauge.operators.readings import keyed, named, with_hour_start
+from fleetgauge.operators.readings import named, reporting_hours
 from fleetgauge.workspace import materialize
 
 
@@ -37,11 +37,8 @@ def shared_names(readings: DataFrame, min_machines: int = 3) -> DataFrame:
     doubles it.
     """
     rate = F.col("readings_per_hour")
-    rates = (
-        with_hour_start(keyed(readings))
-        .groupBy("host_id")
-        .agg((F.count("*") / F.count_distinct("hour_start")).alias("readings_per_hour"))
-    )
+    per_hour = F.sum("reading_count") / F.sum(F.bit_count("hours"))
+    rates = reporting_hours(readings).groupBy("host_id").agg(per_hour.alias("readings_per_hour"))
     rates = materialize(rates, "reporting-rates")
     machines = rate / rates.select(F.mode(F.round(rate), deterministic=True)).scalar()
     shared = rates.withColumn("estimated_machines", F.round(machines).cast("long"))

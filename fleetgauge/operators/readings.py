@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds, is_plausible
 from fleetgauge.functions.hosts import classify_region
 from fleetgauge.functions.numbers import finite, is_finite
-from fleetgauge.functions.times import HOUR, slot_start, utc_date
+from fleetgauge.functions.times import DAY, HOUR, slot_number, slot_start, utc_date, utc_hour_of_day
 from fleetgauge.schema import READING_KEY, SENSORS
 
 
@@ -61,3 +61,10 @@ def sensor_points(readings: DataFrame, sensor: str) -> DataFrame:
     """One row per host and time, with the greatest finite value that the sensor gave then."""
     measured = keyed(readings).where(is_finite(sensor))
     return measured.groupBy(*READING_KEY).agg(F.max(sensor).alias(sensor))
+
+
+def reporting_hours(readings: DataFrame) -> DataFrame:
+    """Per host and ``day`` since the epoch, the ``hours`` with a reading as bits, and the count."""
+    bit = F.call_function("shiftleft", F.lit(1), utc_hour_of_day("timestamp"))
+    days = keyed(readings).groupBy("host_id", slot_number("timestamp", DAY).alias("day"))
+    return days.agg(F.bit_or(bit).alias("hours"), F.count("*").alias("reading_count"))

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import HOUR, slot_number
 from fleetgauge.operators.readings import with_finite_sensors
 from fleetgauge.schema import READING, READING_COLUMNS
 from fleetgauge.workspace import no_rows
@@ -15,6 +18,8 @@ from fleetgauge.workspace import no_rows
 # The SQLSTATE codes for "no such table" in PostgreSQL, in ODBC-style databases and in Derby.
 _MISSING_TABLE = {"42P01", "42S02", "42X05"}
 
+_TIME = '"timestamp"'
+
 
 def _reports_missing_table(error: Py4JJavaError | CapturedException) -> bool:
     cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
@@ -63,38 +68,44 @@ class DatabaseHotTable:
         readings.write.format("jdbc").options(**options).mode("append").save()
 
     def readings(self) -> DataFrame:
-        """Reads ranges of time over parallel connections.
-
-        The ranges divide the span of the readings since 2000, as one clock reset to 1970 would
-        leave most of them empty. The first range takes in older and undated readings as well.
-        """
+        """Reads ranges of time over parallel connections, and undated readings with the first."""
         if not self.exists():
             return no_rows(self.spark, READING)
-        first, last = self._usual_span() if self.connections > 1 else (None, None)
-        if first == last:
+        cuts = self._cuts()
+        if not cuts:
             return self._load(dbtable=self.table).to(READING)
-        return self._load(
-            dbtable=self.table,
-            partitionColumn="timestamp",
-            lowerBound=first,
-            upperBound=last,
-            numPartitions=self.connections,
-        ).to(READING)
-
-    def _usual_span(self) -> tuple[str | None, str | None]:
+        ranges = [
+            f"{_TIME} < '{cuts[0]}' OR {_TIME} IS NULL",
+            *(f"{_TIME} >= '{start}' AND {_TIME} < '{end}'" for start, end in pairwise(cuts)),
+            f"{_TIME} >= '{cuts[-1]}'",
+        ]
+        reader = self.spark.read.options(**self._options())
+        return reader.jdbc(self.url, self.table, predicates=ranges).to(READING)
+
+    def _cuts(self) -> list[str]:
+        """Whole hours that divide the readings' span evenly.
+
+        Spark's own cuts are printed in the session's zone, and overlap where its clocks go back.
+        The span starts in 2000, as one clock reset to 1970 would leave most ranges empty.
+        """
         span = self._load(
-            query=f'SELECT MIN("timestamp") AS first_at, MAX("timestamp") AS last_at '
-            f"""FROM {self.table} WHERE "timestamp" >= '2000-01-01 00:00:00'"""
+            query=f"SELECT MIN({_TIME}) AS first_at, MAX({_TIME}) AS last_at "
+            f"FROM {self.table} WHERE {_TIME} >= '2000-01-01 00:00:00'"
         )
-        return tuple(span.select(*(F.col(name).cast("string") for name in span.columns)).first())
+        first, last = span.select(*(slot_number(name, HOUR) for name in span.columns)).first()
+        if first == last:
+            return []
+        hours = {first + (last - first) * n // self.connections for n in range(1, self.connections)}
+        times = (datetime.fromtimestamp(hour * HOUR, UTC) for hour in sorted(hours))
+        return [f"{time:%Y-%m-%d %H:%M:%S}" for time in times]
 
     def newest(self, count: int) -> DataFrame:
         """Lets the database find the time of the last of them, and fetches only from there on."""
         if not self.exists():
             return self.readings()
         times = self._load(
-            query=f'SELECT "timestamp" FROM {self.table} WHERE "timestamp" IS NOT NULL '
-            f'ORDER BY "timestamp" DESC OFFSET {count - 1:d} ROWS FETCH FIRST 1 ROWS ONLY'
+            query=f"SELECT {_TIME} FROM {self.table} WHERE {_TIME} IS NOT NULL "
+            f"ORDER BY {_TIME} DESC OFFSET {count - 1:d} ROWS FETCH FIRST 1 ROWS ONLY"
         )
         cutoff = times.select(F.unix_micros("timestamp")).first()
         if cutoff is None:

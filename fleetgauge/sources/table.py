@@ -16,11 +16,6 @@ from fleetgauge.workspace import cached, no_rows
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def new_run_id() -> str:
-    """The current time in UTC, as it appears in the name of a run's folder."""
-    return datetime.now(UTC).strftime("%Y-%m-%d_%H-%M-%S")
-
-
 def new_load_id(job: str) -> str:
     """A unique id that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}_{job}_{uuid.uuid4().hex[:6]}"
@@ -69,13 +64,16 @@ class ParquetTable:
         return [part for part in current if partitions is None or partition_of(part) in partitions]
 
     def superseded_parts(self) -> list[str]:
-        """The parts still on disk that no longer belong to the table, relative to its folder."""
+        """The parts that no longer belong to the table. They can be removed, in this order."""
         superseded = (part for load in self._loads() for part in load.supersedes)
         return sorted(part for part in superseded if (self.folder / part).exists())
 
     def _loads(self) -> list[_Load]:
         """The finished loads. They never change, so each is looked into only once."""
-        load_ids = [name.removeprefix("load_id=") for name in self.folder.glob("load_id=*")]
+        names = [name for name in self.folder.glob("*") if not name.startswith(("_", "."))]
+        if not all(name.startswith("load_id=") for name in names):
+            raise ValueError(f"{self.folder.path} holds files that are not loads of a table.")
+        load_ids = [name.removeprefix("load_id=") for name in names]
         for load_id in load_ids:
             if load_id not in self._known_loads and self.has_load(load_id):
                 self._known_loads[load_id] = self._describe(load_id)

@@ -11,9 +11,9 @@ from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.operators.readings import keyed
 from fleetgauge.operators.validate import validate_live_lines
 from fleetgauge.schema import READING_COLUMNS
-from fleetgauge.sources.archive import JSON_OPTIONS, Archive, stream_run
+from fleetgauge.sources.archive import JSON_OPTIONS, Archive, new_run_id, stream_run
 from fleetgauge.sources.hot_table import HotTable
-from fleetgauge.sources.table import ParquetTable, new_run_id
+from fleetgauge.sources.table import ParquetTable
 from fleetgauge.streaming.backlog import Backlog, BatchWriter
 from fleetgauge.streaming.run import StreamRun
 from fleetgauge.workspace import cached
@@ -43,7 +43,8 @@ class LiveIngest:
     repeats the batch. With ``keep_running``, the batch goes into a backlog instead, from which the
     sink catches up as soon as a write to it succeeds again.
 
-    Where lines are numbered, the archive keeps their ``line_no``.
+    Where lines are numbered, the archive keeps their ``line_no``. ``clock_zone`` is the zone or
+    offset in which hosts write their times.
     """
 
     def __init__(
@@ -53,19 +54,21 @@ class LiveIngest:
         run: StreamRun,
         run_id: str | None = None,
         keep_running: bool = False,
+        clock_zone: str = "Z",
     ):
         self.hot_table = hot_table
         self.archive = archive
         self.run = run
         self.run_id = _settle_run_id(archive, run, run_id)
         self.keep_running = keep_running
+        self.clock_zone = clock_zone
         self.backlog = Backlog(run.folder(archive.spark) / "backlog")
         self._load_id = run.load_ids(archive.spark)
         self._sinks: dict[str, BatchWriter] = {"hot": self._append, "archive": self._archive}
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         numbering = [name for name in lines.columns if name == "line_no"]
-        readings = decode_live_lines(lines).select(*numbering, *READING_COLUMNS)
+        readings = decode_live_lines(lines, self.clock_zone).select(*numbering, *READING_COLUMNS)
         return self.run.writer(readings).foreachBatch(self.write_batch).start()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,27 +76,31 @@ class LiveIngest:
             row_count = batch.count()
             if row_count == 0:
                 return
-            errors = {}
-            for sink, write in self._sinks.items():
-                try:
-                    if not self.backlog.holds(sink, batch_id):
-                        write(batch, batch_id)
-                except Exception as error:
-                    log.warning("batch %d: %s failed: %s", batch_id, sink, error)
-                    errors[sink] = error
-                else:
+            outcomes = {sink: self._try_sink(sink, batch, batch_id) for sink in self._sinks}
+            for sink, error in outcomes.items():
+                if error is None:
                     log.info("batch %d: %d readings to %s", batch_id, row_count, sink)
                     self._try_backlog(sink)
-            for sink, error in errors.items():
-                if not self.keep_running:
+                elif self.keep_running:
+                    self.backlog.add(sink, batch_id, batch, error)
+                else:
                     raise error
-                self.backlog.add(sink, batch_id, batch, error)
 
     def catch_up(self) -> None:
         """Deliver what is still in the backlog, for a stream that has stopped."""
         for sink, write in self._sinks.items():
             self.backlog.deliver(sink, write)
 
+    def _try_sink(self, sink: str, batch: DataFrame, batch_id: int) -> Exception | None:
+        """A batch that went into the backlog before a restart is left to come from there."""
+        try:
+            if not self.backlog.holds(sink, batch_id):
+                self._sinks[sink](batch, batch_id)
+        except Exception as error:
+            log.warning("batch %d: %s failed: %s", batch_id, sink, error)
+            return error
+        return None
+
     def _try_backlog(self, sink: str) -> None:
         try:
             self.backlog.deliver(sink, self._sinks[sink])

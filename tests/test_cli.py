@@ -1,7 +1,7 @@
 """The commands, run in the order in which an operator would use them."""
 
 from collections import Counter
-from unittest.mock import patch
+from unittest.mock import call, patch
 
 import pytest
 
@@ -87,6 +87,18 @@ def test_watch_publishes_after_each_batch(spark, run, tmp_path):
     assert statuses == [[("no_data", 0)], [("critical", 1)]]
 
 
+def test_snapshots_repeat_until_interrupted(run):
+    with patch.object(cli.commands, "sleep", side_effect=[None, InterruptedError]) as sleep:
+        with pytest.raises(InterruptedError):
+            run("snapshot --table @/hot --output @/panels --every 0.5")
+    assert sleep.call_args_list == [call(0.5)] * 2
+
+
+def test_hosts_clocks_can_be_in_another_zone(run, readings_in):
+    run(f"ingest {TEXT} --table @/hot --archive @/cold --clock-zone Europe/Berlin")
+    assert readings_in("hot") == Counter([reading("DE-2", 60 - 3600, 95)])
+
+
 def test_track_keeps_a_live_table(run, tmp_path):
     deliver(tmp_path / "log", [(1, at(0), payload(temp_c=95))])
     line = "track host-states --line-log @/log --checkpoint @/checkpoint --drain --output @/states"

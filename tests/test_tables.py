@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,6 +70,18 @@ def test_the_database_gets_nulls_for_non_finite_values(spark, database):
     assert bag(database.readings()) == Counter([reading()])
 
 
+def test_parallel_reads_do_not_overlap_where_the_sessions_clocks_go_back(spark, database):
+    rows = [reading(second=DAY + 600 * step) for step in range(12, 42)]
+    database.append(frame(spark, rows), "night")
+    assert bag(replace(database, connections=16).readings()) == Counter(rows)
+
+
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, parquet):
+    frame(spark, ROWS).write.parquet(parquet.folder.path)
+    with pytest.raises(ValueError, match="not loads"):
+        parquet.readings()
+
+
 def test_an_unreachable_database_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="not found"):
         DatabaseHotTable(spark, f"jdbc:derby:{tmp_path}/absent").readings()
