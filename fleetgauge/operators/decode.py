@@ -7,7 +7,7 @@ from fleetgauge.functions.json_lines import (
     PARSED,
     line_status,
     parse_with_end_mark,
-    was_quoted,
+    variant_of_type,
     whole_object,
 )
 from fleetgauge.functions.numbers import finite
@@ -22,8 +22,9 @@ from fleetgauge.schema import SENSORS
 LIVE_FIELDS = (
     "host_id string, timestamp string, temp_c int, cpu_load int, voltage double, power_watts double"
 )
+# Archived times are text in some runs and numbers in others.
 ARCHIVE_FIELDS = (
-    "host_id string, timestamp string, "
+    "host_id variant, timestamp variant, "
     "temp_c double, cpu_load double, voltage double, power_watts double"
 )
 
@@ -63,13 +64,14 @@ def decode_archive_lines(lines: DataFrame) -> DataFrame:
 
     A time is either ISO-8601 text or whole Unix milliseconds.
     """
-    host, time = F.col("fields.host_id"), F.col("fields.timestamp")
-    from_text = F.when(was_quoted("line_text", "timestamp", time), parse_iso_timestamp(time))
-    timestamp = from_text.otherwise(epoch_millis_to_timestamp(time.try_cast("bigint")))
+    timestamp = F.coalesce(
+        epoch_millis_to_timestamp(variant_of_type("fields.timestamp", "bigint")),
+        parse_iso_timestamp(variant_of_type("fields.timestamp", "string")),
+    )
     return with_object(lines, "fields", "line_text", ARCHIVE_FIELDS).select(
         *lines.columns,
         line_status("line_text", "fields").alias("line_status"),
-        F.when(was_quoted("line_text", "host_id", host), host).alias("host_id"),
+        variant_of_type("fields.host_id", "string").alias("host_id"),
         timestamp.alias("timestamp"),
         *_sensor_columns(),
     )

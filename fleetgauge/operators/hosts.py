@@ -18,6 +18,7 @@ from fleetgauge.operators.readings import (
 )
 from fleetgauge.operators.series import order_statistics
 from fleetgauge.schema import SENSORS
+from fleetgauge.workspace import materialize
 
 
 def hourly_rollup(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -> DataFrame:
@@ -58,7 +59,8 @@ def latest_state(
         F.avg("temp_c").alias("avg_temp_c"),
         F.avg("cpu_load").alias("avg_cpu_load"),
     )
-    now = readings.select(F.max("timestamp")).scalar()
+    hosts = materialize(hosts, "host-states")
+    now = hosts.select(F.max("last_seen")).scalar()
     is_silent = seconds_between("last_seen", now) > silent_seconds
     return hosts.withColumns({sensor: finite(f"newest.{sensor}") for sensor in SENSORS}).select(
         "host_id",

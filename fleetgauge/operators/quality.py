@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_lines import json_type, variant_string
+from fleetgauge.functions.json_lines import json_type, variant_of_type
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import MINUTE, seconds_between
 from fleetgauge.operators.decode import decode_live_lines, with_object
@@ -98,7 +98,7 @@ def payload_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level key of each line that is a JSON object, with the key's JSON type."""
     return (
         with_object(lines, "members", "payload")
-        .withColumn("host_id", variant_string(F.col("members")["host_id"]))
+        .withColumn("host_id", variant_of_type(F.col("members")["host_id"], "string"))
         .select("received_at", "host_id", F.explode("members").alias("field_name", "value"))
         .withColumn("json_type", json_type("value"))
         .drop("value")

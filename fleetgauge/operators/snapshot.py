@@ -19,8 +19,6 @@ from fleetgauge.schema import READING_COLUMNS, SENSORS
 WINDOW_SIZE = 2000
 FEED_SIZE = 15
 HISTOGRAM_BINS = 20
-
-# Each scan task hands its own newest rows to one final task, so the number of tasks is bounded.
 MAX_SCAN_TASKS = 8192
 
 
@@ -41,9 +39,33 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("timestamp"), *ties]
 
 
+def _few_scan_tasks(rows: DataFrame) -> DataFrame:
+    """Each task of a top-N hands its own rows to one final task, so their number is bounded."""
+    return rows.coalesce(MAX_SCAN_TASKS)
+
+
+def since_nth_newest(readings: DataFrame, count: int) -> DataFrame | None:
+    """The readings from the time of the ``count``-th newest on, or None if fewer have a time.
+
+    Finding that time reads a single column, and the filter on it lets a scan skip older row groups.
+    """
+    times = _few_scan_tasks(dated(readings).select("timestamp"))
+    newest = times.orderBy(F.desc("timestamp")).limit(count)
+    found, cutoff = newest.select(F.count("*"), F.unix_micros(F.min("timestamp"))).first()
+    if found < count:
+        return None
+    return readings.where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff)))
+
+
+def window_candidates(stored: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
+    """The part of a stored table that a window of ``size`` readings can come from."""
+    latest = since_nth_newest(stored, size)
+    return stored if latest is None else latest
+
+
 def recent_window(readings: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """The newest ``size`` readings with their ``row_rank`` and ``region``, without a full sort."""
-    candidates = with_finite_sensors(readings.select(*READING_COLUMNS)).coalesce(MAX_SCAN_TASKS)
+    candidates = _few_scan_tasks(with_finite_sensors(readings.select(*READING_COLUMNS)))
     newest = candidates.orderBy(*newest_first()).limit(size)
     row_rank = F.row_number().over(Window.orderBy(*newest_first()))
     return with_region(newest.select(row_rank.alias("row_rank"), *READING_COLUMNS))

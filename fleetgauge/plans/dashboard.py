@@ -14,9 +14,14 @@ from fleetgauge.streaming.snapshots import refresh_snapshots
 _WITH_RECENT = f"WITH {sql.STORED}, {sql.recent('stored')}"
 
 
+def _newest(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    candidates = snapshot.window_candidates(stored_readings(spark, data_dir), size)
+    return snapshot.recent_window(candidates, size)
+
+
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 2,000 readings, ranked and with their region."""
-    return snapshot.recent_window(stored_readings(spark, data_dir))
+    return _newest(spark, data_dir, snapshot.WINDOW_SIZE)
 
 
 RECENT_WINDOW_SQL = f"{_WITH_RECENT} SELECT * FROM recent"
@@ -26,7 +31,7 @@ def monitoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all seven panels from one window, and return its status and headline figures."""
     store = SnapshotStore(spark, Scratch(spark, "snapshot").root)
     name = new_load_id("snapshot")
-    store.publish(stored_readings_or_empty(spark, data_dir), name)
+    store.publish(snapshot.window_candidates(stored_readings_or_empty(spark, data_dir)), name)
     return snapshot.window_summary(store.read(name, WINDOW))
 
 
@@ -63,7 +68,7 @@ FROM ({MONITORING_SNAPSHOT_SQL})"""
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single newest reading of the fleet, against which the deltas are taken."""
-    return snapshot.recent_window(stored_readings(spark, data_dir), 1).drop("row_rank")
+    return _newest(spark, data_dir, 1).drop("row_rank")
 
 
 LATEST_READING_SQL = f"{_WITH_RECENT} SELECT * EXCLUDE (row_rank) FROM recent WHERE row_rank = 1"
@@ -71,7 +76,7 @@ LATEST_READING_SQL = f"{_WITH_RECENT} SELECT * EXCLUDE (row_rank) FROM recent WH
 
 def recent_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 15 readings, ranked and with their region."""
-    return snapshot.recent_window(stored_readings(spark, data_dir), snapshot.FEED_SIZE)
+    return _newest(spark, data_dir, snapshot.FEED_SIZE)
 
 
 RECENT_LIVE_FEED_SQL = f"{_WITH_RECENT} SELECT * FROM recent WHERE row_rank <= 15"
@@ -155,7 +160,8 @@ def live_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all panels current as live lines arrive, and return the final window."""
     scratch = Scratch(spark, "live-snapshots")
     store = SnapshotStore(spark, scratch.path("snapshots"))
-    lines, stored = live_line_stream(spark, data_dir), stored_readings(spark, data_dir)
+    lines = live_line_stream(spark, data_dir)
+    stored = snapshot.window_candidates(stored_readings(spark, data_dir))
     refresh_snapshots(lines, stored, store, scratch.run).awaitTermination()
     return store.read(store.latest(), WINDOW)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetgauge.operators.readings import with_reading_date
+from fleetgauge.operators.snapshot import since_nth_newest, window_candidates
 from fleetgauge.schema import READING, READING_COLUMNS
 from fleetgauge.sources.table import ParquetTable, partition_of
 
@@ -59,10 +60,10 @@ class ParquetHotTable(ParquetTable):
         days = 1
         while days < len(dates):
             latest = self.read([part for part in parts if partition_of(part) in dates[-days:]])
-            if latest.count() >= count:
-                return latest.select(*READING_COLUMNS)
+            if (candidates := since_nth_newest(latest, count)) is not None:
+                return candidates.select(*READING_COLUMNS)
             days *= 2
-        return self.read(parts).select(*READING_COLUMNS)
+        return window_candidates(self.read(parts), count).select(*READING_COLUMNS)
 
 
 def _date_order(date: str) -> tuple[int, str]:

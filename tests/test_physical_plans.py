@@ -22,9 +22,10 @@ def test_normalizing_history_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of("union_feeds")
 
 
-def test_the_window_is_a_top_n_and_not_a_sort(plan_of):
+def test_the_window_is_a_top_n_of_the_latest_row_groups(plan_of):
     plan = plan_of("recent_region_health")
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert "GreaterThanOrEqual(timestamp," in re.search("PushedFilters: .*", plan)[0]
 
 
 def test_the_alert_rule_and_the_choice_of_columns_reach_the_scan(plan_of):
