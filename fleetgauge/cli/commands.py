@@ -7,31 +7,19 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.cli import options as takes
 from fleetgauge.cli.options import OptionGroup, Options
+from fleetgauge.cli.reports import LIVE_TABLES, REPORTS
 from fleetgauge.jobs import history, maintenance, recovery, serving, system
 from fleetgauge.operators import audit
 from fleetgauge.operators.decode import archived_readings
 from fleetgauge.plans.catalog import all_queries
-from fleetgauge.streaming.alerts import AlertTransitions, OverheatAfterOverload, SustainedOverload
-from fleetgauge.streaming.rollups import ChattyHosts, HostStates, RegionKpis
-from fleetgauge.streaming.run import LiveTable
-from fleetgauge.streaming.sessions import AlertSessions, MissedHeartbeats
+from fleetgauge.sources.archive import Archive
+from fleetgauge.streaming import ingest as speed_layer
 from fleetgauge.streaming.snapshots import refresh_snapshots
 
 Command = Callable[[Options], None]
 
 COMMANDS: dict[Command, tuple[OptionGroup, ...]] = {}
 
-LIVE_TABLES: dict[str, type[LiveTable]] = {
-    "region-kpis": RegionKpis,
-    "host-states": HostStates,
-    "chatty-hosts": ChattyHosts,
-    "alert-sessions": AlertSessions,
-    "alert-transitions": AlertTransitions,
-    "missed-heartbeats": MissedHeartbeats,
-    "sustained-overload": SustainedOverload,
-    "overheat-after-overload": OverheatAfterOverload,
-}
-
 SHOWN_ROWS = 50
 
 
@@ -47,6 +35,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
 
+def _show_or_write(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 @command(takes.feeds, takes.ingestion, takes.dashboard, takes.option("--status-log", metavar="DIR"))
 def run(given: Options) -> None:
     """Load history, ingest the live lines into the same table, then report on each region."""
@@ -87,6 +82,26 @@ def ingest(given: Options) -> None:
     job.catch_up()
 
 
+@command(takes.stream, takes.any_table, takes.folder("--quarantine", "for rejected lines"))
+def ingest_validated(given: Options) -> None:
+    """Append sound live lines to the hot table, and the others to a quarantine."""
+    sinks = given.hot_table(), speed_layer.quarantine_table(given.spark, given.quarantine)
+    speed_layer.ingest_validated(given.lines(), *sinks, given.run()).awaitTermination()
+
+
+@command(takes.stream, takes.any_table)
+def ingest_distinct(given: Options) -> None:
+    """Append each live reading to the hot table once, however often it is sent."""
+    speed_layer.ingest_distinct(given.lines(), given.hot_table(), given.run()).awaitTermination()
+
+
+@command(takes.stream, takes.output, takes.run_id)
+def archive_raw(given: Options) -> None:
+    """Archive every live line verbatim beside its decoded reading."""
+    raw = Archive(given.spark, given.output)
+    speed_layer.archive_raw_lines(given.lines(), raw, given.run(), given.run_id).awaitTermination()
+
+
 @command(
     takes.any_table,
     takes.output,
@@ -114,7 +129,7 @@ def watch(given: Options) -> None:
     refresh_snapshots(given.lines(), stored, store, given.run()).awaitTermination()
 
 
-@command(takes.option("name", choices=LIVE_TABLES), takes.numbered_stream, takes.output)
+@command(takes.one_of(LIVE_TABLES), takes.numbered_stream, takes.output)
 def track(given: Options) -> None:
     """Keep one table of alerts or running figures current from the live lines."""
     table = LIVE_TABLES[given.name](given.spark, given.output)
@@ -132,6 +147,18 @@ def expire(given: Options) -> None:
     maintenance.expire_readings(given.parquet_table(), given.open_archive(), given.before)
 
 
+@command(takes.any_table, takes.output, takes.folder("--set-aside", "for rows without a key"))
+def dedup(given: Options) -> None:
+    """Write a cleaned hot table with one reading per host and time."""
+    maintenance.write_deduplicated(given.hot_table().readings(), given.output, given.set_aside)
+
+
+@command(takes.any_table, takes.output)
+def rollup(given: Options) -> None:
+    """Refresh the hourly rollup per host for the dates that the hot table holds."""
+    maintenance.refresh_hourly_rollup(given.hot_table().readings(), given.output)
+
+
 @command(takes.table_folder)
 def compact(given: Options) -> None:
     """Merge the hot table's small loads date by date, and list the folders no longer in use."""
@@ -172,15 +199,17 @@ def compact_archive(given: Options) -> None:
     recovery.compact_archive(given.open_archive().lines(), given.output)
 
 
+@command(takes.one_of(REPORTS), takes.any_table, takes.optional_output)
+def report(given: Options) -> None:
+    """Run a report over all readings of the hot table."""
+    _show_or_write(REPORTS[given.name](given.hot_table().readings()), given.output)
+
+
 @command(
-    takes.query_name,
+    takes.one_of(all_queries()),
     takes.folder("--data", "a folder of Parquet tables"),
-    takes.option("--output", metavar="DIR", help="write the whole result here as Parquet"),
+    takes.optional_output,
 )
 def query(given: Options) -> None:
-    """Run one of the ready-made queries."""
-    result = all_queries()[given.name](given.spark, given.data)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        _show(result)
+    """Run one of the ready-made queries over a data folder."""
+    _show_or_write(all_queries()[given.name](given.spark, given.data), given.output)

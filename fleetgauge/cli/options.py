@@ -1,7 +1,7 @@
 """The groups of options that commands share, and the objects that they stand for."""
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.operators.snapshot import WINDOW_SIZE, SnapshotSettings
-from fleetgauge.plans.catalog import all_queries
 from fleetgauge.sources.archive import Archive
 from fleetgauge.sources.database import DatabaseHotTable
 from fleetgauge.sources.feeds import FEEDS, Deliveries, Feed, read_feed
@@ -67,6 +66,7 @@ feeds = option(
 )
 archive = folder("--archive", "the JSON-lines archive")
 output = folder("--output", "where the results go")
+optional_output = option("--output", metavar="DIR", help="write the whole result here as Parquet")
 table_folder = folder("--table", "the hot table")
 runs = option("--runs", nargs="+", metavar="FOLDER", help="the runs to read (default: all)")
 run_id = option("--run-id", help="names the run's archive folder (default: the start time)")
@@ -123,11 +123,15 @@ def dashboard(parser: ArgumentParser) -> None:
     parser.add_argument("--window-size", type=int, default=WINDOW_SIZE, help="newest readings used")
 
 
-def query_name(parser: ArgumentParser) -> None:
-    queries = all_queries()
-    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    summaries = (f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in queries.items())
-    parser.epilog = "\n".join(summaries)
+def one_of(choices: Mapping[str, object]) -> OptionGroup:
+    """A name to choose. The help lists each with the first line of its docstring."""
+
+    def add_name(parser: ArgumentParser) -> None:
+        parser.add_argument("name", choices=choices, metavar="NAME", help="one of those below")
+        lines = (f"{name}\n    {each.__doc__.splitlines()[0]}" for name, each in choices.items())
+        parser.epilog = "\n".join(lines)
+
+    return add_name
 
 
 class Options(Namespace):

@@ -99,6 +99,23 @@ def test_hosts_clocks_can_be_in_another_zone(run, readings_in):
     assert readings_in("hot") == Counter([reading("DE-2", 60 - 3600, 95)])
 
 
+def test_lines_can_be_validated_deduplicated_or_kept_verbatim(spark, run, readings_in, tmp_path):
+    (tmp_path / "lines" / "second.txt").write_text(f"{payload('DE-2', 60, temp_c=95)}\nPING")
+    run(f"ingest-validated {TEXT} --checkpoint @/one --table @/valid --quarantine @/rejected")
+    run(f"ingest-distinct {TEXT} --checkpoint @/two --table @/distinct")
+    run(f"archive-raw {TEXT} --checkpoint @/three --output @/raw --run-id all")
+    assert (readings_in("valid"), readings_in("distinct")) == ({LIVE_READING: 2}, {LIVE_READING: 1})
+    assert spark.read.json(f"{tmp_path}/raw/stream_run_all").count() == 3
+
+
+def test_a_loaded_table_can_be_cleaned_rolled_up_and_reported_on(spark, run, readings_in, tmp_path):
+    run(f"load-history {FEEDS} --table @/hot --archive @/cold")
+    run("dedup --table @/hot --output @/clean --set-aside @/keyless")
+    run("rollup --table @/clean --output @/hourly")
+    assert readings_in("clean").total() == spark.read.parquet(f"{tmp_path}/hourly").count() == 3
+    assert "IND-1" in run("report alerts --table @/clean")
+
+
 def test_track_keeps_a_live_table(run, tmp_path):
     deliver(tmp_path / "log", [(1, at(0), payload(temp_c=95))])
     line = "track host-states --line-log @/log --checkpoint @/checkpoint --drain --output @/states"
