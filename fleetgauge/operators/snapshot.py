@@ -16,9 +16,11 @@ from fleetgauge.functions.numbers import bin_number, label
 from fleetgauge.operators.readings import anomalies, dated, with_finite_sensors, with_region
 from fleetgauge.schema import READING_COLUMNS, SENSORS
 
+# The dashboard's defaults: readings in its window, rows in its feed and bins in its histogram.
 WINDOW_SIZE = 2000
 FEED_SIZE = 15
 HISTOGRAM_BINS = 20
+
 MAX_SCAN_TASKS = 8192
 
 

@@ -29,11 +29,14 @@ class SensorField:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """How one site delivers its history. ``sensors`` is keyed by the columns of a reading."""
+    """How one site delivers its history. ``sensors`` is keyed by the columns of a reading.
+
+    Without a ``schema``, the types are inferred, which costs an extra pass and rules out streaming.
+    """
 
     name: str
     file_format: str
-    schema: str
+    schema: str | None
     host_field: str
     time_field: str
     parse_time: Callable[[Column], Column]
@@ -101,10 +104,9 @@ def _with_source_file(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """All files of a feed. ``source_file`` is each row's file, relative to ``folder``."""
-    rows = spark.read.load(
-        folder, feed.file_format, feed.schema, recursiveFileLookup=True, **feed.read_options
-    )
+    """All files in a folder or matching a pattern, each row with its ``source_file``."""
+    reader = spark.read.options(recursiveFileLookup=True, inferSchema=feed.schema is None)
+    rows = reader.load(folder, feed.file_format, feed.schema, **feed.read_options)
     return _with_source_file(rows, Folder(spark, folder))
 
 

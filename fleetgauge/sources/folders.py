@@ -51,9 +51,10 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def relative(self, file_uri: Column) -> Column:
-        """The path below this folder of a file whose URI Spark reports."""
+        """The path below this folder of a file whose URI Spark reports, or else all of the URI."""
         prefix = self._locate()[1].toUri().getRawPath().rstrip("/") + "/"
-        encoded = F.substr(file_uri, F.instr(file_uri, prefix) + len(prefix))
+        start = F.nullifzero(F.instr(file_uri, prefix)) + len(prefix)
+        encoded = F.coalesce(F.substr(file_uri, start), file_uri)
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 

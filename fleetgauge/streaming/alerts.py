@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.health import ALERT_LIMITS, CRITICAL, NORMAL, Thresholds
+from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.functions.times import HOUR, MINUTE, add_seconds, slot_number
+from fleetgauge.operators import transitions
 from fleetgauge.operators.alerts import overheating_after_overload
 from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import keyed, with_reading_date
-from fleetgauge.operators.series import value_runs, with_preceding_max
-from fleetgauge.schema import READING_COLUMNS, READING_KEY
+from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.sources.table import ParquetTable
 from fleetgauge.streaming.run import StreamRun
 from fleetgauge.workspace import cached
 
-RECOVERY_LIMITS = Thresholds(temp_c=85.0, cpu_load=85.0)
-
-_BEFORE_ALL_LINES = -(2**63)
-
 
 class SustainedOverload:
     """Hosts whose mean load is above the limit over a sliding window, not just in one line.
@@ -80,9 +76,6 @@ class AlertTransitions:
     Recovery needs both sensors at or below lower limits, so that a host near a limit does not
     flap. A line counts only if its time is later than that of all the host's earlier lines.
     Batches must come in the order of their line numbers.
-
-    No host is stepped through line by line in one task. Its stored state enters the batch as a
-    line before all others, and the changes are the starts of the runs of equal verdicts.
     """
 
     def __init__(
@@ -90,7 +83,7 @@ class AlertTransitions:
         spark: SparkSession,
         path: str,
         limits: Thresholds = ALERT_LIMITS,
-        recovery: Thresholds = RECOVERY_LIMITS,
+        recovery: Thresholds = transitions.RECOVERY_LIMITS,
     ):
         self.notifications = ParquetTable(
             spark,
@@ -101,58 +94,20 @@ class AlertTransitions:
         self.states = ParquetTable(
             spark, f"{path}/states", "host_id string, timestamp timestamp, new_status string"
         )
-        recovered = (F.col("temp_c") <= recovery.temp_c) & (F.col("cpu_load") <= recovery.cpu_load)
-        self._verdict = F.when(limits.anomalous(), CRITICAL).when(recovered, NORMAL)
+        self.limits = limits
+        self.recovery = recovery
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
-        verdicts = keyed(decode_live_lines(lines)).withColumn("new_status", self._verdict)
-        return run.for_each_batch(verdicts, self._add_batch)
+        return run.for_each_batch(keyed(decode_live_lines(lines)), self._add_batch)
 
     def _add_batch(self, batch: DataFrame, load_id: str) -> None:
         parts = self.states.parts()
-        known = self.states.read(parts).withColumn("line_no", F.lit(_BEFORE_ALL_LINES))
-        first_lines = (
-            stack([known, batch])
-            .groupBy(*READING_KEY)
-            .agg(F.min(F.struct("line_no", "new_status", "temp_c", "cpu_load")).alias("line"))
-        )
-        with cached(first_lines), cached(self._advancing(first_lines)) as counted:
+        judged = transitions.with_verdict(batch, self.limits, self.recovery)
+        firsts = transitions.first_lines(stack([self.states.read(parts), judged]))
+        with cached(firsts), cached(transitions.advancing(firsts)) as counted:
             # The state goes last: if it is stored, so are the notifications that led to it.
-            self.notifications.append(self._changes(counted), load_id)
-            decided_at = F.when(F.col("new_status").isNotNull(), F.col("timestamp"))
-            states = counted.groupBy("host_id").agg(
-                F.max("timestamp").alias("timestamp"),
-                F.max_by("new_status", decided_at).alias("new_status"),
-            )
-            self.states.replace(parts, states, load_id)
-
-    @staticmethod
-    def _advancing(first_lines: DataFrame) -> DataFrame:
-        """The lines that arrived before every line of their host with a later time."""
-        earliness = F.bitwise_not("line.line_no")
-        compared = with_preceding_max(
-            first_lines,
-            "rival",
-            earliness,
-            keys=["host_id"],
-            order=[F.desc("timestamp")],
-            piece=-slot_number("timestamp", HOUR),
-        )
-        advancing = compared.where(F.col("rival").isNull() | (earliness > F.col("rival")))
-        return advancing.select(*READING_KEY, "line", "line.new_status")
-
-    def _changes(self, counted: DataFrame) -> DataFrame:
-        verdicts = counted.where(F.col("new_status").isNotNull())
-        # Every host starts out normal, a moment before its first verdict.
-        beginnings = verdicts.groupBy("host_id").agg(
-            add_seconds(F.min("timestamp"), -1).alias("timestamp"),
-            F.min("line").withField("line_no", F.lit(_BEFORE_ALL_LINES)).alias("line"),
-            F.lit(NORMAL).alias("new_status"),
-        )
-        is_news = F.col("line.line_no") > _BEFORE_ALL_LINES
-        runs = value_runs(stack([beginnings, verdicts]), "new_status", {"line": F.min}, is_news)
-        changes = runs.select("host_id", F.col("started_at").alias("timestamp"), "line.*")
-        return changes.select(self.notifications.schema.names)
+            self.notifications.append(transitions.status_changes(counted), load_id)
+            self.states.replace(parts, transitions.last_verdicts(counted), load_id)
 
     def read(self) -> DataFrame:
         return self.notifications.read()

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -67,12 +68,21 @@ def test_csv_columns_in_another_order_are_refused(spark, tmp_path):
         read_feed(spark, INDIA, str(tmp_path)).collect()
 
 
+def test_files_can_be_named_by_a_pattern_and_their_types_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{CSV_HEADER}\nIND-1,2025-11-01 05:30:00,58,91\n")
+    (tmp_path / "notes.txt").write_text("not part of the feed")
+    rows = read_feed(spark, replace(INDIA, schema=None), f"{tmp_path}/*.csv")
+    assert ("temp_celsius", "int") in rows.dtypes
+    assert rows.first().source_file.endswith(f"{tmp_path}/a.csv")
+    assert tuples(normalize_feed(rows, INDIA)) == [reading("IND-1", 0, 58, 91)]
+
+
 def test_a_further_site_needs_only_a_description(spark):
     sensors = {
         "power_watts": SensorField("kw", convert=lambda kilowatts: kilowatts * 1000),
         "voltage": SensorField("not_delivered_yet"),
     }
-    feed = Feed("edge", "parquet", "", "box", "second", epoch_to_timestamp, sensors)
+    feed = Feed("edge", "parquet", None, "box", "second", epoch_to_timestamp, sensors)
     rows = spark.createDataFrame(pa.table({"box": ["e"], "second": [1761955200], "kw": [0.5]}))
     assert tuples(normalize_feed(rows, feed)) == [reading("e", watts=500)]
 

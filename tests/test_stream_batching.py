@@ -109,6 +109,27 @@ def test_the_window_is_that_of_all_readings(spark, awkward_dir, tmp_path, rough_
     assert len(store.folder.complete_children()) == 4
 
 
+def test_transitions_equal_those_of_a_plain_state_machine(spark, tmp_path, rough_ride):
+    dice, values = random.Random(3), [None, 85, 85, 88, 91]
+    lines, expected, newest, critical = [], [], {}, set()
+    for step in range(1500):
+        line_no, host = step - 2**63, dice.choice("abc")
+        second = 600 * (step // 2 + dice.randint(-3, 1))
+        temp, load = dice.choice(values), dice.choice(values)
+        lines.append((line_no, at(0), payload(host, second, temp_c=temp, cpu_load=load)))
+        if host in newest and second <= newest[host]:
+            continue
+        newest[host] = second
+        if temp == load == 85 if host in critical else 91 in (temp, load):
+            critical ^= {host}
+            status = "critical" if host in critical else "normal"
+            expected.append((line_no, host, at(second), status, temp, load))
+
+    notifications = AlertTransitions(spark, f"{tmp_path}/table")
+    rough_ride(notifications.start, lines)
+    assert sorted(tuples(notifications.read())) == expected
+
+
 def test_late_lines_go_to_the_side_output_verbatim(spark, tmp_path, feed):
     kpis = RegionKpis(spark, f"{tmp_path}/table")
     late = (2, at(600.001), payload())
