@@ -31,6 +31,11 @@ def exceeds(value: ColumnOrName, limit: float) -> Column:
     return (column(value) > limit) & (F.round(value, 6) > limit)
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Whether a group's values differ. A variance merged across tasks can exceed 0 anyway."""
+    return F.min(value) < F.max(value)
+
+
 def bin_number(value: ColumnOrName, edge: Callable[[Column], Column]) -> Column:
     """The whole number ``i``, as a double, for which ``edge(i) <= value < edge(i + 1)``.
 

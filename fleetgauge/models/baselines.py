@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import exceeds, is_finite
+from fleetgauge.functions.numbers import exceeds, is_finite, varies
 from fleetgauge.models.regression import MIN_SAMPLES, load_temperature_spread
 from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import named, plausible, with_region
@@ -137,12 +137,12 @@ def host_baselines(history: DataFrame) -> DataFrame:
         plausible(named(history), "temp_c")
         .groupBy("host_id")
         .agg(
-            F.count("*").alias("sample_count"),
+            ((F.count("*") >= MIN_SAMPLES) & varies("temp_c")).alias("is_usable"),
             F.avg("temp_c").alias("baseline_mean"),
             F.stddev_samp("temp_c").alias("baseline_stddev"),
         )
-        .where((F.col("sample_count") >= MIN_SAMPLES) & (F.col("baseline_stddev") > 0))
-        .drop("sample_count")
+        .where("is_usable")
+        .drop("is_usable")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.functions.hosts import rack_of
-from fleetgauge.functions.numbers import clamp, exceeds, finite
+from fleetgauge.functions.numbers import clamp, exceeds, finite, varies
 from fleetgauge.functions.times import DAY, MINUTE, slot_number
 from fleetgauge.models.regression import MIN_SAMPLES, thermal_models
 from fleetgauge.operators.readings import keyed, plausible
@@ -72,7 +72,7 @@ def drifting_hosts(readings: DataFrame, min_drift: float = 1.0, min_days: float
     merely getting busier does not count.
     """
     day = F.col("timestamp").cast("double") / DAY
-    days_per_load = F.try_divide(F.covar_pop(day, "cpu_load"), F.var_pop("cpu_load"))
+    days_per_load = F.when(varies("cpu_load"), F.regr_slope(day, "cpu_load")).otherwise(0.0)
     drift = F.try_divide(
         F.covar_pop(day, "temp_c") - days_per_load * F.covar_pop("cpu_load", "temp_c"),
         F.var_pop(day) - days_per_load * F.covar_pop(day, "cpu_load"),

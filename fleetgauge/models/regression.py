@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
-from fleetgauge.functions.numbers import exceeds
+from fleetgauge.functions.numbers import exceeds, varies
 from fleetgauge.operators.power import is_metered
 from fleetgauge.operators.readings import dated, named, plausible, with_reading_date, with_region
 
@@ -19,7 +19,8 @@ def load_temperature_spread() -> list[Column]:
     load_variance, temp_variance = F.var_samp("cpu_load"), F.var_samp("temp_c")
     covariance = F.covar_samp("cpu_load", "temp_c")
     determinant = load_variance * temp_variance - covariance * covariance
-    invertible = determinant > _COLLINEAR * load_variance * temp_variance
+    independent = determinant > _COLLINEAR * load_variance * temp_variance
+    invertible = varies("cpu_load") & varies("temp_c") & independent
     return [
         F.avg("cpu_load").alias("load_mean"),
         F.avg("temp_c").alias("temp_mean"),

@@ -75,10 +75,10 @@ TEMPERATURE_DRIFT_SQL = f"""WITH {sql.STORED}, usable AS (
     SELECT *, epoch(timestamp) / 86400 AS t FROM stored
     WHERE {sql.KEYED} AND {_PLAUSIBLE} AND year(timestamp) >= 2000),
 residuals AS (
-    SELECT *, t - cpu_load * regr_slope(t, cpu_load) OVER (PARTITION BY host_id) AS at_equal_load
-    FROM usable)
+    SELECT *, t - cpu_load * coalesce({sql.finite("slope")}, 0) AS at_equal_load
+    FROM (SELECT *, regr_slope(t, cpu_load) OVER (PARTITION BY host_id) AS slope FROM usable))
 SELECT host_id, count(*) AS sample_count, max(t) - min(t) AS days,
-    regr_slope(temp_c, {sql.finite("at_equal_load")}) AS drift_c_per_day
+    regr_slope(temp_c, at_equal_load) AS drift_c_per_day
 FROM residuals GROUP BY host_id
 HAVING sample_count >= 30 AND days >= 2 AND round(abs(drift_c_per_day), 6) > 1"""
 

@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetgauge.models.baselines import clipped_baselines, region_models
+from fleetgauge.models.baselines import clipped_baselines, host_baselines, region_models
+from fleetgauge.models.cooling import cooling_failures, drifting_hosts
 from fleetgauge.models.regression import estimate_unmetered_power
 from fleetgauge.models.trends import change_points, smoothed_trend
 from fleetgauge.operators.racks import co_overheating_pairs, incidents
@@ -176,3 +177,34 @@ def test_sensors_on_one_line_give_no_model(spark):
     rows = frame(spark, [*metered, reading("us-1", 0, 50, 50)])
     assert region_models(rows).isEmpty()
     assert {row.avg_estimated_watts for row in records(estimate_unmetered_power(rows))} == {None}
+
+
+@pytest.mark.parametrize("partitions", [3, 7, 11])
+def test_a_constant_sensor_gives_no_model_however_it_is_partitioned(spark, partitions):
+    """Merged means of equal values can differ in their last bit, and so feign a variance."""
+    temps = {"IND-1": 50.3, "us-1": 61.7, "DE-1": 57.1, "edge-1": 0.1}
+    rows = [reading(host, 0, temp, load) for host, temp in temps.items() for load in range(77)]
+    readings = frame(spark, rows).repartition(partitions, "cpu_load")
+    assert host_baselines(readings).collect() == region_models(readings).collect() == []
+
+
+def test_drift_is_what_remains_at_equal_load(spark):
+    def series(host, load_on, drift):
+        for hour in range(96):
+            load = load_on(hour / 24)
+            yield reading(host, hour * HOUR, 30 + load / 2 + drift * hour / 24, load)
+
+    rows = [*series("busier", lambda day: 5 * day * day, 0), *series("dusty", lambda day: 50.3, 2)]
+    found = drifting_hosts(frame(spark, rows).repartition(7, "timestamp"))
+    assert tuples(found.select("host_id", "drift_c_per_day")) == [("dusty", pytest.approx(2))]
+
+
+def test_cooling_fails_when_most_of_a_rack_is_warm_even_below_the_limit(spark):
+    warm = {(host, step) for host in ("room-0", "room-1", "fan-0") for step in (50, 52)}
+    rows = [
+        reading(host, 600 * step, 30 + step % 7 + 15 * ((host, step) in warm), step % 7)
+        for host in ("room-0", "room-1", "room-2", "fan-0", "fan-1", "fan-2")
+        for step in range(100)
+    ]
+    [failure] = tuples(cooling_failures(frame(spark, rows)))
+    assert failure[:4] == ("room", at(600 * 50), at(600 * 53), 2)
