@@ -6,8 +6,12 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetgauge.jobs.evolution import append_with_new_sensors
 from fleetgauge.operators.decode import decode_archive_lines, decode_live_lines
+from fleetgauge.operators.quality import schema_drift
+from fleetgauge.operators.validate import validate_live_lines
 from fleetgauge.schema import SENSORS
+from fleetgauge.sources.hot_table import ParquetHotTable
 from tests.rows import at, frame, payload, tuples
 
 scalars = st.one_of(
@@ -81,3 +85,22 @@ def test_both_archive_dialects_give_the_same_reading(spark):
     rows = frame(spark, [(0, "run", text) for text in texts], "archive_lines")
     decoded = decode_archive_lines(rows).select("host_id", "timestamp", "temp_c", "cpu_load")
     assert tuples(decoded) == [("a", at(0.25), 5.0, None)] * 3
+
+
+def test_hostile_json_stops_no_job_and_spoils_no_other_line(spark, tmp_path):
+    texts = [
+        '{"fan": 1, "fan": 2, "temp_c": 5, "temp_c": "x"}',
+        '{"host_id": {"a": 1, "a": 2}, "disk": {"a": 1, "a": 2}, "fan": 3}',
+        '{"deep": ' + "[" * 5000 + "]" * 5000 + "}",
+        '{"timestamp": ' + "9" * 5000 + ', "fan": 1e99999}',
+        '{"host_id": "\\ud800", "": 0, "\\u0000": 1}',
+        payload(rpm=1),
+    ]
+    live = frame(spark, [(n, at(0), text) for n, text in enumerate(texts)], "live_lines")
+    archive = frame(spark, [(n, "run", text) for n, text in enumerate(texts)], "archive_lines")
+
+    assert len(tuples(decode_archive_lines(archive))) == len(texts)
+    assert tuples(validate_live_lines(live).where("reason IS NULL").select("line_no")) == [(5,)]
+    assert ("rpm", "number", False, 1, 1, at(0), at(0)) in tuples(schema_drift(live))
+    table = ParquetHotTable(spark, str(tmp_path))
+    assert append_with_new_sensors(live, table, "a") == ["fan", "rpm"]
