@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.graphs import local_roots
 from fleetgauge.llm.arrays import bounds_of, owners
-from fleetgauge.llm.components import local_roots
 from fleetgauge.llm.frames import staged
 from fleetgauge.llm.shingles import SIGNATURE_SIZE
 

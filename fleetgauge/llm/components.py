@@ -1,24 +1,11 @@
-"""Connected components, of a table of edges and of the few edges that one task holds."""
+"""Connected components of a table of edges."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.frames import staged
 
 
-def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` vertices, the smallest one that the edges connect it with."""
-    roots = np.arange(size)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, jumped := roots[roots]):
-            roots = jumped
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges (``vertex``, ``root``), with ``root`` the smaller end, into stars.
 

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.graphs import local_roots
 from fleetgauge.llm.chosen_path import ChosenPath, candidate_edges
-from fleetgauge.llm.components import connected_components, local_roots, with_root
+from fleetgauge.llm.components import connected_components, with_root
 from fleetgauge.llm.frames import staged, unwrapped, wrapped
 from fleetgauge.llm.shingles import fingerprint, overlaps, shingle_sets, signature
 from fleetgauge.llm.tasks import per_chunk
