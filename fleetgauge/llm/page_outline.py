@@ -51,7 +51,7 @@ _DECAY = 0.6
 _FURNITURE_PENALTY = 0.05
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """``step`` is the tag with its first class, less any digits: ``div.post-`` for ``post-17``."""
 
@@ -78,22 +78,14 @@ class Element:
             element = element.parent
         return " ".join(reversed(steps))
 
-    def has_path(self, steps: list[str]) -> bool:
-        element = self
-        for step in reversed(steps):
-            if not element or element.step != step:
-                return False
-            element = element.parent
-        return element is None
-
 
 class Page:
     """Reads a page in one pass. A container's score is the text outside links that it holds."""
 
     def __init__(self, source: str):
-        self.containers = [Element("body", "body", None)]
+        self._block_elements = [Element("body", "body", None)]
         self._blocks: list[tuple[str, int]] = []
-        self._open, self._open_tags = [self.containers[0]], {}
+        self._open, self._open_tags = [self._block_elements[0]], {}
         self._pieces: list[str] = []
         self._depth, position = 0, 0
         for markup in _MARKUP.finditer(source):
@@ -144,8 +136,8 @@ class Page:
         element.penalty = around.penalty * (_FURNITURE_PENALTY if element.is_furniture else 1)
         self._open.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
-        if tag in CONTAINERS:
-            self.containers.append(element)
+        if tag in BLOCKS:
+            self._block_elements.append(element)
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element with this tag, if any, and all that are inside it."""
@@ -161,16 +153,20 @@ class Page:
 
     def best(self) -> Element | None:
         """The container with the highest score, the first of equals. None if none has text."""
-        best = max(self.containers, key=lambda container: container.score)
+        containers = (element for element in self._block_elements if element.tag in CONTAINERS)
+        best = max(containers, key=lambda container: container.score)
         return best if best.score else None
 
     def text_at(self, path: str) -> str:
         """The blocks of all containers with this path, less the furniture within them."""
-        steps = path.split(" ")
+        steps, matched = dict(enumerate(path.split(" "))), {None: 0}
+        for element in self._block_elements:
+            if steps.get(matched.get(element.parent)) == element.step:
+                matched[element] = matched[element.parent] + 1
         return "\n".join(
             text
-            for container in self.containers
-            if container.has_path(steps)
+            for container, count in matched.items()
+            if count == len(steps)
             for text, depth in self._blocks[container.first_block : container.end_block]
             if depth == container.furniture_depth
         )
