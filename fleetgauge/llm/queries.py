@@ -202,6 +202,7 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so this needs a table ``folds`` of each doc_id and whether it is held_out.
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
