@@ -36,8 +36,8 @@ class Training:
 
     The sample has at most ``max_texts`` labelled texts and ``max_bytes`` of text, half for each
     class. Up to half of the ``landmarks`` are words that explain the toxic labels, and each of them
-    is also taught in ``misspellings`` with an inserted letter. In each of ``refits``, the clean
-    words and sentences that the last fit found most toxic join the others.
+    is also taught in ``misspellings``: with a letter inserted, inside a clean sentence. In each of
+    ``refits``, the clean words and sentences that the last fit found most toxic join the others.
     """
 
     max_texts: int = 6000
@@ -169,13 +169,13 @@ def _linear_svm(features: np.ndarray, signs: np.ndarray, error_cost: float) -> n
 
 
 def _fit_machine(
-    landmarks: Landmarks, bad: list[np.ndarray], good: list[np.ndarray], error_cost: float
+    landmarks: Landmarks, bad: np.ndarray, good: np.ndarray, error_cost: float
 ) -> SentenceMachine:
-    """Fit on blocks of kernel rows, in the Nyström features that the landmarks span."""
+    """Fit on the sentences' kernel rows, in the Nyström features that the landmarks span."""
     values, vectors = np.linalg.eigh(landmarks.similarities(landmarks.words).astype(float))
     nystrom_map = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    signs = np.repeat([1, -1], [sum(map(len, bad)), sum(map(len, good))])
-    solution = _linear_svm(np.vstack([*bad, *good]) @ nystrom_map, signs, error_cost)
+    signs = np.repeat([1, -1], [len(bad), len(good)])
+    solution = _linear_svm(np.vstack([bad, good]) @ nystrom_map, signs, error_cost)
     return SentenceMachine(landmarks, nystrom_map @ solution[:-1], float(solution[-1]))
 
 
@@ -199,12 +199,10 @@ def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityMode
     misspelt = _misspelt(sample.vocabulary.take(words).to_pylist() * training.misspellings, random)
     for _ in range(1 + training.refits):
         landmarks = Landmarks(sample.vocabulary.take(words).to_pylist(), training.kernel)
-        machine = _fit_machine(
-            landmarks,
-            [_kernel_rows(sample, bad, landmarks), landmarks.similarities(misspelt)],
-            [_kernel_rows(sample, good, landmarks)],
-            training.error_cost,
-        )
+        bad_rows, good_rows = (_kernel_rows(sample, some, landmarks) for some in (bad, good))
+        disguised = landmarks.similarities(misspelt) + random.choice(good_rows, len(misspelt))
+        bad_rows = np.vstack([bad_rows, disguised])
+        machine = _fit_machine(landmarks, bad_rows, good_rows, training.error_cost)
         per_word = machine.word_margins(sample.vocabulary).to_numpy()
         margins = sample.sums(per_word) + machine.bias
         more_words = training.landmarks // 2 // max(training.refits, 1)
@@ -220,7 +218,7 @@ def _prepared(text: Column) -> Column:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """Of each class, the distinct texts with the smallest hashes of their ids that fit the bounds."""
+    """Of each class, the distinct texts that fit the bounds, in the order of their ids' hashes."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = verdicts.dropna().withColumn("draw", F.xxhash64("doc_id"))
     bad, good = (
