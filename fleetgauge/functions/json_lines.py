@@ -1,5 +1,7 @@
 """Strict parsing of lines that should each hold one JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ CORRUPT = "corrupt"
 PARSED = "parsed"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_line"
+
+# Drawn anew in each process, so that no line can end early with a mark of its own.
+_END_MARK = f"end_{secrets.token_hex(12)}"
 
 
 def parse_with_end_mark(line: ColumnOrName, fields: str | None) -> Column:
@@ -56,6 +60,13 @@ def json_type(value: ColumnOrName) -> Column:
     return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[spark_type]
 
 
+def json_numbers(members: Column) -> Column:
+    """A map of variants as a map of doubles, with null for whatever is no JSON number."""
+    return F.transform_values(
+        members, lambda _, value: F.when(json_type(value) == "number", value.try_cast("double"))
+    )
+
+
 def variant_of_type(value: ColumnOrName, spark_type: str) -> Column:
     """The value of a variant that holds exactly ``spark_type``. Nothing is converted."""
     matches = F.schema_of_variant(value) == spark_type.upper()

@@ -35,8 +35,10 @@ def parse_utc_timestamp(text: ColumnOrName) -> Column:
 
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
-    """Read ISO-8601 with ``Z`` or an offset, and with or without a fraction of a second."""
-    return _in_form(text, rf"{_DATE}T{_CLOCK}(\.\d+)?{_OFFSET}").try_cast("timestamp")
+    """Read ISO-8601 with ``Z`` or an offset, to the minute, the second or a fraction of one."""
+    checked = _in_form(text, rf"{_DATE}T\d\d:\d\d(:\d\d([.,]\d+)?)?{_OFFSET}")
+    with_seconds = F.regexp_replace(checked, r"^(.{16})(?!:)", "$1:00")
+    return F.replace(with_seconds, F.lit(","), F.lit(".")).try_cast("timestamp")
 
 
 def epoch_to_timestamp(seconds: ColumnOrName) -> Column:

@@ -80,14 +80,24 @@ LIVE = f"""live_fields AS (
     FROM (SELECT *, {_json_object("payload")} AS doc FROM live_lines)),
 live AS MATERIALIZED (SELECT *, {REGION} AS region FROM live_fields)"""
 
+NEW_SENSORS = f"""{LIVE},
+undeclared AS MATERIALIZED (
+    SELECT * FROM (SELECT line_no, doc, unnest(json_keys(doc)) AS key FROM live)
+    WHERE regexp_full_match(key, '[a-z0-9_]+') AND key NOT IN {READING_COLUMNS}),
+new_sensors AS (
+    SELECT line_no, key, {finite("try_cast(doc ->> key AS DOUBLE)")} AS value FROM undeclared
+    WHERE json_type(doc -> key) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"""
+
 ARCHIVED = rf"""archive_fields AS MATERIALIZED (
     SELECT line_id, run_folder, {_line_status("line_text")} AS line_status,
         {_member("host_id", "VARCHAR")} AS host_id,
         {_member("timestamp", "BIGINT")} AS millis,
         CASE WHEN millis BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(millis)
             WHEN regexp_full_match(doc ->> 'timestamp',
-                '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
-            THEN make_timestamp(epoch_us(try_cast(doc ->> 'timestamp' AS TIMESTAMPTZ)))
+                '\d{{4}}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
+            THEN make_timestamp(epoch_us(try_cast(regexp_replace(
+                replace(doc ->> 'timestamp', ',', '.'), '(T\d\d:\d\d)([Z+-])', '\1:00\2')
+                AS TIMESTAMPTZ)))
         END AS timestamp,
         {", ".join(f"{finite(_member(sensor, 'DOUBLE'))} AS {sensor}" for sensor in SENSORS)}
     FROM (SELECT *, {_json_object("line_text")} AS doc FROM archive_lines)),

@@ -71,6 +71,25 @@ def test_text_around_an_object_makes_the_line_corrupt(spark):
     assert set(decode(spark, texts, "line_status", "temp_c")) == {("corrupt", None)}
 
 
+def test_a_line_cannot_forge_the_end_of_the_line(spark):
+    texts = [payload(temp_c=99) + ',{"_end_of_line":true}]' + rest for rest in ("", " junk")]
+    archive = frame(spark, [(0, "run", text) for text in texts], "archive_lines")
+    archived = tuples(decode_archive_lines(archive).select("line_status", "temp_c"))
+    assert decode(spark, texts, "line_status", "temp_c") == archived == [("corrupt", None)] * 2
+
+
+def test_archived_times_need_no_seconds(spark):
+    times = {
+        "2025-11-01T10:00Z": at(36_000),
+        "2025-11-01T10:00+05:30": at(16_200),
+        "2025-11-01T10:00:00,5-01": at(39_600.5),
+        "2025-11-01T10:00": None,
+    }
+    lines = [(0, "run", json.dumps({"timestamp": text})) for text in times]
+    decoded = decode_archive_lines(frame(spark, lines, "archive_lines"))
+    assert tuples(decoded.select("timestamp")) == list(zip(times.values()))
+
+
 def test_host_names_are_unescaped_and_otherwise_unchanged(spark):
     names = [" DE-1 ", "", 'a "b", c', "prüfstand-😀"]
     assert decode(spark, map(payload, names), "host_id", "timestamp") == [(n, at(0)) for n in names]
