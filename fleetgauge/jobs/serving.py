@@ -1,5 +1,6 @@
 """The serving layer: snapshots of the dashboard's panels, ready for any front end to draw."""
 
+import json
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ from fleetgauge.sources.table import new_load_id
 
 WINDOW = "window"
 
+_LATEST = "_latest"
+
 
 class SnapshotStore:
     """Snapshots by name, each a folder with one table per panel and one for their common window.
@@ -37,16 +40,19 @@ class SnapshotStore:
         self.settings = settings
 
     def latest(self) -> str | None:
-        return max(self.folder.complete_children(), default=None)
+        return self.folder.read_hint(_LATEST) or max(self.folder.complete_children(), default=None)
 
     def read(self, name: str, panel: str) -> DataFrame:
         return self.spark.read.parquet((self.folder / name / panel).path)
 
     def publish(self, readings: DataFrame, name: str) -> None:
         """Take the window from ``readings`` once, and write all panels from it side by side."""
-        snapshot = self.folder / checked_name(name)
-        if snapshot.is_complete():
-            return
+        if not (self.folder / checked_name(name)).is_complete():
+            self._write_panels(readings, name)
+        self.folder.write_note(_LATEST, json.dumps(max(name, self.latest())))
+
+    def _write_panels(self, readings: DataFrame, name: str) -> None:
+        snapshot = self.folder / name
 
         def write(panel: str, rows: DataFrame) -> None:
             snapshot.write_once(panel, rows.write.format("parquet"))

@@ -154,8 +154,7 @@ FROM numbered GROUP BY host_id, session"""
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notification whenever a host turns critical above 90, or recovers at 85 or below."""
-    # Lines must not overtake each other across batches, so all files that wait go in together.
-    return _drain_into(AlertTransitions, live_line_stream(spark, data_dir, files_per_batch=None))
+    return _drain_into(AlertTransitions, live_line_stream(spark, data_dir))
 
 
 STREAM_ALERT_TRANSITIONS_SQL = f"""WITH {sql.LIVE}, advancing AS (

@@ -8,7 +8,6 @@ from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.lines import stream_line_log
 from fleetgauge.workspace import no_rows
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
 FILES_PER_BATCH = 4096
 
 
@@ -16,13 +15,6 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, data_dir) / f"{name}.parquet"
 
 
-def _spread_if_small(lines: DataFrame, table: Folder, unique_column: str) -> DataFrame:
-    """One task reads a whole row group, and would otherwise also parse all of a small table."""
-    if table.size_in_bytes() >= ROW_GROUP_BYTES:
-        return lines
-    return lines.repartition(table.spark.sparkContext.defaultParallelism, unique_column)
-
-
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot table as earlier runs left it."""
     return spark.read.schema(READING).parquet(_table(spark, data_dir, "server_metrics").path)
@@ -47,20 +39,15 @@ def deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the archive, each with its position and its run."""
-    table = _table(spark, data_dir, "archive_lines")
-    return _spread_if_small(spark.read.schema(ARCHIVE_LINE).parquet(table.path), table, "line_id")
+    return spark.read.schema(ARCHIVE_LINE).parquet(_table(spark, data_dir, "archive_lines").path)
 
 
 def live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live lines received so far."""
-    table = _table(spark, data_dir, "live_lines")
-    return _spread_if_small(spark.read.schema(LIVE_LINE).parquet(table.path), table, "line_no")
+    return spark.read.schema(LIVE_LINE).parquet(_table(spark, data_dir, "live_lines").path)
 
 
-def live_line_stream(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
+def live_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live lines as a stream. Files are taken by age, which need not be the lines' order."""
     # A file stream accepts a single file only by way of a pattern.
-    lines = stream_line_log(spark, _table(spark, data_dir, "{live_lines}").path, files_per_batch)
-    return _spread_if_small(lines, _table(spark, data_dir, "live_lines"), "line_no")
+    return stream_line_log(spark, _table(spark, data_dir, "{live_lines}").path, FILES_PER_BATCH)

@@ -1,9 +1,12 @@
 """Folders on any file system that Spark can reach, and writes that are safe to repeat."""
 
+import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ def checked_name(name: str) -> str:
     return name
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder that need not exist yet. Only names and short notes pass through this class."""
@@ -39,9 +47,9 @@ class Folder:
         file_system, location = self._locate()
         return file_system.exists(location)
 
-    def size_in_bytes(self) -> int:
+    def create(self) -> None:
         file_system, location = self._locate()
-        return file_system.getContentSummary(location).getLength()
+        file_system.mkdirs(location)
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match ``pattern``, relative to the folder."""
@@ -66,6 +74,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_hint(self, name: str) -> object:
+        """A JSON note that only saves time. None if it is missing, or is just being rewritten."""
+        try:
+            return json.loads(self.read_note(name)) if (self / name).exists() else None
+        except (Py4JJavaError, ValueError):
+            return None
+
     def write_note(self, name: str, text: str = "") -> None:
         file_system, location = (self / name)._locate()
         stream = file_system.create(location)
@@ -81,19 +96,24 @@ class Folder:
     def complete_children(self) -> list[str]:
         return [marker.split("/")[0] for marker in self.glob(f"*/{SUCCESS}")]
 
-    def write_once(self, name: str, writer: DataFrameWriter) -> None:
+    def write_once(
+        self, name: str, writer: DataFrameWriter, check: Callable[[], None] | None = None
+    ) -> None:
         """Save into the subfolder that a job named for one step of its run.
 
         A finished step is left alone. What an unfinished attempt left is kept, out of every
-        reader's sight, under ``_unfinished``.
+        reader's sight, under ``_unfinished``. A step whose ``check`` raises stays unfinished.
         """
         target = self / name
         if target.is_complete():
             return
         if target.exists():
             target._move_to(self / "_unfinished" / uuid.uuid4().hex)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not check)
         writer.save(target.path)
+        if check:
+            check()
+            target.write_note(SUCCESS)
 
     def _move_to(self, destination: "Folder") -> None:
         (file_system, old), (_, new) = self._locate(), destination._locate()

@@ -1,5 +1,6 @@
 """The hot table: the readings that the history load and the live ingest both append to."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fleetgauge.operators.readings import with_reading_date
 from fleetgauge.operators.snapshot import since_nth_newest, window_candidates
 from fleetgauge.schema import READING, READING_COLUMNS
-from fleetgauge.sources.table import ParquetTable, partition_of
+from fleetgauge.sources.table import Check, ParquetTable, partition_of
 
 
 class HotTable(Protocol):
@@ -40,9 +41,19 @@ class ParquetHotTable(ParquetTable):
     def with_columns(self, extra_columns: str) -> "ParquetHotTable":
         return ParquetHotTable(self.spark, self.folder.path, extra_columns)
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        has_date = self.partition in rows.columns
-        super().append(rows if has_date else with_reading_date(rows), load_id)
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows if self.partition in rows.columns else with_reading_date(rows)
+
+    def append(self, rows: DataFrame, load_id: str, check: Check | None = None) -> None:
+        super().append(self._dated(rows), load_id, check)
+
+    def replace(
+        self, parts: Sequence[str], rows: DataFrame, load_id: str, check: Check | None = None
+    ) -> None:
+        """Rewritten dates get few files, sorted by time. Spark splits a large date among tasks."""
+        by_date = self._dated(rows).hint("rebalance", self.partition)
+        in_time_order = by_date.sortWithinPartitions(self.partition, "timestamp")
+        super().replace(parts, in_time_order, load_id, check)
 
     def readings(self) -> DataFrame:
         return self.read().select(*READING_COLUMNS)

@@ -4,17 +4,20 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetgauge.sources.folders import Folder, checked_name
+from fleetgauge.sources.load_list import Load, LoadList
 from fleetgauge.workspace import cached, no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Looks at the rows that a load wrote, and raises an error if they must not count.
+Check = Callable[[DataFrame], None]
+
 
 def new_load_id(job: str) -> str:
     """A unique id that sorts by time."""
@@ -27,11 +30,6 @@ def partition_of(part: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
-class _Load(NamedTuple):
-    parts: list[str]
-    supersedes: list[str]
-
-
 class ParquetTable:
     """Every write is a *load* with a folder of its own: ``load_id=<id>/<partition>=<value>/``.
 
@@ -51,47 +49,44 @@ class ParquetTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition
         self._notes = self.folder / "_superseded"
-        self._known_loads: dict[str, _Load] = {}
+        self.loads = LoadList(self.folder / "_loads", self._finished_load)
 
     def has_load(self, load_id: str) -> bool:
         return (self.folder / f"load_id={load_id}").is_complete()
 
     def parts(self, partitions: Collection[str | None] | None = None) -> list[str]:
         """The parts that make up the table now, optionally only those of some partition values."""
-        loads = self._loads()
-        superseded = {part for load in loads for part in load.supersedes}
-        current = (part for load in loads for part in load.parts if part not in superseded)
+        current = self.loads.current_parts()
+        if not self.loads.folder.exists():
+            self._refuse_other_files()
         return [part for part in current if partitions is None or partition_of(part) in partitions]
 
     def superseded_parts(self) -> list[str]:
-        """The parts that no longer belong to the table. They can be removed, in this order."""
-        superseded = (part for load in self._loads() for part in load.supersedes)
+        """The parts on disk that no longer belong to the table. Their owner may remove them."""
+        loads = filter(None, map(self._finished_load, self._notes.glob("*")))
+        superseded = (part for load in loads for part in load.supersedes)
         return sorted(part for part in superseded if (self.folder / part).exists())
 
-    def _loads(self) -> list[_Load]:
-        """The finished loads. They never change, so each is looked into only once."""
-        names = [name for name in self.folder.glob("*") if not name.startswith(("_", "."))]
-        if not all(name.startswith("load_id=") for name in names):
+    def _refuse_other_files(self) -> None:
+        if self.folder.glob("[^_.]*") and not self.loads.folder.exists():
             raise ValueError(f"{self.folder.path} holds files that are not loads of a table.")
-        load_ids = [name.removeprefix("load_id=") for name in names]
-        for load_id in load_ids:
-            if load_id not in self._known_loads and self.has_load(load_id):
-                self._known_loads[load_id] = self._describe(load_id)
-        return [self._known_loads[load_id] for load_id in load_ids if load_id in self._known_loads]
 
-    def _describe(self, load_id: str) -> _Load:
+    def _finished_load(self, load_id: str) -> Load | None:
+        if not self.has_load(load_id):
+            return None
         name = f"load_id={load_id}"
         parts = self.folder.glob(f"{name}/{self.partition}=*") if self.partition else [name]
         is_noted = (self._notes / load_id).exists()
-        return _Load(parts, json.loads(self._notes.read_note(load_id)) if is_noted else [])
+        return Load(parts, json.loads(self._notes.read_note(load_id)) if is_noted else [])
 
     def parts_touched_by(self, rows: DataFrame) -> list[str]:
         """The parts of the partitions that ``rows`` fall into."""
         parts = self.parts()
         if not (parts and self.partition):
             return parts
-        values = rows.select(F.col(self.partition).cast("string")).distinct()
-        touched = {value for (value,) in values.collect()}
+        value = F.col(self.partition).cast("string")
+        is_stored = value.isNull() | value.isin(list(set(map(partition_of, parts))))
+        touched = {found for (found,) in rows.where(is_stored).select(value).distinct().collect()}
         return [part for part in parts if partition_of(part) in touched]
 
     def read(self, parts: Sequence[str] | None = None, with_load_id: bool = False) -> DataFrame:
@@ -117,19 +112,28 @@ class ParquetTable:
         paths = [(self.folder / part).path for part in parts]
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        writer = rows.write.format("parquet")
+    def append(self, rows: DataFrame, load_id: str, check: Check | None = None) -> None:
+        if self.has_load(checked_name(load_id)):
+            return
+        if not self.loads.folder.exists():
+            self._refuse_other_files()
+        self.loads.enter(load_id)
+        name, writer = f"load_id={load_id}", rows.write.format("parquet")
         if self.partition:
             writer = writer.partitionBy(self.partition)
-        self.folder.write_once(f"load_id={checked_name(load_id)}", writer)
+        self.folder.write_once(name, writer, check and (lambda: check(self.read([name]))))
 
-    def replace(self, parts: Sequence[str], rows: DataFrame, load_id: str) -> None:
+    def replace(
+        self, parts: Sequence[str], rows: DataFrame, load_id: str, check: Check | None = None
+    ) -> None:
         """Swap ``parts`` for ``rows`` in one step."""
-        if parts and not self.has_load(load_id):
-            if gone := set(parts) - set(self.parts()):
-                raise RuntimeError(f"Another job has superseded {sorted(gone)} in the meantime.")
-            self._notes.write_note(checked_name(load_id), json.dumps(list(parts)))
-        self.append(rows, load_id)
+        if self.has_load(checked_name(load_id)):
+            return
+        if gone := set(parts) - set(self.parts()):
+            raise RuntimeError(f"Another job has superseded {sorted(gone)} in the meantime.")
+        self._notes.write_note(load_id, json.dumps(list(parts)))
+        self.append(rows, load_id, check)
+        self.loads.close_page()
 
     def merge(
         self, changes: DataFrame, load_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]

@@ -20,13 +20,13 @@ def crash_after_write(number: int, unfinished: bool = False) -> Iterator[None]:
     """
     write_once, numbers = Folder.write_once, count(1)
 
-    def write_then_crash(folder, name, writer):
+    def write_then_crash(folder, name, writer, check=None):
         is_fatal = next(numbers) == number
         if is_fatal and unfinished:
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             writer.save((folder / name).path)
         else:
-            write_once(folder, name, writer)
+            write_once(folder, name, writer, check)
         if is_fatal:
             raise RuntimeError(CRASH)
 

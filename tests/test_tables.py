@@ -2,15 +2,19 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from fleetgauge.operators.snapshot import recent_window
 from fleetgauge.sources.database import DatabaseHotTable
+from fleetgauge.sources.folders import SUCCESS, Folder
 from fleetgauge.sources.hot_table import ParquetHotTable
+from fleetgauge.sources.load_list import LOADS_PER_PAGE, Load, LoadList
 from fleetgauge.workspace import CHECKPOINT_DIR, materialize, shared_folder
 from tests.faults import crash_after_write
 from tests.rows import bag, frame, reading
@@ -127,6 +131,44 @@ def test_parts_cannot_be_superseded_twice(spark, parquet):
     assert bag(parquet.readings()) == Counter(ROWS)
 
 
+def test_opening_a_compacted_table_costs_the_same_at_any_age(spark, tmp_path):
+    def calls_to_open(load_count: int) -> int:
+        root = tmp_path / str(load_count)
+        for number in range(load_count):
+            page = root / "_loads" / str(number // LOADS_PER_PAGE)
+            for file in (page / f"n{number}", root / f"load_id=n{number}" / SUCCESS):
+                file.parent.mkdir(parents=True, exist_ok=True)
+                file.touch()
+            (root / f"load_id=n{number}" / "reading_date=2025-11-01").mkdir()
+        table = ParquetHotTable(spark, str(root))
+        assert len(table.parts()) == load_count
+        table.replace(table.parts(), frame(spark, ROWS[:1]), "compacted")
+        with patch.object(Folder, "_locate", autospec=True, side_effect=Folder._locate) as calls:
+            assert len(ParquetHotTable(spark, str(root)).parts()) == 1
+        return calls.call_count
+
+    assert calls_to_open(20) == calls_to_open(2000)
+
+
+def test_loads_entered_side_by_side_are_all_found_even_with_a_torn_manifest(spark, tmp_path):
+    finished = {}
+
+    def open_list() -> LoadList:
+        return LoadList(Folder(spark, str(tmp_path)), finished.get)
+
+    def write(load_id: str) -> None:
+        open_list().enter(load_id)
+        finished[load_id] = Load([load_id], [])
+
+    open_list().enter("slow")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, map(str, range(3 * LOADS_PER_PAGE))))
+    finished["slow"] = Load(["slow"], ["0"])
+    assert open_list().current_parts() == sorted(finished)[1:]
+    (tmp_path / "manifest").write_text("[3, [")
+    assert open_list().current_parts() == sorted(finished)[1:]
+
+
 @pytest.mark.parametrize("load_id", ["", "..", "a/b", "_hidden", "a*"])
 def test_a_load_id_cannot_point_elsewhere(spark, parquet, load_id):
     with pytest.raises(ValueError):
