@@ -1,6 +1,6 @@
 """Alerts on the live stream that depend on more than one line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,10 @@ from fleetgauge.operators.alerts import overheating_after_overload
 from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import keyed, with_reading_date
-from fleetgauge.schema import READING_COLUMNS
+from fleetgauge.schema import READING_COLUMNS, READING_KEY
 from fleetgauge.sources.table import ParquetTable
 from fleetgauge.streaming.run import StreamRun
+from fleetgauge.streaming.state import FoldedTable
 from fleetgauge.workspace import cached
 
 
@@ -75,7 +76,10 @@ class AlertTransitions:
 
     Recovery needs both sensors at or below lower limits, so that a host near a limit does not
     flap. A line counts only if its time is later than that of all the host's earlier lines.
-    Batches must come in the order of their line numbers.
+
+    A batch normally goes on from each host's state. If it brings a host a line from before those
+    already judged, that host's notifications are worked out again from its kept lines, as a new
+    ``revision`` that takes the place of the old one.
     """
 
     def __init__(
@@ -85,42 +89,80 @@ class AlertTransitions:
         limits: Thresholds = ALERT_LIMITS,
         recovery: Thresholds = transitions.RECOVERY_LIMITS,
     ):
-        self.notifications = ParquetTable(
-            spark,
-            f"{path}/notifications",
+        line = (
             "line_no bigint, host_id string, timestamp timestamp, new_status string, "
-            "temp_c double, cpu_load double",
+            "temp_c double, cpu_load double"
+        )
+        state = (
+            "host_id string, revision int, last_line_no bigint, timestamp timestamp, "
+            "new_status string"
         )
-        self.states = ParquetTable(
-            spark, f"{path}/states", "host_id string, timestamp timestamp, new_status string"
+        self.lines = FoldedTable(ParquetTable(spark, f"{path}/lines", line), self._firsts)
+        self.states = FoldedTable(ParquetTable(spark, f"{path}/states", state), self._latest)
+        self.notifications = FoldedTable(
+            ParquetTable(spark, f"{path}/notifications", f"{line}, revision int"), lambda rows: rows
         )
         self.limits = limits
         self.recovery = recovery
 
+    @staticmethod
+    def _firsts(lines: DataFrame) -> DataFrame:
+        return transitions.first_lines(lines).select(*READING_KEY, "line.*")
+
+    @staticmethod
+    def _latest(states: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("revision", "last_line_no", "timestamp", "new_status"))
+        return states.groupBy("host_id").agg(latest.alias("state")).select("host_id", "state.*")
+
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(keyed(decode_live_lines(lines)), self._add_batch)
+        decoded = keyed(decode_live_lines(lines))
+        judged = transitions.with_verdict(decoded, self.limits, self.recovery)
+        return run.for_each_batch(judged, self._add_batch)
 
     def _add_batch(self, batch: DataFrame, load_id: str) -> None:
-        parts = self.states.parts()
-        judged = transitions.with_verdict(batch, self.limits, self.recovery)
-        firsts = transitions.first_lines(stack([self.states.read(parts), judged]))
-        with cached(firsts), cached(transitions.advancing(firsts)) as counted:
-            # The state goes last: if it is stored, so are the notifications that led to it.
-            self.notifications.append(transitions.status_changes(counted), load_id)
-            self.states.replace(parts, transitions.last_verdicts(counted), load_id)
+        if self.states.table.has_load(load_id):
+            return
+        with cached(self._firsts(batch)) as lines, cached(self._hosts_of(lines)) as hosts:
+            self.lines.add(lines, load_id)
+            past = [hosts.where("NOT is_overtaken").select("host_id", "timestamp", "new_status")]
+            if not (overtaken := hosts.where("is_overtaken").select("host_id")).isEmpty():
+                past.append(self.lines.read(overtaken))
+            firsts = transitions.first_lines(keyed(stack([*past, lines])))
+            marks = hosts.select("host_id", "revision", "last_line_no")
+            with cached(transitions.advancing(firsts)) as counted:
+                # The state goes last: if it is stored, so are the notifications that led to it.
+                changes = transitions.status_changes(counted)
+                self.notifications.add(changes.join(marks, "host_id"), load_id)
+                self.states.add(transitions.last_verdicts(counted).join(marks, "host_id"), load_id)
+
+    def _hosts_of(self, lines: DataFrame) -> DataFrame:
+        """Each host's state before the batch, with its revision and last line after it."""
+        span = F.min("line_no").alias("low"), F.max("line_no").alias("high")
+        hosts = lines.groupBy("host_id").agg(*span)
+        is_overtaken = F.coalesce(F.col("low") < F.col("last_line_no"), F.lit(False))
+        return hosts.join(self.states.read(hosts.select("host_id")), "host_id", "left").withColumns(
+            {
+                "is_overtaken": is_overtaken,
+                "revision": F.zeroifnull("revision") + is_overtaken.cast("int"),
+                "last_line_no": F.greatest("high", "last_line_no"),
+            }
+        )
 
     def read(self) -> DataFrame:
-        return self.notifications.read()
+        current = self.notifications.read(self.states.read().select("host_id", "revision"))
+        return current.select(self.lines.table.schema.names)
 
 
 class OverheatAfterOverload:
     """Overheating lines that follow an overload of their host by at most ``within_seconds``.
 
-    Either line may come first, however late. Anomalous lines are kept by hour, and each batch has
-    the hours that it can affect matched again. A join of the stream with itself would instead
-    emit every pair of a flooding host's lines.
+    Either line may come first, however late. Anomalous lines are kept by hour. A batch is matched
+    with the kept lines of its own hosts around its own times, and only those matches are written. A
+    join of the stream with itself would instead emit every pair of a flooding host's lines.
     """
 
+    _MATCH = ("overload_count", "last_overload_at", "peak_cpu_load")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -130,32 +172,43 @@ class OverheatAfterOverload:
     ):
         if within_seconds > HOUR:
             raise ValueError("An overload can be matched for at most an hour.")
-        line = "line_no bigint, host_id string, timestamp timestamp, hour bigint, temp_c double"
-        sensors = "cpu_load double, voltage double, power_watts double"
-        match = "overload_count bigint, last_overload_at timestamp, peak_cpu_load double"
-        self.events = ParquetTable(spark, f"{path}/events", f"{line}, {sensors}", partition="hour")
-        self.matches = ParquetTable(spark, f"{path}/matches", f"{line}, {match}", partition="hour")
+        line = "line_no bigint, host_id string, timestamp timestamp, temp_c double"
+        event = f"{line}, cpu_load double, voltage double, power_watts double, hour bigint"
+        match = f"{line}, overload_count bigint, last_overload_at timestamp, peak_cpu_load double"
+        self.events = FoldedTable(
+            ParquetTable(spark, f"{path}/events", event, partition="hour"),
+            lambda rows: rows.hint("rebalance", "hour"),
+        )
+        self.matches = FoldedTable(ParquetTable(spark, f"{path}/matches", match), self._fullest)
         self.within_seconds = within_seconds
         self.limits = limits
 
+    def _fullest(self, matches: DataFrame) -> DataFrame:
+        """A line's figures only ever grow, so the greatest are those of all its matches."""
+        lines = matches.groupBy("line_no", *READING_KEY, "temp_c")
+        return lines.agg(*(F.max(name).alias(name) for name in self._MATCH))
+
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         events = keyed(decode_live_lines(lines)).where(self.limits.anomalous())
         hour = slot_number("timestamp", HOUR).alias("hour")
         return run.for_each_batch(events.select("line_no", *READING_COLUMNS, hour), self._add_batch)
 
     def _add_batch(self, batch: DataFrame, load_id: str) -> None:
-        last_reached = slot_number(add_seconds("timestamp", self.within_seconds), HOUR)
-        with cached(batch):
-            self.events.append(batch.hint("rebalance", "hour"), load_id)
-            hours = batch.select(F.explode(F.array("hour", last_reached))).distinct()
-            affected = {hour for (hour,) in hours.collect()}
+        def around(seconds: int) -> Column:
+            times = (add_seconds("timestamp", side * self.within_seconds) for side in (-1, 0, 1))
+            return F.explode(F.array(*(slot_number(time, seconds) for time in times)))
 
-        context = self.events.parts({str(hour - back) for hour in affected for back in (0, 1)})
-        found = overheating_after_overload(
-            self.events.read(context), self.within_seconds, self.limits
-        )
-        matches = found.where(F.col("hour").isin(affected)).select(self.matches.schema.names)
-        self.matches.replace(self.matches.parts(set(map(str, affected))), matches, load_id)
+        with cached(batch):
+            self.events.add(batch, load_id)
+            parts = self.events.table.parts_touched_by(batch.select(around(HOUR).alias("hour")))
+            slots = batch.select("host_id", around(self.within_seconds).alias("slot")).distinct()
+            nearby = (
+                self.events.table.read(parts)
+                .withColumn("slot", slot_number("timestamp", self.within_seconds))
+                .join(slots, ["host_id", "slot"], "semi")
+            )
+            found = overheating_after_overload(nearby, self.within_seconds, self.limits)
+            self.matches.add(found, load_id)
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("hour")
+        return self.matches.read()

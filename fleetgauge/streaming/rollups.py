@@ -1,7 +1,7 @@
 """Tables of running totals that each batch is merged into.
 
-A batch is aggregated first, and only the partitions that it touches are rewritten. The table is
-the state, so a line counts however late it comes and executors hold nothing between batches.
+A batch is aggregated, and only its own totals are written. The table is the state, so a line
+counts however late it comes and executors hold nothing between batches.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,6 @@ from fleetgauge.functions.health import ALERT_LIMITS, Thresholds, status
 from fleetgauge.functions.times import MINUTE, slot_start
 from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.operators.fleet import HEADLINE_TOTALS, headline_totals, with_headline_figures
-from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.quality import LATE_SECONDS, arrival_delay
 from fleetgauge.operators.readings import (
     dated,
@@ -28,6 +27,7 @@ from fleetgauge.operators.series import Measures, merge_measures
 from fleetgauge.schema import LIVE_LINE, SENSORS
 from fleetgauge.sources.table import ParquetTable
 from fleetgauge.streaming.run import StreamRun
+from fleetgauge.streaming.state import FoldedTable
 from fleetgauge.workspace import cached
 
 _TOTALS = (
@@ -36,13 +36,8 @@ _TOTALS = (
 )
 
 
-def _add_totals(
-    table: ParquetTable, totals: DataFrame, load_id: str, key: Sequence[str], measures: Measures
-) -> None:
-    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*key).agg(*merge_measures(measures))
-
-    table.merge(totals, load_id, add)
+def _totals_table(table: ParquetTable, key: Sequence[str], measures: Measures) -> FoldedTable:
+    return FoldedTable(table, lambda rows: rows.groupBy(*key).agg(*merge_measures(measures)))
 
 
 class RegionKpis:
@@ -62,7 +57,8 @@ class RegionKpis:
         limits: Thresholds = ALERT_LIMITS,
     ):
         fields = f"region string, minute_start timestamp, reading_date date, {_TOTALS}"
-        self.table = ParquetTable(spark, f"{path}/minutes", fields, partition="reading_date")
+        table = ParquetTable(spark, f"{path}/minutes", fields, partition="reading_date")
+        self.totals = _totals_table(table, self._KEY, HEADLINE_TOTALS)
         self.late_lines = ParquetTable(spark, f"{path}/late_lines", LIVE_LINE)
         self.late_seconds = late_seconds
         self.limits = limits
@@ -80,10 +76,10 @@ class RegionKpis:
                 .groupBy(*self._KEY)
                 .agg(*headline_totals(self.limits))
             )
-            _add_totals(self.table, totals, load_id, self._KEY, HEADLINE_TOTALS)
+            self.totals.add(totals, load_id)
 
     def read(self) -> DataFrame:
-        return with_headline_figures(self.table.read()).select(
+        return with_headline_figures(self.totals.read()).select(
             "region",
             "minute_start",
             "record_count",
@@ -105,6 +101,7 @@ class DailyRollup:
             f"host_id string, reading_date date, live_count bigint, max_temp_c double, {_TOTALS}"
         )
         self.table = ParquetTable(spark, path, fields, partition="reading_date")
+        self.totals = _totals_table(self.table, self._KEY, self._MEASURES)
         self.limits = limits
 
     def seed(self, history: DataFrame) -> None:
@@ -126,11 +123,10 @@ class DailyRollup:
         )
 
     def _add_batch(self, batch: DataFrame, load_id: str) -> None:
-        totals = self._roll_up(batch, is_live=True)
-        _add_totals(self.table, totals, load_id, self._KEY, self._MEASURES)
+        self.totals.add(self._roll_up(batch, is_live=True), load_id)
 
     def read(self) -> DataFrame:
-        return with_headline_figures(self.table.read()).select(
+        return with_headline_figures(self.totals.read()).select(
             *self._KEY,
             F.col("record_count").alias("reading_count"),
             "live_count",
@@ -147,31 +143,24 @@ class HostStates:
     def __init__(self, spark: SparkSession, path: str, limits: Thresholds = ALERT_LIMITS):
         fields = (
             "host_id string, last_seen timestamp, line_no bigint, temp_c double, cpu_load double, "
-            "voltage double, power_watts double, status string, line_count bigint"
+            "voltage double, power_watts double, line_count bigint"
         )
-        self.table = ParquetTable(spark, path, fields)
+        self.states = FoldedTable(ParquetTable(spark, path, fields), self._newest)
         self.limits = limits
 
-    def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(keyed(decode_live_lines(lines)), self._add_batch)
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("last_seen", "line_no", *SENSORS)).alias("newest")
+        hosts = states.groupBy("host_id").agg(newest, F.sum("line_count").alias("line_count"))
+        return hosts.select("host_id", "newest.*", "line_count")
 
-    def _add_batch(self, batch: DataFrame, load_id: str) -> None:
-        parts = self.table.parts()
-        arrivals = batch.withColumns({"last_seen": F.col("timestamp"), "line_count": F.lit(1)})
-        states = (
-            stack([self.table.read(parts), arrivals])
-            .groupBy("host_id")
-            .agg(
-                F.max(F.struct("last_seen", "line_no", *SENSORS)).alias("newest"),
-                F.sum("line_count").alias("line_count"),
-            )
-            .select("host_id", "newest.*", "line_count")
-            .withColumn("status", status(self.limits.anomalous()))
-        )
-        self.table.replace(parts, states, load_id)
+    def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
+        arrivals = keyed(decode_live_lines(lines)).withColumnRenamed("timestamp", "last_seen")
+        return run.for_each_batch(arrivals.withColumn("line_count", F.lit(1)), self.states.add)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("line_no")
+        current = status(self.limits.anomalous()).alias("status")
+        return self.states.read().select("host_id", "last_seen", *SENSORS, current, "line_count")
 
 
 class ChattyHosts:

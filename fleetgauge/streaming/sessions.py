@@ -1,35 +1,21 @@
 """Spans of activity per host that grow, and join up, as lines arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
-from fleetgauge.functions.times import MINUTE, add_seconds, seconds_between, utc_date
+from fleetgauge.functions.times import MINUTE, seconds_between
 from fleetgauge.operators.decode import decode_live_lines
-from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import keyed, named
-from fleetgauge.operators.series import Measures, as_spans, sessionize
-from fleetgauge.sources.table import ParquetTable, partition_of
+from fleetgauge.operators.series import as_spans, sessionize
+from fleetgauge.sources.table import ParquetTable
 from fleetgauge.streaming.run import StreamRun
-from fleetgauge.workspace import cached
-
-_SPAN = "host_id string, started_at timestamp, ended_at timestamp, end_date date"
-
+from fleetgauge.streaming.state import FoldedTable
 
-def _merge_spans(
-    table: ParquetTable, spans: DataFrame, load_id: str, gap_seconds: int, measures: Measures
-) -> None:
-    """Merge spans into the stored sessions. Dates before all of them stay as they are."""
-    with cached(sessionize(spans, gap_seconds, measures)) as sessions:
-        reach = utc_date(add_seconds(F.min("started_at"), -gap_seconds))
-        first_date = sessions.select(reach.cast("string")).first()[0]
-        if first_date is None:
-            return
-        parts = [part for part in table.parts() if partition_of(part) >= first_date]
-        if parts:
-            sessions = sessionize(stack([table.read(parts), sessions]), gap_seconds, measures)
-        table.replace(parts, sessions.withColumn("end_date", utc_date("ended_at")), load_id)
+_SPAN = "host_id string, started_at timestamp, ended_at timestamp"
 
 
 class AlertSessions:
@@ -45,56 +31,46 @@ class AlertSessions:
         limits: Thresholds = ALERT_LIMITS,
     ):
         fields = f"{_SPAN}, anomaly_count bigint, peak_temp_c double, peak_cpu_load double"
-        self.table = ParquetTable(spark, path, fields, partition="end_date")
-        self.gap_seconds = gap_seconds
+        join_up = partial(sessionize, gap_seconds=gap_seconds, measures=self._MEASURES)
+        self.sessions = FoldedTable(ParquetTable(spark, path, fields), join_up)
         self.limits = limits
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         anomalous = keyed(decode_live_lines(lines)).where(self.limits.anomalous())
-        return run.for_each_batch(anomalous, self._add_batch)
-
-    def _add_batch(self, batch: DataFrame, load_id: str) -> None:
-        peaks = batch.withColumnsRenamed({"temp_c": "peak_temp_c", "cpu_load": "peak_cpu_load"})
+        peaks = anomalous.withColumnsRenamed({"temp_c": "peak_temp_c", "cpu_load": "peak_cpu_load"})
         spans = as_spans(peaks).withColumn("anomaly_count", F.lit(1))
-        _merge_spans(self.table, spans, load_id, self.gap_seconds, self._MEASURES)
+        return run.for_each_batch(spans, self.sessions.add)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        return self.sessions.read()
 
 
 class MissedHeartbeats:
     """Silences of more than ``gap_seconds`` between the arrivals of a host's lines.
 
-    The state is the spans in which each host was heard. After every batch the gaps between them
-    are published, those still open included. Time is told by the last line of any sender, so that
-    a stalled receiver does not make the whole fleet look silent.
+    The state is the spans in which each host was heard, and the silences are the gaps between them,
+    those still open included. Time is told by the last line of any sender, so that a stalled
+    receiver does not make the whole fleet look silent.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 10 * MINUTE):
-        fields = (
-            "host_id string, last_heard_at timestamp, resumed_at timestamp, silent_seconds double"
-        )
-        self.presence = ParquetTable(spark, f"{path}/presence", _SPAN, partition="end_date")
-        self.silences = ParquetTable(spark, f"{path}/silences", fields)
+        join_up = partial(sessionize, gap_seconds=gap_seconds, measures={})
+        self.presence = FoldedTable(ParquetTable(spark, path, _SPAN), join_up)
         self.gap_seconds = gap_seconds
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(decode_live_lines(lines), self._add_batch)
+        heartbeats = as_spans(decode_live_lines(lines), "received_at")
+        return run.for_each_batch(heartbeats, self.presence.add)
 
-    def _add_batch(self, batch: DataFrame, load_id: str) -> None:
-        _merge_spans(self.presence, as_spans(batch, "received_at"), load_id, self.gap_seconds, {})
-        presence = self.presence.read()
-        now = presence.select(F.max("ended_at")).scalar()
+    def read(self) -> DataFrame:
+        stored = self.presence.table.read()
+        now = stored.select(F.max("ended_at")).scalar()
         resumed_at = F.lead("started_at").over(Window.partitionBy("host_id").orderBy("started_at"))
-        until = F.coalesce("resumed_at", now)
-        silences = (
-            named(presence)
-            .withColumns({"last_heard_at": F.col("ended_at"), "resumed_at": resumed_at})
-            .withColumn("silent_seconds", seconds_between("last_heard_at", until))
-            .select(self.silences.schema.names)
+        silent_seconds = seconds_between("last_heard_at", F.coalesce("resumed_at", now))
+        return (
+            sessionize(named(stored), self.gap_seconds, {})
+            .select("host_id", "ended_at", resumed_at)
+            .toDF("host_id", "last_heard_at", "resumed_at")
+            .withColumn("silent_seconds", silent_seconds)
             .where(F.col("silent_seconds") > self.gap_seconds)
         )
-        self.silences.replace(self.silences.parts(), silences, load_id)
-
-    def read(self) -> DataFrame:
-        return self.silences.read()

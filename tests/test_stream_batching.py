@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from contextlib import nullcontext
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.jobs.serving import WINDOW, SnapshotStore
@@ -13,6 +14,7 @@ from fleetgauge.plans import dashboard, live, loading
 from fleetgauge.sources.dataset import stored_readings
 from fleetgauge.sources.hot_table import ParquetHotTable
 from fleetgauge.sources.lines import stream_line_log
+from fleetgauge.streaming import state
 from fleetgauge.streaming.alerts import AlertTransitions, OverheatAfterOverload, SustainedOverload
 from fleetgauge.streaming.ingest import ingest_distinct, ingest_validated, quarantine_table
 from fleetgauge.streaming.rollups import ChattyHosts, DailyRollup, HostStates, RegionKpis
@@ -61,8 +63,9 @@ def rough_ride(feed):
         (AlertSessions, live.STREAM_ALERT_SESSIONS_SQL, SHUFFLED, 1),
         (AlertSessions, live.STREAM_ALERT_SESSIONS_SQL, LINES, 1),
         (MissedHeartbeats, live.STREAM_MISSED_HEARTBEATS_SQL, SHUFFLED, 1),
-        (AlertTransitions, live.STREAM_ALERT_TRANSITIONS_SQL, LINES, 1),
         (AlertTransitions, live.STREAM_ALERT_TRANSITIONS_SQL, LINES, 2),
+        (AlertTransitions, live.STREAM_ALERT_TRANSITIONS_SQL, LINES, 3),
+        (AlertTransitions, live.STREAM_ALERT_TRANSITIONS_SQL, SHUFFLED, 2),
         (OverheatAfterOverload, live.STREAM_OVERLOAD_THEN_OVERHEAT_SQL, LINES[::-1], 1),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -77,6 +80,42 @@ def test_table_equals_one_pass_over_all_lines(
     assert_same_table(table().read().toArrow(), run_sql(statement, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "table_type",
+    [AlertSessions, MissedHeartbeats, HostStates]
+    + [DailyRollup, AlertTransitions, OverheatAfterOverload],
+)
+def test_a_small_batch_does_not_rewrite_a_large_state(spark, tmp_path, feed, table_type):
+    def line(number: int, second: int) -> tuple:
+        return number, at(0), payload(f"h-{number % 500}", second, temp_c=95, cpu_load=95)
+
+    table = table_type(spark, f"{tmp_path}/table")
+    feed(table.start, [line(number, number // 500) for number in range(1000)])
+    old_files = set(tmp_path.glob("table/**/*.parquet"))
+    feed(table.start, [line(1000, 2), line(1001, -int(at(0).timestamp()))])
+    new_files = set(tmp_path.glob("table/**/*.parquet")) - old_files
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in new_files) <= 6
+
+
+def test_small_parts_of_the_state_are_merged_tier_by_tier(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(state, "PARTS_PER_TIER", 2)
+    hosts = HostStates(spark, f"{tmp_path}/table")
+    for number in range(5):
+        with crash_after_write(2, unfinished=True) if number == 1 else nullcontext():
+            feed(hosts.start, [(number, at(0), payload("a", -number, temp_c=number))])
+    assert len(hosts.states.table.parts()) == 2
+    assert tuples(hosts.read()) == [("a", at(0), 0, None, None, None, "normal", 5)]
+
+
+def test_an_overtaken_line_revises_its_hosts_notifications(spark, tmp_path, feed):
+    changes = AlertTransitions(spark, f"{tmp_path}/table")
+    recovered, hot = payload("a", 2, temp_c=50, cpu_load=50), payload("b", 1, temp_c=95)
+    feed(changes.start, [(2, at(0), recovered), (4, at(0), hot)])
+    feed(changes.start, [(1, at(0), payload("a", 1, temp_c=95)), (3, at(0), payload("b", 9))])
+    found = tuples(changes.read().select("line_no", "host_id", "new_status"))
+    assert sorted(found) == [(1, "a", "critical"), (2, "a", "normal")]
+
+
 def test_the_rollup_counts_history_and_each_batch_once(spark, awkward_dir, tmp_path, rough_ride):
     rollup = DailyRollup(spark, f"{tmp_path}/table")
     rollup.seed(stored_readings(spark, awkward_dir))
