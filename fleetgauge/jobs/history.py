@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.merging import KEPT, last_delivered, upsert
 from fleetgauge.operators.normalize import normalize_history, stack
-from fleetgauge.operators.readings import keyed, keyless, with_finite_sensors, with_reading_date
+from fleetgauge.operators.readings import keyless, with_finite_sensors, with_reading_date
 from fleetgauge.operators.validate import validate_feed
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.sources.archive import Archive, batch_run, new_run_id
@@ -18,32 +18,48 @@ from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.hot_table import HotTable, ParquetHotTable
 from fleetgauge.sources.table import ParquetTable, new_load_id
 from fleetgauge.streaming.run import StreamRun
-from fleetgauge.workspace import cached
+from fleetgauge.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 ORIGIN = ("feed", "source_file")
+BYTES_PER_BATCH = 256 << 30
 
+_ORIGIN_FIELDS = "feed string, source_file string"
 
-def load_history(
-    deliveries: Deliveries, archive: Archive, hot_table: HotTable, run_id: str | None = None
+
+def store_run(
+    readings: DataFrame, archive: Archive, hot_table: HotTable, run_id: str | None = None
 ) -> int:
-    """Normalize the feeds, archive them as one run, then append them to the hot table.
+    """Archive the readings as one run, then append them to the hot table. Returns their number.
 
-    Returns the number of readings. If either write fails the job aborts, and repeating it under
-    the same ``run_id``, by default the start time, completes what is missing.
+    Each sink scans the files itself, which costs less than a cache of all history.
     """
     run = batch_run(run_id or new_run_id())
     if run_id is None and run in archive.runs():
         raise FileExistsError(f"{run} has just been started by another load; name a run id.")
-    with cached(normalize_history(deliveries)) as readings:
+    if (archive.folder / run).is_complete():
         row_count = readings.count()
-        archive.write_run(readings, run)
-        hot_table.append(readings, run)
+    else:
+        written = Observation()
+        archive.write_run(readings.observe(written, F.count("*").alias("rows")), run)
+        row_count = written.get["rows"]
+    hot_table.append(readings, run)
     log.info("%s: loaded %d readings", run, row_count)
     return row_count
 
 
+def load_history(
+    deliveries: Deliveries, archive: Archive, hot_table: HotTable, run_id: str | None = None
+) -> int:
+    """Normalize the feeds, archive them as one run, then append them to the hot table.
+
+    Returns the number of readings. If either write fails the job aborts, and repeating it under
+    the same ``run_id``, by default the start time, completes what is missing.
+    """
+    return store_run(normalize_history(deliveries), archive, hot_table, run_id)
+
+
 def file_ledger(spark: SparkSession, path: str) -> ParquetTable:
     """The table in which :func:`load_new_files` lists what it has loaded."""
     schema = (
@@ -56,7 +72,7 @@ def file_ledger(spark: SparkSession, path: str) -> ParquetTable:
 
 def traced_readings(hot_table: ParquetHotTable) -> DataFrame:
     """The readings that :func:`load_new_files` appended, each with its feed and file."""
-    traced = hot_table.with_columns("feed string, source_file string").read()
+    traced = hot_table.with_columns(_ORIGIN_FIELDS).read()
     return traced.where(F.col("source_file").isNotNull())
 
 
@@ -71,22 +87,28 @@ def summarize_files(readings: DataFrame) -> DataFrame:
 
 
 def load_new_files(
-    feed_folders: Mapping[Feed, str], hot_table: ParquetHotTable, ledger: ParquetTable
+    feed_folders: Mapping[Feed, str],
+    hot_table: ParquetHotTable,
+    ledger: ParquetTable,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> None:
     """Append the files that no earlier run has loaded, and list them in the ledger.
 
-    The job is a stream that stops once it has caught up. Its checkpoint, kept with the ledger,
-    settles which files form a load before any is read, so a failed run is finished, not redone.
+    The job is a stream that takes ``bytes_per_batch`` of each feed at a time until it has caught
+    up. Its checkpoint, kept with the ledger, settles which files form a load before any is read, so
+    a failed run is finished, not redone.
     """
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            hot_table.append(batch, load_id)
-            files = summarize_files(batch).withColumn("loaded_at", F.current_timestamp())
-            ledger.append(files, load_id)
-
-    spark = hot_table.spark
-    arrivals = {feed: stream_feed(spark, feed, folder) for feed, folder in feed_folders.items()}
+        hot_table.append(batch, load_id)
+        written = hot_table.with_columns(_ORIGIN_FIELDS).read([f"load_id={load_id}"])
+        files = summarize_files(written).withColumn("loaded_at", F.current_timestamp())
+        ledger.append(files, load_id)
+
+    arrivals = {
+        feed: stream_feed(hot_table.spark, feed, folder, bytes_per_batch)
+        for feed, folder in feed_folders.items()
+    }
     run = StreamRun((ledger.folder / "_checkpoint").path, drain=True)
     run.for_each_batch(normalize_history(arrivals, keep=ORIGIN), load).awaitTermination()
 
@@ -100,12 +122,13 @@ def upsert_history(
     a host or time go to ``set_aside``. Returns the table with the ``action`` taken on each row.
     """
     load_id = load_id or new_load_id("upsert")
-    with cached(normalize_history(deliveries, keep=ORIGIN)) as readings:
-        unusable = keyless(readings).write.format("parquet")
-        Folder(hot_table.spark, set_aside).write_once(load_id, unusable)
-        parts = hot_table.parts_touched_by(with_reading_date(keyed(readings)))
-        merged = upsert(hot_table.read_all_columns(parts), last_delivered(readings, "source_file"))
-        hot_table.replace(parts, with_reading_date(merged), load_id)
+    readings = normalize_history(deliveries, keep=ORIGIN)
+    unusable = keyless(readings).write.format("parquet")
+    Folder(hot_table.spark, set_aside).write_once(load_id, unusable)
+    corrections = materialize(last_delivered(readings, "source_file"), "corrections")
+    parts = hot_table.parts_touched_by(with_reading_date(corrections))
+    stored = hot_table.read_all_columns(parts).drop("reading_date")
+    hot_table.replace(parts, upsert(stored, corrections), load_id)
 
     table = hot_table.with_columns("action string").read(with_load_id=True)
     action = F.when(F.col("load_id") == load_id, F.col("action")).otherwise(KEPT)

@@ -10,6 +10,8 @@ from fleetgauge.workspace import materialize
 
 KEPT = "kept"
 
+_COPIES_PER_BUNDLE = 100_000
+
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """One reading per host and time: the most complete, then the one with the greatest values.
@@ -41,11 +43,10 @@ def last_delivered(readings: DataFrame, delivery: str) -> DataFrame:
 def upsert(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Let each correction replace all stored readings with its key, or add it if there are none.
 
-    ``action`` tells which readings were ``updated``, ``inserted`` or ``kept``.
+    ``action`` tells which readings were ``updated``, ``inserted`` or ``kept``. Pass corrections
+    that have been written out: they are read twice, and only then can Spark split a skewed join.
     """
     key = list(READING_KEY)
-    # Spark can split a skewed join only if neither side comes straight from an aggregation.
-    corrections = materialize(corrections, "corrections")
     stored = with_finite_sensors(stored)
     known = stored.select(*key, F.lit("updated").alias("action")).distinct()
     applied = corrections.join(known, key, "left").fillna({"action": "inserted"})
@@ -53,6 +54,14 @@ def upsert(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     return kept.unionByName(applied, allowMissingColumns=True)
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times. Large counts are cut into bundles that different tasks unpack."""
+    bundles = F.sequence(F.col(count), F.lit(1), F.lit(-_COPIES_PER_BUNDLE))
+    copies = F.sequence(F.lit(1), F.least(count, F.lit(_COPIES_PER_BUNDLE)))
+    spread = rows.withColumn(count, F.explode(bundles)).repartition(*rows.columns)
+    return spread.withColumn(count, F.explode(copies)).drop(count)
+
+
 def serving_view(history: DataFrame, live: DataFrame) -> DataFrame:
     """All stored readings, plus the last line of each host and time that history does not know.
 

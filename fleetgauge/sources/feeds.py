@@ -32,6 +32,9 @@ class Feed:
     """How one site delivers its history. ``sensors`` is keyed by the columns of a reading.
 
     Without a ``schema``, the types are inferred, which costs an extra pass and rules out streaming.
+
+    With ``quoted_line_breaks``, a quoted CSV field may span lines. Spark cannot split such a file,
+    so parallelism then comes from the number of files.
     """
 
     name: str
@@ -42,6 +45,10 @@ class Feed:
     parse_time: Callable[[Column], Column]
     sensors: Mapping[str, SensorField]
     read_options: Mapping[str, str] = field(default_factory=dict)
+    quoted_line_breaks: bool = False
+
+    def reader_options(self) -> dict[str, str]:
+        return {**self.read_options, **({"multiLine": "true"} if self.quoted_line_breaks else {})}
 
 
 INDIA = Feed(
@@ -63,6 +70,7 @@ INDIA = Feed(
         # With a marker that no text uses, a quoted empty field stays empty and a bare one is null.
         "nullValue": "\0null\0",
     },
+    quoted_line_breaks=True,
 )
 
 US = Feed(
@@ -106,12 +114,14 @@ def _with_source_file(rows: DataFrame, folder: Folder) -> DataFrame:
 def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """All files in a folder or matching a pattern, each row with its ``source_file``."""
     reader = spark.read.options(recursiveFileLookup=True, inferSchema=feed.schema is None)
-    rows = reader.load(folder, feed.file_format, feed.schema, **feed.read_options)
+    rows = reader.load(folder, feed.file_format, feed.schema, **feed.reader_options())
     return _with_source_file(rows, Folder(spark, folder))
 
 
-def stream_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Like :func:`read_feed`, as a stream that yields each file once."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    rows = reader.load(folder, feed.file_format, feed.schema, **feed.read_options)
+def stream_feed(spark: SparkSession, feed: Feed, folder: str, bytes_per_batch: int) -> DataFrame:
+    """Like :func:`read_feed`, as a stream that yields each file once. A larger file comes alone."""
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch
+    )
+    rows = reader.load(folder, feed.file_format, feed.schema, **feed.reader_options())
     return _with_source_file(rows, Folder(spark, folder))
