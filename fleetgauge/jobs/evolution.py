@@ -1,72 +1,64 @@
-"""Widens the hot table when live lines bring sensors that it has no column for."""
+"""Batch loads that widen the hot table when they bring sensors that it has no column for."""
 
-from collections.abc import Sequence
+import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fleetgauge.functions.json_lines import PARSED, json_type
-from fleetgauge.functions.numbers import finite
+from fleetgauge.jobs.history import ORIGIN, store_run
 from fleetgauge.operators.decode import decode_live_lines
-from fleetgauge.schema import READING_COLUMNS, SENSORS
+from fleetgauge.operators.new_sensors import (
+    extra_fields,
+    live_extras,
+    stored_sensors,
+    with_sensor_columns,
+)
+from fleetgauge.operators.normalize import normalize_history
+from fleetgauge.schema import EXTRAS, READING_COLUMNS
+from fleetgauge.sources.archive import Archive
+from fleetgauge.sources.feeds import Deliveries
 from fleetgauge.sources.hot_table import ParquetHotTable
-from fleetgauge.workspace import cached
+from fleetgauge.workspace import materialize
 
-# Hosts choose the names, so in storage a prefix keeps them apart from the table's own columns.
-_STORED_PREFIX = "sensor_"
-
-# More new columns than this in one load mean that some agent is putting values into its keys.
-MAX_NEW_SENSORS = 5_000
-
-
-def _undeclared_numbers() -> Column:
-    """A line's undeclared keys that could name a sensor and hold a number, as a map to doubles."""
-
-    def is_sensor(key: Column, value: Column) -> Column:
-        well_named = ~key.isin(*READING_COLUMNS) & key.rlike(r"^[a-z0-9_]+\z")
-        return well_named & (json_type(value) == "number")
-
-    members = F.from_json("payload", "map<string, variant>")
-    numbers = F.map_filter(F.when(F.col("line_status") == PARSED, members), is_sensor)
-    return F.transform_values(numbers, lambda _, value: finite(value.try_cast("double")))
+log = logging.getLogger(__name__)
 
 
 def append_with_new_sensors(
     lines: DataFrame, hot_table: ParquetHotTable, load_id: str
 ) -> list[str]:
     """Append one reading per line, with a column for each new sensor. Returns their names."""
-    decoded = decode_live_lines(lines).select(*READING_COLUMNS, _undeclared_numbers().alias("more"))
-    with cached(decoded):
-        names = decoded.select(F.explode(F.map_keys("more"))).distinct()
-        sensors = sorted(name for (name,) in names.take(MAX_NEW_SENSORS + 1))
-        if len(sensors) > MAX_NEW_SENSORS:
-            raise ValueError(f"The lines bring more than {MAX_NEW_SENSORS} new sensors.")
-        columns = [F.col("more")[name].alias(_STORED_PREFIX + name) for name in sensors]
-        hot_table.append(decoded.select(*READING_COLUMNS, *columns), load_id)
+    decoded = materialize(decode_live_lines(lines).select(*READING_COLUMNS, live_extras()), "lines")
+    sensors, _ = extra_fields(decoded)
+    hot_table.append(with_sensor_columns(decoded, sensors), load_id)
     return sensors
 
 
-def widened_readings(hot_table: ParquetHotTable) -> DataFrame:
-    """All readings under one schema. A sensor is null in the loads that came before it."""
-    rows = hot_table.read_all_columns()
-    stored = sorted(name for name in rows.columns if name.startswith(_STORED_PREFIX))
-    added = [F.col(name).alias(name.removeprefix(_STORED_PREFIX)) for name in stored]
-    return rows.select(*READING_COLUMNS, *added)
+@dataclass(frozen=True)
+class Widening:
+    """What a load did: the sensors that are new to the table, and the fields without numbers."""
+
+    row_count: int
+    added: list[str]
+    left_out: list[str]
+
 
+def load_history_with_new_sensors(
+    deliveries: Deliveries, archive: Archive, hot_table: ParquetHotTable, run_id: str | None = None
+) -> Widening:
+    """Like ``load_history``, for feeds read with their ``extras``. Rows name their feed and file.
 
-def profile_sensors(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """How well each sensor column is filled, and with what, in one pass."""
+    A field that holds a number in some row becomes a column, unconverted and shared by all feeds.
+    """
+    readings = normalize_history(deliveries, keep=(*ORIGIN, EXTRAS))
+    sensors, left_out = extra_fields(readings)
+    added = sorted(set(sensors) - set(stored_sensors(hot_table.read_all_columns())))
+    row_count = store_run(with_sensor_columns(readings, sensors), archive, hot_table, run_id)
+    log.info("added the sensors %s and left out the fields %s", added, left_out)
+    return Widening(row_count, added, left_out)
 
-    def profile(sensor: str) -> Column:
-        value = finite(sensor)
-        return F.struct(
-            F.lit(sensor).alias("column_name"),
-            F.lit(sensor not in SENSORS).alias("is_new"),
-            F.count(value).alias("filled_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("avg_value"),
-        )
 
-    return readings.agg(F.array(*map(profile, sensors)).alias("all")).select(F.inline("all"))
+def widened_readings(hot_table: ParquetHotTable) -> DataFrame:
+    """All readings, with new sensors under their own names and null in the loads before them."""
+    rows = hot_table.read_all_columns()
+    sensors = stored_sensors(rows)
+    return rows.select(*READING_COLUMNS, *sensors.values()).toDF(*READING_COLUMNS, *sensors)

@@ -17,6 +17,9 @@ READING_KEY = ("host_id", "timestamp")
 SENSORS = ("temp_c", "cpu_load", "voltage", "power_watts")
 READING_COLUMNS = (*READING_KEY, *SENSORS)
 
+# The map in which a reading's undeclared fields travel until they become columns.
+EXTRAS = "extras"
+
 READING = StructType(
     [
         StructField("host_id", StringType()),

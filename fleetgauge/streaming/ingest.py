@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.times import utc_date, utc_hour_of_day
 from fleetgauge.operators.decode import decode_live_lines
+from fleetgauge.operators.new_sensors import extra_fields, live_extras, with_sensor_columns
 from fleetgauge.operators.readings import keyed
 from fleetgauge.operators.validate import validate_live_lines
 from fleetgauge.schema import READING_COLUMNS
 from fleetgauge.sources.archive import JSON_OPTIONS, Archive, new_run_id, stream_run
-from fleetgauge.sources.hot_table import HotTable
+from fleetgauge.sources.hot_table import HotTable, ParquetHotTable
 from fleetgauge.sources.table import ParquetTable
 from fleetgauge.streaming.backlog import Backlog, BatchWriter
 from fleetgauge.streaming.run import StreamRun
@@ -45,6 +46,9 @@ class LiveIngest:
 
     Where lines are numbered, the archive keeps their ``line_no``. ``clock_zone`` is the zone or
     offset in which hosts write their times.
+
+    With ``new_sensors``, an undeclared key that holds a number becomes a column of both sinks with
+    the batch that first brings it, and the hot table keeps ``line_no`` too.
     """
 
     def __init__(
@@ -55,20 +59,26 @@ class LiveIngest:
         run_id: str | None = None,
         keep_running: bool = False,
         clock_zone: str = "Z",
+        new_sensors: bool = False,
     ):
+        if new_sensors and not isinstance(hot_table, ParquetHotTable):
+            raise ValueError("Only a Parquet hot table can take new sensors.")
         self.hot_table = hot_table
         self.archive = archive
         self.run = run
         self.run_id = _settle_run_id(archive, run, run_id)
         self.keep_running = keep_running
         self.clock_zone = clock_zone
+        self.new_sensors = new_sensors
         self.backlog = Backlog(run.folder(archive.spark) / "backlog")
         self._load_id = run.load_ids(archive.spark)
         self._sinks: dict[str, BatchWriter] = {"hot": self._append, "archive": self._archive}
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         numbering = [name for name in lines.columns if name == "line_no"]
-        readings = decode_live_lines(lines, self.clock_zone).select(*numbering, *READING_COLUMNS)
+        extras = [live_extras()] if self.new_sensors else []
+        decoded = decode_live_lines(lines, self.clock_zone)
+        readings = decoded.select(*numbering, *READING_COLUMNS, *extras)
         return self.run.writer(readings).foreachBatch(self.write_batch).start()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,6 +86,8 @@ class LiveIngest:
             row_count = batch.count()
             if row_count == 0:
                 return
+            if self.new_sensors:
+                batch = with_sensor_columns(batch, extra_fields(batch)[0])
             outcomes = {sink: self._try_sink(sink, batch, batch_id) for sink in self._sinks}
             for sink, error in outcomes.items():
                 if error is None:
@@ -108,7 +120,8 @@ class LiveIngest:
             log.warning("%s has not caught up yet: %s", sink, error)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self.hot_table.append(batch.select(*READING_COLUMNS), self._load_id(batch_id))
+        rows = batch if self.new_sensors else batch.drop("line_no")
+        self.hot_table.append(rows, self._load_id(batch_id))
 
     def _archive(self, batch: DataFrame, batch_id: int) -> None:
         self.archive.write_batch(batch, stream_run(self.run_id), batch_id)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import epoch_to_timestamp
-from fleetgauge.jobs import history
+from fleetgauge.jobs import evolution, history
+from fleetgauge.operators.new_sensors import sensor_values
 from fleetgauge.operators.normalize import normalize_feed
 from fleetgauge.sources.archive import Archive
+from fleetgauge.sources.changing_feeds import read_feed_with_extras
 from fleetgauge.sources.dataset import deliveries
 from fleetgauge.sources.feeds import GERMANY, INDIA, US, Feed, SensorField, read_feed
 from fleetgauge.sources.hot_table import ParquetHotTable
@@ -108,6 +110,39 @@ def test_no_file_is_loaded_twice(spark, folders, hot_table, tmp_path, write, unf
     ]
 
 
+def test_waiting_files_are_loaded_in_bounded_batches(spark, hot_table, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(3):
+        (tmp_path / "in" / f"{number}.csv").write_text(f"{CSV_HEADER}\nIND-9,,{number},\n")
+    ledger = history.file_ledger(spark, f"{tmp_path}/ledger")
+    history.load_new_files({INDIA: f"{tmp_path}/in"}, hot_table, ledger, bytes_per_batch=10)
+    assert bag(hot_table.readings()) == Counter(reading("IND-9", None, n) for n in range(3))
+    assert len(hot_table.parts()) == 3
+
+
+def test_files_with_further_fields_widen_both_sinks(spark, folders, archive, hot_table):
+    header = 'fan,note,cpu_usage_percent,server_code,"Inlet, °C"'
+    (folders[INDIA] / "b [1].csv").write_text(f"{header}\n7,v2,5,IND-2,21.5\n7%,v2,,IND-3,\n")
+    (folders[US] / "b.json").write_text('{"fan": 0.5, "quoted": "12", "instance_id": "us-2"}')
+    wider = {"aux": [3], "note": ["4"], "node_name": ["DE-2"]}
+    pq.write_table(pa.table(wider), folders[GERMANY] / "b.parquet")
+    feeds = {feed: read_feed_with_extras(spark, feed, str(path)) for feed, path in folders.items()}
+
+    report = evolution.load_history_with_new_sensors(feeds, archive, hot_table, "one")
+
+    assert report == evolution.Widening(11, ["Inlet, °C", "aux", "fan"], ["note", "quoted"])
+    new = [reading("IND-2", None, load=5), *(reading(h, None) for h in ("IND-3", "us-2", "DE-2"))]
+    assert bag(hot_table.readings()) == Counter(FEED_READINGS + new)
+    for sink in (hot_table.read_all_columns(), spark.read.json(f"{archive.folder.path}/*_one")):
+        values = sensor_values(sink).select("host_id", "sensor_name", "sensor_value")
+        assert set(tuples(values.dropna())) == {
+            ("IND-2", "fan", 7),
+            ("IND-2", "Inlet, °C", 21.5),
+            ("us-2", "fan", 0.5),
+            ("DE-2", "aux", 3),
+        }
+
+
 def test_an_upsert_can_be_stopped_and_repeated(spark, feeds, hot_table, tmp_path):
     untouched = [reading("us-1", 86_400, 1), reading("other", 0, 2), reading(None, 0, 3)]
     stored = frame(spark, [*untouched, reading("us-1", 0, 99), reading("us-1", 0, 98)])

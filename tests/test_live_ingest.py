@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.operators.new_sensors import sensor_values
 from fleetgauge.plans.loading import snapshot_polling_log
 from fleetgauge.schema import NUMBERED_READING
 from fleetgauge.sources.archive import Archive
@@ -84,6 +85,19 @@ def test_a_restart_after_a_crash_loses_and_doubles_no_line(site, write, unfinish
     assert sorted(tuples(numbers)) == [(1,), (2,), (4,), (7,), (9,)]
 
 
+def test_a_later_sensor_widens_both_sinks_across_a_crash(spark, site):
+    later = [(7, at(5), payload(fan=3, note="x")), (8, at(6), payload(line_no=0.5, fan=None))]
+    with crash_after_write(3):
+        site.drain(FIRST, later, new_sensors=True)
+    site.drain([(9, at(7), payload())], new_sensors=True)
+
+    archived = spark.read.json(site.archive.folder.path, recursiveFileLookup=True)
+    expected = [(7, "fan", 3), (8, "line_no", 0.5), *((n, None, None) for n in (1, 2, 4, 9))]
+    for sink in (site.hot_table.read_all_columns(), archived):
+        values = sensor_values(sink).select("line_no", "sensor_name", "sensor_value")
+        assert bag(values) == Counter(expected)
+
+
 def test_by_default_a_failing_sink_stops_the_stream_after_the_other_is_written(site):
     with site.outage("hot"), pytest.raises(StreamingQueryException, match="down"):
         site.drain(FIRST)
