@@ -13,9 +13,10 @@ from fleetgauge.operators.hosts import hourly_rollup
 from fleetgauge.operators.merging import deduplicate
 from fleetgauge.operators.readings import keyless, with_reading_date
 from fleetgauge.operators.sketches import hourly_host_sketches
-from fleetgauge.sources.archive import Archive, json_writer
+from fleetgauge.sources.archive import RETENTION_RUN, Archive, json_writer
 from fleetgauge.sources.hot_table import ParquetHotTable
 from fleetgauge.sources.table import ParquetTable, new_load_id, partition_of
+from fleetgauge.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,18 +25,20 @@ def write_deduplicated(readings: DataFrame, cleaned: str, set_aside: str) -> Dat
     """Write one reading per host and time to a hot table at ``cleaned``, and return that.
 
     Readings without a host or time go to a table at ``set_aside``. Whatever an earlier run put
-    into the two tables is superseded. The job fails unless they account for every input row.
+    into the two tables is superseded, but only if the new rows account for every input row.
     """
     spark, load_id = readings.sparkSession, new_load_id("dedup")
     table = ParquetHotTable(spark, cleaned, "copies bigint, variants bigint")
     rest = ParquetTable(spark, set_aside, readings.schema)
-    table.replace(table.parts(), deduplicate(readings), load_id)
-    rest.replace(rest.parts(), keyless(readings), load_id)
 
-    result = table.read().drop("reading_date")
-    copies = result.select(F.zeroifnull(F.sum("copies"))).first()[0]
-    require_same_count("deduplication", readings.count(), copies + rest.read().count())
-    return result
+    def check(written: DataFrame) -> None:
+        copies = written.select(F.zeroifnull(F.sum("copies"))).first()[0]
+        require_same_count("deduplication", readings.count(), copies + unusable.count())
+
+    unusable = materialize(keyless(readings), "keyless")
+    table.replace(table.parts(), deduplicate(readings), load_id, check)
+    rest.replace(rest.parts(), unusable, load_id)
+    return table.read().drop("reading_date")
 
 
 def expire_readings(hot_table: ParquetHotTable, archive: Archive, cutoff: datetime) -> int:
@@ -69,7 +72,7 @@ def _move_to_archive(
     rows = hot_table.read_all_columns(parts)
     is_expired = F.col("timestamp") < cutoff
     expired = rows.where(is_expired)
-    run = f"retention_run_{load_id}"
+    run = RETENTION_RUN + load_id
     archive.folder.write_once(run, json_writer(expired).partitionBy("reading_date"))
 
     row_count = expired.count()
@@ -94,9 +97,8 @@ def compact_hot_table(hot_table: ParquetHotTable) -> int:
     folders_per_date = Counter(map(partition_of, parts))
     scattered = [part for part in parts if folders_per_date[partition_of(part)] > 1]
     if scattered:
-        rows = hot_table.read_all_columns(scattered).hint("rebalance", "reading_date")
-        in_time_order = rows.sortWithinPartitions("reading_date", "timestamp")
-        hot_table.replace(scattered, in_time_order, new_load_id("compaction"))
+        rows = hot_table.read_all_columns(scattered)
+        hot_table.replace(scattered, rows, new_load_id("compaction"))
     return len(scattered)
 
 

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.json_lines import CORRUPT, PARSED
 from fleetgauge.jobs.checks import require_same_count
+from fleetgauge.jobs.rollback import undone_runs
 from fleetgauge.operators.audit import distinct_archived, missing_from_hot, readings_worth_keeping
 from fleetgauge.operators.decode import archived_readings, decode_archive_lines
+from fleetgauge.operators.merging import repeat_rows
+from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import with_reading_date
 from fleetgauge.schema import ARCHIVE_LINE, READING_COLUMNS
-from fleetgauge.sources.archive import json_writer
+from fleetgauge.sources.archive import RETENTION_RUN, json_writer
 from fleetgauge.sources.hot_table import ParquetHotTable
 from fleetgauge.sources.table import ParquetTable, new_load_id
-from fleetgauge.workspace import cached, materialize
-
-_COPIES_PER_BUNDLE = 100_000
+from fleetgauge.workspace import materialize
 
 
 def replay_table(spark: SparkSession, path: str) -> ParquetHotTable:
@@ -37,45 +38,52 @@ def replay_archive(
     """Write the readings of ``runs``, by default of all, to ``table``, and corrupt lines aside.
 
     A run enters each table whole or not at all, so the runs that one holds are simply skipped.
-    Replay a stream's run only once it has ended.
+    Replay a stream's run only once it has ended. If an earlier replay has used some of the lines'
+    ids, all of them are moved past the ids in use.
     """
 
-    def is_new_to(target: ParquetTable) -> Column:
-        replayed = [run for (run,) in target.read().select("run_folder").distinct().collect()]
-        return ~F.col("run_folder").isin(replayed)
+    def replayed(target: ParquetTable) -> DataFrame:
+        return target.read().select("run_folder").distinct()
 
-    for_table, for_corrupt_lines = is_new_to(table), is_new_to(corrupt_lines)
-    is_chosen = F.lit(True) if runs is None else F.col("run_folder").isin(list(runs))
-    decoded = decode_archive_lines(lines.where(is_chosen & (for_table | for_corrupt_lines)))
+    def new_to(target: ParquetTable, rows: DataFrame) -> DataFrame:
+        return rows.join(replayed(target), "run_folder", "anti")
 
+    chosen = lines if runs is None else lines.where(F.col("run_folder").isin(list(runs)))
+    wanted = chosen.join(replayed(table).intersect(replayed(corrupt_lines)), "run_folder", "anti")
     load_id, is_corrupt = new_load_id("replay"), F.col("line_status") == CORRUPT
-    with cached(decoded.withColumn("line_text", F.when(is_corrupt, F.col("line_text")))) as rows:
-        readings = rows.where(for_table & (F.col("line_status") == PARSED))
-        table.append(readings.select(*READING_COLUMNS, "line_id", "run_folder"), load_id)
-        corrupt = rows.where(for_corrupt_lines & is_corrupt)
-        corrupt_lines.append(corrupt.select(ARCHIVE_LINE.names), load_id)
+    text = F.when(is_corrupt, F.col("line_text"))
+    rows = materialize(decode_archive_lines(wanted).withColumn("line_text", text), "replayed-lines")
+
+    readings = new_to(table, rows.where(F.col("line_status") == PARSED))
+    readings = readings.select(*READING_COLUMNS, "line_id", "run_folder")
+    table.append(_with_unused_ids(readings, table), load_id)
+    corrupt = new_to(corrupt_lines, rows.where(is_corrupt)).select(ARCHIVE_LINE.names)
+    corrupt_lines.append(_with_unused_ids(corrupt, corrupt_lines), load_id)
 
 
-def _repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row ``count`` times. Large counts are cut into bundles that different tasks unpack."""
-    bundles = F.sequence(F.col(count), F.lit(1), F.lit(-_COPIES_PER_BUNDLE))
-    copies = F.sequence(F.lit(1), F.least(count, F.lit(_COPIES_PER_BUNDLE)))
-    spread = rows.withColumn(count, F.explode(bundles)).repartition(*rows.columns)
-    return spread.withColumn(count, F.explode(copies)).drop(count)
+def _with_unused_ids(rows: DataFrame, target: ParquetTable) -> DataFrame:
+    used = target.read().select("line_id")
+    if rows.join(used, "line_id", "semi").isEmpty():
+        return rows
+    shift = used.select(F.max("line_id")).first()[0] + 1 - rows.select(F.min("line_id")).first()[0]
+    return rows.withColumn("line_id", F.col("line_id") + shift)
 
 
 def restore_missing(lines: DataFrame, hot_table: ParquetHotTable) -> DataFrame:
     """Append the archived readings that the hot table lacks. Returns them with their counts.
 
     Only the dates that the archive covers are read from the table. A second run appends nothing.
-    Readings that were expired or merged away on purpose also count as lacking, so pass only the
-    lines of the runs whose writes failed.
+    Neither a run that was undone comes back, nor what the retention runs among ``lines`` moved out.
+    Readings that an upsert merged away do, so then pass only the runs whose writes failed.
     """
-    archived = archived_readings(lines).select(*READING_COLUMNS)
-    with cached(archived):
-        stored = hot_table.read(hot_table.parts_touched_by(with_reading_date(archived)))
-        missing = materialize(missing_from_hot(stored, archived), "missing-readings")
-    hot_table.append(_repeat_rows(missing, "restored_copies"), new_load_id("restore"))
+    valid = lines.where(~F.col("run_folder").isin(undone_runs(hot_table)))
+    is_expired = F.col("run_folder").startswith(RETENTION_RUN).alias("is_expired")
+    found = materialize(archived_readings(valid).select(*READING_COLUMNS, is_expired), "archived")
+    archived = found.where("NOT is_expired")
+    stored = hot_table.read(hot_table.parts_touched_by(with_reading_date(archived)))
+    accounted_for = stack([stored, found.where("is_expired")])
+    missing = materialize(missing_from_hot(accounted_for, archived), "missing-readings")
+    hot_table.append(repeat_rows(missing, "restored_copies"), new_load_id("restore"))
     return missing
 
 
@@ -85,12 +93,11 @@ def compact_archive(lines: DataFrame, output: str) -> DataFrame:
     Spark sizes the files: a small date gets one, and a large one is split among tasks. The job
     fails unless the copies it recorded add up to the readings that it was given.
     """
-    with cached(readings_worth_keeping(lines)) as readings:
-        reading_count = readings.count()
-        compacted = distinct_archived(readings).hint("rebalance", "reading_date")
-        json_writer(compacted).partitionBy("reading_date").save(output)
+    readings = materialize(readings_worth_keeping(lines), "archived")
+    compacted = distinct_archived(readings).hint("rebalance", "reading_date")
+    json_writer(compacted).partitionBy("reading_date").save(output)
 
     stored = lines.sparkSession.read.schema(compacted.schema).json(output)
     copies = stored.select(F.zeroifnull(F.sum("copies"))).first()[0]
-    require_same_count("compaction", reading_count, copies)
+    require_same_count("compaction", readings.count(), copies)
     return stored.select(compacted.columns)

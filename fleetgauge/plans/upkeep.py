@@ -4,15 +4,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs import maintenance
+from fleetgauge.jobs import maintenance, rollback
 from fleetgauge.operators.audit import tier_summary
 from fleetgauge.operators.decode import decode_live_lines
 from fleetgauge.operators.merging import serving_view
 from fleetgauge.plans import sql
 from fleetgauge.plans.scratch import Scratch
-from fleetgauge.sources.dataset import live_lines, stored_readings
+from fleetgauge.sources.dataset import archive_lines, live_lines, stored_readings
 
 RETENTION_CUTOFF = datetime(2025, 11, 1, tzinfo=UTC)
+RUN_TO_UNDO = "batch_run_2025-11-03_02-07-44"
 
 
 def hot_table_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,20 @@ SELECT CASE WHEN timestamp < TIMESTAMP '2025-11-01' THEN 'archive' ELSE 'hot' EN
 FROM stored GROUP BY ALL"""
 
 
+def hot_table_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo one archived run in a copy of the hot table, and count each of its readings."""
+    hot_table = Scratch(spark, "rollback").hot_table_with(stored_readings(spark, data_dir))
+    return rollback.undo_run(archive_lines(spark, data_dir), RUN_TO_UNDO, hot_table)
+
+
+HOT_TABLE_RUN_ROLLBACK_SQL = f"""WITH {sql.STORED}, {sql.ARCHIVED}
+SELECT {sql.READING}, count(line_id) AS archived_copies,
+    least(archived_copies, count(*) - archived_copies) AS removed_copies,
+    count(*) - archived_copies - removed_copies AS remaining_copies
+FROM (FROM stored UNION ALL BY NAME FROM archived WHERE run_folder = '{RUN_TO_UNDO}')
+GROUP BY {sql.READING} HAVING archived_copies > 0"""
+
+
 def history_live_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and live readings as one table, in which history wins where both have a reading."""
     live = decode_live_lines(live_lines(spark, data_dir))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.operators.normalize import stack
 from fleetgauge.schema import ARCHIVE_LINE, READING
 from fleetgauge.sources.folders import Folder, checked_name
 from fleetgauge.workspace import no_rows
@@ -19,6 +18,9 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# How the folders begin that hold what retention moved out of the hot table.
+RETENTION_RUN = "retention_run_"
+
 
 def json_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("json").options(**JSON_OPTIONS)
@@ -61,13 +63,14 @@ class Archive:
 
     def lines(self, runs: Sequence[str] | None = None) -> DataFrame:
         """Every line as text, whatever wrote it. ``line_id`` is unique and ascends by run."""
-
-        def run_lines(run: str) -> DataFrame:
-            text = self.spark.read.text((self.folder / run).path, recursiveFileLookup=True)
-            return text.select(F.lit(run).alias("run_folder"), F.col("value").alias("line_text"))
-
-        runs = self.runs() if runs is None else runs
+        runs = list(self.runs() if runs is None else runs)
         if not runs:
             return no_rows(self.spark, ARCHIVE_LINE)
-        line_id = F.monotonically_increasing_id().alias("line_id")
-        return stack(map(run_lines, runs)).select(line_id, "*")
+        paths = [(self.folder / run).path for run in runs]
+        text = self.spark.read.text(paths, recursiveFileLookup=True)
+        run = F.substring_index(self.folder.relative(F.col("_metadata.file_path")), "/", 1)
+        # Spark numbers the rows of each partition within 33 bits.
+        ids_per_run = text.rdd.getNumPartitions() << 33
+        first_id = (F.array_position(F.lit(runs), run) - 1) * ids_per_run
+        line_id = first_id + F.monotonically_increasing_id()
+        return text.select(line_id, run, "value").toDF(*ARCHIVE_LINE.names)

@@ -2,11 +2,15 @@ import json
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs import evolution, maintenance, recovery
+from fleetgauge.jobs import evolution, maintenance, recovery, rollback
 from fleetgauge.jobs.checks import RowCountMismatch
+from fleetgauge.operators import merging
+from fleetgauge.operators.new_sensors import profile_sensors
+from fleetgauge.session import session_settings
 from fleetgauge.sources.archive import Archive
 from fleetgauge.sources.hot_table import ParquetHotTable
 from tests.faults import crash_after_write
@@ -74,6 +78,27 @@ def test_cleaning_a_cleaned_table_changes_no_reading(spark, hot_table, tmp_path)
     assert bag(once) == bag(twice) == Counter(OLD[1:] + NEW[:-1])
 
 
+def test_cleaning_publishes_nothing_if_the_counts_differ(spark, hot_table, tmp_path):
+    lossy = merging.deduplicate(hot_table.readings()).limit(1)
+    with patch.object(maintenance, "deduplicate", return_value=lossy):
+        with pytest.raises(RowCountMismatch):
+            maintenance.write_deduplicated(hot_table.readings(), f"{tmp_path}/hot", f"{tmp_path}/x")
+    assert bag(hot_table.readings()) == Counter(OLD + NEW)
+
+
+def test_a_rewrite_leaves_one_sorted_file_per_small_date(spark, tmp_path):
+    rows = frame(spark, [reading(f"h-{n % 7}", 997 * n, n) for n in range(250)])
+    uncoalesced = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, uncoalesced):
+        maintenance.write_deduplicated(rows, f"{tmp_path}/clean", f"{tmp_path}/aside")
+    files = list(tmp_path.glob("clean/*/*/*.parquet"))
+    times = [pq.ParquetFile(file).read()["timestamp"].to_pylist() for file in files]
+    assert len(files) == 3 and all(each == sorted(each) for each in times)
+
+
 def test_compaction_rewrites_only_the_dates_with_several_loads(spark, hot_table):
     hot_table.append(frame(spark, OLD[:1]), "more")
     assert maintenance.compact_hot_table(hot_table) == 2
@@ -100,6 +125,50 @@ def test_new_sensors_become_columns_that_are_null_in_older_rows(spark, hot_table
     assert found == {(5, None): 1, (None, 1.5): 1, (None, None): len(OLD + NEW) + 1}
 
 
+def test_a_line_with_thousands_of_new_sensors_is_loaded_and_profiled(spark, hot_table):
+    line = payload(**{f"s{number}": number for number in range(6000)})
+    lines = frame(spark, [(0, at(0), line)], "live_lines")
+    evolution.append_with_new_sensors(lines, hot_table, "wide")
+    profile = tuples(profile_sensors(hot_table.read_all_columns()).where("is_new"))
+    assert set(profile) == {(f"s{n}", True, 1, len(OLD + NEW), n, n, n) for n in range(6000)}
+
+
+def test_runs_replayed_one_by_one_keep_their_line_ids_apart(spark, archive, tmp_path):
+    table = recovery.replay_table(spark, f"{tmp_path}/table")
+    corrupt = recovery.corrupt_line_table(spark, f"{tmp_path}/corrupt")
+    for run in ("batch_run_1", "batch_run_2"):
+        archive.write_run(frame(spark, OLD), run)
+        recovery.replay_archive(archive.lines([run]), table, corrupt)
+    assert list(bag(table.read().select("line_id")).values()) == [1] * 2 * len(OLD)
+
+
+def test_restoring_brings_back_nothing_that_was_expired(spark, hot_table, archive):
+    archive.write_run(frame(spark, OLD + NEW), "batch_run_1")
+    maintenance.expire_readings(hot_table, archive, CUTOFF)
+    assert recovery.restore_missing(archive.lines(), hot_table).isEmpty()
+    assert bag(hot_table.readings()) == Counter(NEW)
+
+
+def test_a_run_is_undone_once_and_stays_undone(spark, hot_table):
+    hot_table.append(frame(spark, OLD).withColumn("sensor_fan", F.lit(7.0)), "more")
+    texts = [archived("a", -DAY, 1)] * 3 + [archived("a", 100, 3)] * 2 + ["{}", ""]
+    lines = archive_lines(spark, bad=[*texts, '{"host_id": "a", "temp_c": 5}'])
+    assert rollback.undo_run(lines, "no such/run", hot_table).isEmpty()
+    with crash_after_write(1, unfinished=True):
+        rollback.undo_run(lines, "bad", hot_table)
+
+    assert set(tuples(rollback.undo_run(lines, "bad", hot_table))) == {
+        (*OLD[0], 3, 3, 1),
+        (*NEW[0], 2, 1, 0),
+        (*NEW[2], 1, 1, 0),
+        (*reading(None, None), 1, 0, 0),
+    }
+    assert rollback.undo_run(lines, "bad", hot_table).where("removed_copies > 0").isEmpty()
+    assert recovery.restore_missing(lines, hot_table).isEmpty()
+    assert bag(hot_table.readings()) == Counter([OLD[0], OLD[2], OLD[2], NEW[1]])
+    assert hot_table.read_all_columns().where("host_id = 'b' AND sensor_fan = 7").count() == 1
+
+
 def test_replaying_a_run_again_adds_nothing(spark, tmp_path):
     # The cut-off lines are made up for this test.
     lines = archive_lines(spark, one=[archived("a", 0, 1), "", '{"host_id":"a'], two=["{}", "[1"])
@@ -116,7 +185,7 @@ def test_replaying_a_run_again_adds_nothing(spark, tmp_path):
 
 def test_restoring_appends_the_surplus_once(spark, hot_table):
     lines = archive_lines(spark, run=[archived("a", -DAY, 1)] * 7 + ["{}", archived("a", 100, 3)])
-    with patch.object(recovery, "_COPIES_PER_BUNDLE", 2):
+    with patch.object(merging, "_COPIES_PER_BUNDLE", 2):
         restored = recovery.restore_missing(lines, hot_table)
 
     assert bag(restored) == Counter([(*OLD[0], 5), (*reading(None, None), 1)])
