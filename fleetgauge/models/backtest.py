@@ -19,7 +19,7 @@ class Backtest:
     """A model's predictions, and how good they were on the test date."""
 
     predictions: DataFrame
-    metrics: Mapping[str, float | None]
+    metrics: Mapping[str, float | str | None]
 
     def report(self, folder: str) -> None:
         """Log the metrics and keep them in ``metrics.json``."""

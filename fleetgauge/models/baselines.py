@@ -3,10 +3,6 @@
 The scoring functions take a batch or a stream.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +10,9 @@ from fleetgauge.functions.numbers import exceeds, is_finite, varies
 from fleetgauge.models.regression import MIN_SAMPLES, load_temperature_spread
 from fleetgauge.operators.normalize import stack
 from fleetgauge.operators.readings import named, plausible, with_region
-from fleetgauge.session import session_settings, ship_with_tasks
+from fleetgauge.session import session_settings
 from fleetgauge.workspace import materialize
 
-ship_with_tasks(__name__)
-
 CLIP_DEVIATIONS = 3
 CLIP_SLACK = 0.000001
 MAX_CLIPS = 10
@@ -28,106 +22,61 @@ OUTLIER_SCORE = 13.8155
 
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-_CLIPPED = (
-    "host_id string, sample_count bigint, "
-    "rounds_used int, kept_count bigint, baseline_mean double, baseline_stddev double"
-)
-
-
-def _clip(values: np.ndarray, copies: np.ndarray) -> tuple[int, int, float, float]:
-    clips = 0
-    while True:
-        mean = np.average(values, weights=copies)
-        stddev = np.sqrt(np.average((values - mean) ** 2, weights=copies))
-        outlying = np.abs(values - mean) > CLIP_DEVIATIONS * stddev + CLIP_SLACK
-        if clips == MAX_CLIPS or not outlying.any():
-            return clips, copies.sum(), mean, stddev
-        clips, values, copies = clips + 1, values[~outlying], copies[~outlying]
-
-
-def _clip_each_host(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for hosts in batches:
-        yield pd.DataFrame(
-            (host, copies.sum(), *_clip(values, copies))
-            for host, values, copies in hosts.itertuples(index=False)
-        )
 
-
-def _clip_value_counts(temperatures: DataFrame) -> DataFrame:
-    """Clip in one pass, on how often each host gave each value."""
-    return (
-        temperatures.groupBy("host_id", "temp_c")
-        .count()
-        .groupBy("host_id")
-        .agg(F.collect_list(F.struct("temp_c", "count")).alias("counts"))
-        .select("host_id", "counts.temp_c", "counts.count")
-        .mapInPandas(_clip_each_host, _CLIPPED)
+def _spread(counts: DataFrame, clips: int) -> DataFrame:
+    """Each host's mean and deviation, from how often it gave each value."""
+    value, weight = F.col("temp_c"), F.col("count")
+    mean = F.sum(weight * value) / F.sum(weight)
+    variance = F.greatest(F.sum(weight * value * value) / F.sum(weight) - mean * mean, F.lit(0.0))
+    return counts.groupBy("host_id").agg(
+        F.lit(clips).alias("rounds_used"),
+        F.sum(weight).alias("kept_count"),
+        mean.alias("baseline_mean"),
+        F.when(varies(value), F.sqrt(variance)).otherwise(0.0).alias("baseline_stddev"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
     )
 
 
-def _clip_by_joins(temperatures: DataFrame) -> DataFrame:
-    """Clip with one aggregation per step, which never brings a host's values together."""
-    mean = F.col("baseline_mean")
+def clipped_baselines(readings: DataFrame) -> DataFrame:
+    """Each host's normal temperature and own alert limit, by repeated three-sigma clipping.
+
+    The readings are scanned once, for how often each host gave each value. Every step is an
+    aggregation of those counts for the hosts that still have outliers.
+    """
+    mean, value = F.col("baseline_mean"), F.col("temp_c")
     reach = CLIP_DEVIATIONS * F.col("baseline_stddev") + CLIP_SLACK
     has_outliers = F.greatest(F.col("highest") - mean, mean - F.col("lowest")) > reach
+    survives = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - mean) <= reach)
 
-    temperatures = materialize(temperatures, "varied-temperatures")
-    steps, remaining = [], temperatures
+    counts = named(readings).where(is_finite(value)).groupBy("host_id", "temp_c").count()
+    counts = materialize(counts, "temperature-counts")
+    steps, remaining = [], counts
     for clips in range(MAX_CLIPS + 1):
-        step = remaining.groupBy("host_id").agg(
-            F.lit(clips).alias("rounds_used"),
-            F.count("*").alias("kept_count"),
-            F.avg("temp_c").alias("baseline_mean"),
-            F.stddev_pop("temp_c").alias("baseline_stddev"),
-            F.min("temp_c").alias("lowest"),
-            F.max("temp_c").alias("highest"),
-        )
-        steps.append(materialize(step, "clipping-step"))
+        # The join feeds an aggregation by host, which keeps Spark from splitting it unasked.
+        with session_settings(readings.sparkSession, {_SPLIT_SKEWED_JOINS: "true"}):
+            steps.append(materialize(_spread(remaining, clips), "clipping-step"))
         unsettled = steps[-1].where(has_outliers)
         if unsettled.isEmpty():
             break
-        value = F.col("temp_c")
-        survives = value.between(F.col("lowest"), F.col("highest")) & (F.abs(value - mean) <= reach)
-        remaining = temperatures.join(unsettled, "host_id").where(survives)
+        remaining = counts.join(unsettled, "host_id").where(survives)
 
     last = F.max(F.struct("rounds_used", "kept_count", "baseline_mean", "baseline_stddev"))
     return (
         stack(steps)
         .groupBy("host_id")
         .agg(F.max("kept_count").alias("sample_count"), last.alias("last"))
+        .where(F.col("sample_count") >= MIN_SAMPLES)
         .select("host_id", "sample_count", "last.*")
-    )
-
-
-def clipped_baselines(readings: DataFrame, max_values_in_task: int = 50_000) -> DataFrame:
-    """Each host's normal temperature and own alert limit, by repeated three-sigma clipping.
-
-    A sensor gives few distinct values, so their counts per host are small enough to clip in one
-    pass. A host with more than about ``max_values_in_task`` gets the same result from joins.
-    """
-    temperatures = named(readings).where(is_finite("temp_c")).select("host_id", "temp_c")
-    varied = (
-        temperatures.groupBy("host_id")
-        .agg(F.approx_count_distinct("temp_c", rsd=0.2).alias("values"))
-        .where(F.col("values") > max_values_in_task)
-    )
-    varied = materialize(varied, "varied-hosts")
-    if varied.isEmpty():
-        clipped = _clip_value_counts(temperatures)
-    else:
-        # Each join here feeds an aggregation by host, which keeps Spark from splitting it unasked.
-        with session_settings(readings.sparkSession, {_SPLIT_SKEWED_JOINS: "true"}):
-            usual = _clip_value_counts(temperatures.join(varied, "host_id", "left_anti"))
-            others = _clip_by_joins(temperatures.join(varied, "host_id", "semi"))
-            clipped = materialize(usual.unionByName(others), "baselines")
-    return clipped.where(F.col("sample_count") >= MIN_SAMPLES).select(
-        "host_id",
-        "rounds_used",
-        "kept_count",
-        (F.col("sample_count") - F.col("kept_count")).alias("dropped_count"),
-        "baseline_mean",
-        "baseline_stddev",
-        (F.col("baseline_mean") + CLIP_DEVIATIONS * F.col("baseline_stddev")).alias("upper_limit"),
+        .select(
+            "host_id",
+            "rounds_used",
+            "kept_count",
+            (F.col("sample_count") - F.col("kept_count")).alias("dropped_count"),
+            "baseline_mean",
+            "baseline_stddev",
+            (mean + CLIP_DEVIATIONS * F.col("baseline_stddev")).alias("upper_limit"),
+        )
     )
 
 

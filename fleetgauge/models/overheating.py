@@ -13,9 +13,6 @@ from fleetgauge.workspace import materialize
 
 FEATURES = ("max_temp_c", "last_temp_c", "rise", "usual_next_max")
 
-# With fewer examples of either outcome, the temperature alone ranks hosts better than a fit.
-MIN_EXAMPLES = 10
-
 
 def overheating_cases(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -> DataFrame:
     """Each hour in which a host stayed within the limit and which the next hour's readings follow.
@@ -50,17 +47,18 @@ def overheating_cases(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) ->
     )
 
 
-def _fit_log_odds(training: DataFrame, limits: Thresholds) -> Column:
-    """The model as a plain expression, so that scoring needs nothing but Spark SQL."""
+def _fit_log_odds(training: DataFrame, limits: Thresholds) -> tuple[str, Column]:
+    """The model's name, and the model as an expression that needs nothing but Spark SQL."""
     outcome = F.col("overheated_next")
-    if min(training.select(F.count_if(outcome), F.count_if(~outcome)).first()) < MIN_EXAMPLES:
-        return (F.col("max_temp_c") - limits.temp_c) / 5
+    if not all(training.select(F.count_if(outcome), F.count_if(~outcome)).first()):
+        return "distance_from_limit", (F.col("max_temp_c") - limits.temp_c) / 5
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = assembler.transform(training).withColumn("label", outcome.cast("double"))
     model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
     weights = zip(FEATURES, model.coefficients.toArray().tolist())
-    return model.intercept + sum(F.col(feature) * weight for feature, weight in weights)
+    log_odds = model.intercept + sum(F.col(feature) * weight for feature, weight in weights)
+    return "logistic_regression", log_odds
 
 
 def _areas_under_roc(cases: DataFrame, *scores: str) -> dict[str, float | None]:
@@ -82,10 +80,14 @@ def _areas_under_roc(cases: DataFrame, *scores: str) -> dict[str, float | None]:
 
 
 def predict_overheating(readings: DataFrame, limits: Thresholds = ALERT_LIMITS) -> Backtest:
-    """Score the cases of the last date with a logistic regression on the earlier ones."""
+    """Score the cases of the last date with a logistic regression on the earlier ones.
+
+    Nothing can be fitted unless those have both outcomes. The metrics name the ``model`` used.
+    """
     cases = materialize(overheating_cases(readings, limits), "overheating-cases")
     on_test_date = slot_number("hour_start", DAY) == last_day(cases, "hour_start")
-    log_odds = _fit_log_odds(cases.where(~on_test_date), limits)
+    model, log_odds = _fit_log_odds(cases.where(~on_test_date), limits)
     scored = cases.where(on_test_date).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
     predictions = scored.select("host_id", "hour_start", "max_temp_c", "overheated_next", "risk")
-    return Backtest(predictions, _areas_under_roc(predictions, "risk", "max_temp_c"))
+    areas = _areas_under_roc(predictions, "risk", "max_temp_c")
+    return Backtest(predictions, {"model": model, **areas})

@@ -4,14 +4,12 @@ A tree halves the hosts again and again at the median of a random direction, and
 only with the few hundred in its leaf. Several trees make up for the neighbors that one separates
 (Dasgupta and Sinha, "Randomized partition trees for exact nearest neighbor search", 2013).
 
-The top of each tree is grown from a sample of bounded size, and shuffles the hosts into equal
-cells. A task grows the rest within its cell. Equal curves are told apart by a hash of the host's
-name, so a crowd of clones is halved like any other.
+Spark divides the hosts into cells, and those again, by splits that are grown from a sample of each
+cell, until one task can grow the rest within its cell. Equal curves are told apart by a hash of the
+host's name, so a crowd of clones is halved like any other.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +27,10 @@ ship_with_tasks(__name__)
 
 HOURS = 24
 SAMPLES_PER_CELL = 32
-MAX_TOP_DEPTH = 12
+LEVELS_PER_PASS = 8
+HOSTS_PER_TASK = 100_000
+
+_PLACED = "host_id string, curve array<double>, draw double, cell bigint"
 
 
 class _Tree(NamedTuple):
@@ -56,7 +57,7 @@ def _depth(host_count: int, leaf_size: int) -> int:
 
 
 def _grow(points: np.ndarray, depth: int, seed: int) -> _Tree:
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(int(seed) % 2**64)
     tree = _Tree(np.ones((2**depth, HOURS + 1)), np.zeros(2**depth))
     members = {1: points}
     for node in range(1, 2**depth):
@@ -70,11 +71,29 @@ def _grow(points: np.ndarray, depth: int, seed: int) -> _Tree:
     return tree
 
 
-def _with_cells(batches: Iterator[pd.DataFrame], forest: list[_Tree]) -> Iterator[pd.DataFrame]:
-    for hosts in batches:
-        points = _points(hosts)
-        for number, tree in enumerate(forest):
-            yield hosts.assign(cell=tree.leaves(points) * len(forest) + number)
+def _divided(placed: DataFrame, largest: int, leaf_size: int) -> DataFrame:
+    """Move each host some levels down from its cell, of which the ``largest`` has so many hosts."""
+    levels = min(_depth(largest, leaf_size), LEVELS_PER_PASS)
+    parts = math.ceil(largest / HOSTS_PER_TASK)
+
+    def descend(hosts: pd.DataFrame, sample: pd.DataFrame) -> pd.DataFrame:
+        if hosts.empty or sample.empty:
+            return hosts.drop(columns="part").assign(leaf=1)
+        depth = min(levels, _depth(len(sample), SAMPLES_PER_CELL // 2))
+        tree = _grow(_points(sample.sort_values("host_id")), depth, seed=hosts["cell"].iloc[0])
+        return hosts.drop(columns="part").assign(leaf=tree.leaves(_points(hosts)))
+
+    # Each part of a cell gets the whole sample, and so grows the same splits.
+    is_drawn = F.pmod(F.xxhash64("cell", "host_id"), F.lit(largest)) < SAMPLES_PER_CELL << levels
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    samples = placed.where(is_drawn).toDF(*placed.columns).withColumn("part", every_part)
+    hosts = placed.withColumn("part", F.pmod(F.hash("host_id"), F.lit(parts)))
+    moved = (
+        hosts.groupBy("cell", "part")
+        .cogroup(samples.groupBy("cell", "part"))
+        .applyInPandas(descend, f"{_PLACED}, leaf bigint")
+    )
+    return materialize(moved.withColumn("cell", F.xxhash64("cell", "leaf")).drop("leaf"), "cells")
 
 
 def _nearest_in_leaf(hosts: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -117,23 +136,18 @@ def nearest_peers(
     """Each host's ``count`` peers, ranked by true distance. Only their choice is approximate."""
     draw = F.pmod(F.xxhash64("host_id"), F.lit(2**40)) / 2**40
     hosts = materialize(curves.withColumn("draw", draw), "load-curves")
-    host_count = hosts.count()
-
-    depth = min(_depth(host_count, leaf_size), MAX_TOP_DEPTH)
-    sample = np.empty((0, HOURS + 1))
-    if depth:
-        drawn = hosts.where(F.col("draw") < SAMPLES_PER_CELL * 2**depth / host_count)
-        sample = _points(drawn.toArrow().to_pandas().sort_values("host_id"))
-    forest = [_grow(sample, depth, seed) for seed in range(trees)]
+    placed = hosts.withColumn("cell", F.explode(F.lit(list(range(trees))).cast("array<bigint>")))
+    largest = hosts.count()
+    while largest > 2 * max(leaf_size, SAMPLES_PER_CELL):
+        placed = _divided(placed, largest, leaf_size)
+        largest = placed.groupBy("cell").count().select(F.max("count")).first()[0]
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
         return _nearest_in_cell(cell, count, leaf_size)
 
-    placed = "host_id string, curve array<double>, draw double, cell bigint"
     nearest_first = Window.partitionBy("host_id").orderBy("distance", "peer_id")
     return (
-        hosts.mapInPandas(partial(_with_cells, forest=forest), placed)
-        .groupBy("cell")
+        placed.groupBy("cell")
         .applyInPandas(search, "host_id string, peer_id string, distance double")
         .repartition("host_id")
         .groupBy("host_id", "peer_id")

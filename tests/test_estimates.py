@@ -123,9 +123,10 @@ def test_peers_of_the_fleet(spark, data_dir):
     assert_good_peers(models.approx_similar_hosts(spark, data_dir), curves)
 
 
-@pytest.mark.parametrize("top_depth", [2, peers.MAX_TOP_DEPTH])
-def test_peers_among_many_hosts_of_which_a_third_are_clones(spark, monkeypatch, top_depth):
-    monkeypatch.setattr(peers, "MAX_TOP_DEPTH", top_depth)
+@pytest.mark.parametrize("levels", [2, peers.LEVELS_PER_PASS])
+def test_peers_among_many_hosts_of_which_a_third_are_clones(spark, monkeypatch, levels):
+    monkeypatch.setattr(peers, "LEVELS_PER_PASS", levels)
+    monkeypatch.setattr(peers, "HOSTS_PER_TASK", 1000)
     dice = np.random.default_rng(5)
     level, swing, phase = dice.uniform([20, 0, 0], [70, 20, 6.3], (2000, 3)).T[:, :, None]
     waves = level + swing * np.sin(np.arange(24) / 3.8 + phase) + dice.normal(size=(2000, 24))
