@@ -1,10 +1,13 @@
 """Trouble that the hosts of a rack share."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.graphs import local_roots
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.functions.hosts import rack_of
 from fleetgauge.functions.times import MINUTE, seconds_between, slot_number, slot_start
@@ -37,9 +40,10 @@ def co_overheating_pairs(
         .where(F.col("hot_slots") >= min_shared)
         .withColumn("rack", rack_of("host_id"))
     )
+    hot = materialize(hot, "hot-slots")
     crowds = hot.groupBy("rack", "slot").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_size)
-    members = hot.join(crowds, ["rack", "slot"])
+    members = materialize(hot.join(crowds, ["rack", "slot"]), "hot-together")
 
     def side(suffix: str, own_block: str, other_block: str) -> DataFrame:
         return members.select(
@@ -67,25 +71,15 @@ def co_overheating_pairs(
     )
 
 
-def _first_connected_slots(slots: np.ndarray, links: np.ndarray) -> list[int]:
-    """For each slot, the earliest slot of its component. ``links`` lists each slot's neighbors."""
-    parent = {slot: slot for slot in slots.tolist()}
-
-    def root(slot: int) -> int:
-        while parent[slot] != slot:
-            parent[slot] = parent[parent[slot]]
-            slot = parent[slot]
-        return slot
-
-    for slot, neighbors in zip(parent, links):
-        for neighbor in neighbors.tolist():
-            first, second = sorted((root(slot), root(neighbor)))
-            parent[second] = first
-    return [root(slot) for slot in parent]
-
-
-def _label_components(slots: pd.Series, links: pd.Series) -> pd.Series:
-    return pd.Series(map(_first_connected_slots, slots, links))
+def _first_connected_bursts(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each linked burst, the earliest one connected with it. A row has a stretch's links."""
+    for batch in stretches:
+        row, links = batch["links"].value_parent_indices(), batch["links"].flatten()
+        ends = [np.column_stack([row, links.field(end)]) for end in ("burst", "link")]
+        bursts, numbers = np.unique(np.concatenate(ends), axis=0, return_inverse=True)
+        first = local_roots(len(bursts), *numbers.reshape(2, -1))
+        columns = [batch["rack"].take(bursts[:, 0]), bursts[:, 1], bursts[first, 1]]
+        yield pa.record_batch(columns, ["rack", "burst", "incident"])
 
 
 def incidents(
@@ -99,18 +93,21 @@ def incidents(
     Points are linked within ``host_gap_seconds`` on one host or ``rack_gap_seconds`` in one rack.
     Incidents of a rack can interleave, so this is a search for connected components.
 
-    All points of a rack within one slot of the shorter length are linked, so the graph shrinks
-    to one node per slot. That leaves a rack a few hundred nodes a day, however many hosts and
-    points it has, and one pass labels chains of any length.
+    Links within the rack alone chain its points into bursts, which a window finds. Only a host that
+    is anomalous in two bursts can join them, and never across a silence of the whole rack. So the
+    search sees just those links, one unbroken stretch at a time.
     """
-    by_host = Window.partitionBy("host_id").orderBy("slot")
-    by_rack = Window.partitionBy("rack").orderBy("slot")
+    span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    points = F.sum("point_count").alias("point_count")
 
-    def link_to_previous(in_order: Window, gap_seconds: int):
-        gap = seconds_between(F.lag("ended_at").over(in_order), "started_at")
-        return F.when(gap <= gap_seconds, F.lag("slot").over(in_order))
+    def follows(in_order: Window, gap_seconds: int) -> Column:
+        return seconds_between(F.lag("ended_at").over(in_order), "started_at") <= gap_seconds
+
+    def first_slot_of_chain(gap_seconds: int) -> Column:
+        by_rack = Window.partitionBy("rack").orderBy("slot")
+        opening = F.when(follows(by_rack, gap_seconds), None).otherwise(F.col("slot"))
+        return F.max(opening).over(by_rack)
 
-    span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     host_slots = (
         keyed(readings)
         .where(limits.anomalous())
@@ -120,25 +117,34 @@ def incidents(
             F.max("timestamp").alias("ended_at"),
             F.count_distinct("timestamp").alias("point_count"),
         )
-        .withColumn("link", link_to_previous(by_host, host_gap_seconds))
         .withColumn("rack", rack_of("host_id"))
     )
     host_slots = materialize(host_slots, "anomalous-slots")
+    bursts = host_slots.groupBy("rack", "slot").agg(*span).select(
+        "rack",
+        "slot",
+        first_slot_of_chain(rack_gap_seconds).alias("burst"),
+        first_slot_of_chain(max(host_gap_seconds, rack_gap_seconds)).alias("stretch"),
+    )
 
-    rack_link = F.array_compact(F.array(link_to_previous(by_rack, rack_gap_seconds)))
-    label = F.pandas_udf(_label_components, "array<bigint>")
+    by_host = Window.partitionBy("host_id").orderBy("burst")
+    link = F.when(follows(by_host, host_gap_seconds), F.lag("burst").over(by_host))
+    visits = (
+        host_slots.join(bursts, ["rack", "slot"])
+        .groupBy("host_id", "rack", "stretch", "burst")
+        .agg(*span, points)
+        .withColumn("link", link)
+    )
+    visits = materialize(visits, "host-bursts")
     labels = (
-        host_slots.groupBy("rack", "slot")
-        .agg(*span, F.collect_set("link").alias("links"))
-        .withColumn("links", F.concat("links", rack_link))
-        .groupBy("rack")
-        .agg(F.collect_list(F.struct("slot", "links")).alias("nodes"))
-        .select("rack", "nodes.slot", label("nodes.slot", "nodes.links").alias("incident"))
-        .select("rack", F.inline(F.arrays_zip("slot", "incident")))
+        visits.where(F.col("link").isNotNull())
+        .groupBy("rack", "stretch")
+        .agg(F.collect_set(F.struct("burst", "link")).alias("links"))
+        .mapInArrow(_first_connected_bursts, "rack string, burst bigint, incident bigint")
     )
-    points = F.sum("point_count").alias("point_count")
     return (
-        host_slots.join(labels, ["rack", "slot"])
+        visits.join(labels, ["rack", "burst"], "left")
+        .withColumn("incident", F.coalesce("incident", "burst"))
         .groupBy("rack", "incident", "host_id")
         .agg(*span, points)
         .groupBy("rack", "incident")
