@@ -1,8 +1,6 @@
 """Heat that a host's load does not explain: sudden across a rack, or creeping up over days."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
@@ -19,9 +17,6 @@ WARM_EXCESS = 8.0
 # The load assumed for a reading without one.
 ASSUMED_LOAD = 50.0
 
-# Earlier times come from a clock that was reset, and one of them would outweigh a whole series.
-CLOCKS_SET_SINCE = datetime(2000, 1, 1, tzinfo=UTC)
-
 
 def excess_heat(
     readings: DataFrame, history: DataFrame, slot_seconds: int, limits: Thresholds = ALERT_LIMITS
@@ -65,26 +60,48 @@ def cooling_failures(
     return sessionize(slots, slot_seconds, {"warm_hosts": F.max, "peak_excess_c": F.max}, "rack")
 
 
-def drifting_hosts(readings: DataFrame, min_drift: float = 1.0, min_days: float = 2.0) -> DataFrame:
+def drifting_hosts(readings: DataFrame, min_drift: float = 1.0, min_days: int = 3) -> DataFrame:
     """Hosts whose temperature changes by more than ``min_drift`` degrees a day at equal load.
 
-    The drift is the coefficient of time in a least-squares fit on time and load, so a host that is
-    merely getting busier does not count.
+    The effect of load is learned within days and taken out of each day's mean, so a host that is
+    merely getting busier does not count. The drift is the median slope from one such day to the
+    next, each weighted by the smaller day's readings. Stray times thus cannot hide it.
     """
-    day = F.col("timestamp").cast("double") / DAY
-    days_per_load = F.when(varies("cpu_load"), F.regr_slope(day, "cpu_load")).otherwise(0.0)
-    drift = F.try_divide(
-        F.covar_pop(day, "temp_c") - days_per_load * F.covar_pop("cpu_load", "temp_c"),
-        F.var_pop(day) - days_per_load * F.covar_pop(day, "cpu_load"),
+    time = F.col("timestamp").cast("double") / DAY
+    weight = F.when(varies("cpu_load"), F.count("*")).otherwise(0)
+    days = (
+        plausible(keyed(readings), "temp_c", "cpu_load")
+        .groupBy("host_id", slot_number("timestamp", DAY))
+        .agg(
+            F.count("*").alias("samples"),
+            F.avg(time).alias("time"),
+            F.avg("temp_c").alias("temp"),
+            F.avg("cpu_load").alias("load"),
+            (weight * F.covar_pop("cpu_load", "temp_c")).alias("covariation"),
+            (weight * F.var_pop("cpu_load")).alias("variation"),
+        )
+    )
+    host = Window.partitionBy("host_id")
+
+    def change(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(host.orderBy("time"))
+
+    within_days = F.try_divide(F.sum("covariation").over(host), F.sum("variation").over(host))
+    load_range = F.max("load").over(host) - F.min("load").over(host)
+    between_days = F.when(exceeds(load_range, 0), F.regr_slope("temp", "load").over(host))
+    per_load = F.coalesce(within_days, between_days, F.lit(0.0))
+    slopes = days.select(
+        "host_id",
+        "samples",
+        F.try_divide(change("temp") - per_load * change("load"), change("time")).alias("slope"),
+        F.least("samples", F.col("samples") - change("samples")).alias("support"),
     )
     return (
-        plausible(keyed(readings), "temp_c", "cpu_load")
-        .where(F.col("timestamp") >= CLOCKS_SET_SINCE)
-        .groupBy("host_id")
+        slopes.groupBy("host_id")
         .agg(
-            F.count("*").alias("sample_count"),
-            (F.max(day) - F.min(day)).alias("days"),
-            drift.alias("drift_c_per_day"),
+            F.sum("samples").alias("sample_count"),
+            F.count("*").alias("days"),
+            F.percentile("slope", 0.5, F.col("support")).alias("drift_c_per_day"),
         )
         .where((F.col("sample_count") >= MIN_SAMPLES) & (F.col("days") >= min_days))
         .where(exceeds(F.abs("drift_c_per_day"), min_drift))

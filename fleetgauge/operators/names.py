@@ -1,10 +1,12 @@
 """Host names that do not stand for exactly one machine, and so distort every report per host."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.hosts import classify_region
-from fleetgauge.operators.readings import named, reporting_hours
+from fleetgauge.functions.times import HOUR, seconds_between, slot_number
+from fleetgauge.operators.readings import keyed, named, with_finite_sensors
+from fleetgauge.schema import READING_COLUMNS, READING_KEY
 from fleetgauge.workspace import materialize
 
 
@@ -30,16 +32,38 @@ def name_variants(readings: DataFrame) -> DataFrame:
     )
 
 
-def shared_names(readings: DataFrame, min_machines: int = 3) -> DataFrame:
-    """Names that report at least ``min_machines`` times as often as is usual in the fleet.
+def shared_names(readings: DataFrame, min_rival_share: float = 0.3) -> DataFrame:
+    """Names behind which several machines report, with an estimate of how many.
 
-    The rate counts only the hours in which a name reported. A load that went in twice merely
-    doubles it.
+    Exact repeats are dropped first. One machine, however often it reports, then gives one reading
+    at a time, evenly spaced. A reading is a *rival* if it shares its time with another, comes well
+    before its turn, or swings back to the temperature before last. A name is shared if rivals keep
+    coming and it reports at least half as often again as is usual in the fleet.
     """
-    rate = F.col("readings_per_hour")
-    per_hour = F.sum("reading_count") / F.sum(F.bit_count("hours"))
-    rates = reporting_hours(readings).groupBy("host_id").agg(per_hour.alias("readings_per_hour"))
-    rates = materialize(rates, "reporting-rates")
-    machines = rate / rates.select(F.mode(F.round(rate), deterministic=True)).scalar()
-    shared = rates.withColumn("estimated_machines", F.round(machines).cast("long"))
-    return shared.where(machines >= min_machines)
+    hour = Window.partitionBy("host_id", "hour")
+    in_order = hour.orderBy("timestamp")
+
+    def change(steps: int) -> Column:
+        return F.abs(F.col("temp_c") - F.lag("temp_c", steps).over(in_order))
+
+    gap = seconds_between(F.lag("timestamp").over(in_order), "timestamp")
+    is_rival = (F.col("gap") < 0.75 * F.avg("gap").over(hour)) | (change(1) > 4 * change(2) + 5)
+    rates = (
+        with_finite_sensors(keyed(readings))
+        .select(*READING_COLUMNS)
+        .distinct()
+        .groupBy(*READING_KEY, slot_number("timestamp", HOUR).alias("hour"))
+        .agg(F.count("*").alias("readings"), F.max("temp_c").alias("temp_c"))
+        .withColumn("gap", gap)
+        .withColumn("rivals", F.col("readings") - F.when(is_rival, 0).otherwise(1))
+        .groupBy("host_id")
+        .agg(
+            (F.sum("readings") / F.count_if(F.col("gap").isNull())).alias("readings_per_hour"),
+            (F.sum("rivals") / F.sum("readings")).alias("rival_share"),
+        )
+    )
+    rates, rate = materialize(rates, "reporting-rates"), F.col("readings_per_hour")
+    has_rivals = F.col("rival_share") >= min_rival_share
+    usual = rates.where(~has_rivals).select(F.mode(F.round(rate), deterministic=True)).scalar()
+    shared = rates.withColumn("estimated_machines", F.round(rate / usual).cast("long"))
+    return shared.where(has_rivals & (F.coalesce("estimated_machines", F.lit(2)) >= 2))

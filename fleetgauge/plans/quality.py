@@ -87,15 +87,25 @@ QUALIFY host_id <> usual_host_id"""
 
 
 def shared_host_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that report so often that several machines must be behind them, and about how many."""
+    """Names under which different readings keep crowding each other, and of how many machines."""
     return names.shared_names(stored_readings(spark, data_dir))
 
 
-SHARED_HOST_NAMES_SQL = f"""WITH {sql.STORED}, rates AS (
-    SELECT host_id, count(*) / count(DISTINCT date_trunc('hour', timestamp)) AS readings_per_hour
-    FROM stored WHERE {sql.KEYED} GROUP BY host_id),
+SHARED_HOST_NAMES_SQL = f"""WITH {sql.STORED}, points AS (
+    SELECT host_id, timestamp, date_trunc('hour', timestamp) AS hour, count(*) AS n,
+        max(temp_c) AS t
+    FROM (SELECT DISTINCT {sql.READING} FROM stored WHERE {sql.KEYED}) GROUP BY ALL),
+steps AS (
+    SELECT *, epoch(timestamp - lag(timestamp) OVER w) AS gap,
+        abs(t - lag(t) OVER w) > 4 * abs(t - lag(t, 2) OVER w) + 5 AS swings
+    FROM points WINDOW w AS (PARTITION BY host_id, hour ORDER BY timestamp)),
+rates AS (
+    SELECT host_id, sum(n) / count(DISTINCT hour) AS readings_per_hour,
+        sum(n - if(gap < 0.75 * turn OR swings, 0, 1)) / sum(n) AS rival_share
+    FROM (SELECT *, avg(gap) OVER (PARTITION BY host_id, hour) AS turn FROM steps)
+    GROUP BY host_id),
 usual AS (
-    SELECT round(readings_per_hour) AS rate FROM rates
+    SELECT round(readings_per_hour) AS rate FROM rates WHERE rival_share < 0.3
     GROUP BY rate ORDER BY count(*) DESC, rate LIMIT 1)
 SELECT *, round(readings_per_hour / (FROM usual))::BIGINT AS estimated_machines
-FROM rates WHERE readings_per_hour >= 3 * (FROM usual)"""
+FROM rates WHERE rival_share >= 0.3 AND coalesce(readings_per_hour >= 1.5 * (FROM usual), true)"""

@@ -49,8 +49,7 @@ def test_clipped_baselines(spark, data_dir):
     assert_close(found, clip_plainly(stored(data_dir)))
 
 
-@pytest.mark.parametrize("max_values_in_task", [10, 50_000])
-def test_clipping_by_joins_and_in_one_pass_agree_and_stop_after_ten(spark, max_values_in_task):
+def test_clipping_stops_after_ten_steps(spark):
     temps = {
         "tail": [50 + n / 100 for n in range(40)] + [10.0**power for power in range(3, 16)],
         "even": [float(n) for n in range(100)],
@@ -58,7 +57,7 @@ def test_clipping_by_joins_and_in_one_pass_agree_and_stop_after_ten(spark, max_v
         "short": [1.0] * 29,
     }
     rows = frame(spark, [reading(host, None, temp) for host in temps for temp in temps[host]])
-    found = {host: rest for host, *rest in tuples(clipped_baselines(rows, max_values_in_task))}
+    found = {host: rest for host, *rest in tuples(clipped_baselines(rows))}
     assert_close(found, clip_plainly(records(rows)))
     assert found["tail"][:3] == [10, 43, 10]
 
@@ -199,6 +198,13 @@ def test_drift_is_what_remains_at_equal_load(spark):
     assert tuples(found.select("host_id", "drift_c_per_day")) == [("dusty", pytest.approx(2))]
 
 
+@pytest.mark.parametrize("days_back", [9436, 20_393])
+def test_a_reset_clock_does_not_hide_a_drift(spark, days_back):
+    rows = [reading("dusty", hour * HOUR, 50 + hour / 8, 40) for hour in range(72)]
+    rows.append(reading("dusty", -24 * HOUR * days_back, 55, 40))
+    assert tuples(drifting_hosts(frame(spark, rows))) == [("dusty", 73, 4, pytest.approx(3))]
+
+
 def test_cooling_fails_when_most_of_a_rack_is_warm_even_below_the_limit(spark):
     warm = {(host, step) for host in ("room-0", "room-1", "fan-0") for step in (50, 52)}
     rows = [
