@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.models import clusters, cooling, peers, regression, trends
+from fleetgauge.models import clusters, consolidation, cooling, peers, regression, trends
+from fleetgauge.models.alert_rules import backtest_rules
 from fleetgauge.models.backtest import Backtest
 from fleetgauge.models.baselines import clipped_baselines
 from fleetgauge.models.forecast import forecast_load
@@ -11,6 +12,7 @@ from fleetgauge.models.overheating import predict_overheating
 from fleetgauge.plans import sql
 from fleetgauge.plans.scratch import Scratch
 from fleetgauge.sources.dataset import stored_readings
+from fleetgauge.workspace import materialize
 
 
 def _reported(backtest: Backtest) -> DataFrame:
@@ -72,15 +74,28 @@ def temperature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEMPERATURE_DRIFT_SQL = f"""WITH {sql.STORED}, usable AS (
-    SELECT *, epoch(timestamp) / 86400 AS t FROM stored
-    WHERE {sql.KEYED} AND {_PLAUSIBLE} AND year(timestamp) >= 2000),
+    SELECT *, timestamp::DATE AS day,
+        round(cpu_load - avg(cpu_load) OVER (PARTITION BY host_id, day), 12) AS extra_load
+    FROM stored WHERE {sql.KEYED} AND {_PLAUSIBLE}),
+effects AS (
+    SELECT host_id, {sql.finite("regr_slope(temp_c, extra_load)")} AS within_days
+    FROM usable GROUP BY host_id),
+days AS (
+    SELECT host_id, count(*) AS n, avg(epoch(timestamp)) / 86400 AS t, avg(temp_c) AS mean_temp,
+        round(avg(cpu_load), 12) AS mean_load,
+        regr_slope(mean_temp, mean_load) OVER (PARTITION BY host_id) AS between_days
+    FROM usable GROUP BY host_id, day),
 residuals AS (
-    SELECT *, t - cpu_load * coalesce({sql.finite("slope")}, 0) AS at_equal_load
-    FROM (SELECT *, regr_slope(t, cpu_load) OVER (PARTITION BY host_id) AS slope FROM usable))
-SELECT host_id, count(*) AS sample_count, max(t) - min(t) AS days,
-    regr_slope(temp_c, at_equal_load) AS drift_c_per_day
-FROM residuals GROUP BY host_id
-HAVING sample_count >= 30 AND days >= 2 AND round(abs(drift_c_per_day), 6) > 1"""
+    SELECT *, mean_temp - mean_load * coalesce(within_days, {sql.finite("between_days")}, 0) AS rest
+    FROM days JOIN effects USING (host_id)),
+slopes AS (
+    SELECT host_id, (rest - lag(rest) OVER w) / (t - lag(t) OVER w) AS slope,
+        least(n, lag(n) OVER w) AS support, (sum(n) OVER host)::BIGINT AS sample_count,
+        count(*) OVER host AS days
+    FROM residuals WINDOW host AS (PARTITION BY host_id), w AS (PARTITION BY host_id ORDER BY t))
+SELECT host_id, sample_count, days, median(slope) AS drift_c_per_day
+FROM (SELECT *, unnest(range(support)) FROM slopes) GROUP BY ALL
+HAVING sample_count >= 30 AND days >= 3 AND round(abs(drift_c_per_day), 6) > 1"""
 
 
 def rack_cooling_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +172,51 @@ def host_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each host, five hosts with a very similar daily load curve to compare it with."""
     return peers.nearest_peers(peers.daily_load_curves(stored_readings(spark, data_dir)))
+
+
+def host_consolidation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onto which host each host's load can move, and write how many each region thereby frees."""
+    plan = materialize(consolidation.consolidation_plan(stored_readings(spark, data_dir)), "plan")
+    consolidation.hosts_freed(plan).write.parquet(Scratch(spark, "hosts-freed").root)
+    return plan
+
+
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How 24 alert rules would have done: their pages, and the emergencies caught and missed."""
+    return backtest_rules(stored_readings(spark, data_dir))
+
+
+ALERT_RULE_BACKTEST_SQL = f"""WITH {sql.STORED}, rules AS (
+    FROM (VALUES ('temp_c'), ('cpu_load')) s(sensor), (VALUES (80), (85), (90), (95)) t(threshold),
+        (VALUES (0), (600), (1800)) h(hold_seconds)),
+points AS (
+    SELECT rules.*, host_id, timestamp, max(if(sensor = 'temp_c', temp_c, cpu_load)) AS value
+    FROM stored, rules WHERE {sql.KEYED} GROUP BY ALL HAVING value IS NOT NULL),
+marked AS (
+    SELECT *, lag(value) OVER w > threshold AND epoch(timestamp - lag(timestamp) OVER w) <= 1800
+        AS goes_on
+    FROM points
+    WINDOW w AS (PARTITION BY sensor, threshold, hold_seconds, host_id ORDER BY timestamp)),
+breaching AS (
+    SELECT *, max(timestamp) FILTER (goes_on IS NOT TRUE) OVER (
+        PARTITION BY sensor, threshold, hold_seconds, host_id ORDER BY timestamp) AS started_at
+    FROM marked WHERE value > threshold),
+pages AS MATERIALIZED (
+    SELECT sensor, threshold, hold_seconds, host_id, started_at, min(timestamp) AS paged_at,
+        max(timestamp) AS ended_at
+    FROM breaching WHERE epoch(timestamp - started_at) >= hold_seconds GROUP BY ALL),
+emergencies AS (FROM pages WHERE sensor = 'temp_c' AND threshold = 90 AND hold_seconds = 1800),
+matches AS (
+    SELECT p.sensor, p.threshold, p.hold_seconds, p.host_id, p.paged_at, e.started_at,
+        e.started_at IS NOT NULL AND p.paged_at = min(p.paged_at) OVER (
+            PARTITION BY p.sensor, p.threshold, p.hold_seconds, p.host_id, e.started_at) AS is_first
+    FROM pages p LEFT JOIN emergencies e ON p.host_id = e.host_id
+        AND p.paged_at BETWEEN e.started_at - INTERVAL 1 HOUR AND e.ended_at)
+SELECT sensor, threshold, hold_seconds,
+    count(DISTINCT (host_id, paged_at)) FILTER (paged_at IS NOT NULL) AS page_count,
+    count(DISTINCT (host_id, paged_at)) FILTER (started_at IS NOT NULL) AS useful_count,
+    count(*) FILTER (is_first) AS caught_count,
+    (SELECT count(*) FROM emergencies) - caught_count AS missed_count,
+    avg(epoch(started_at - paged_at)) FILTER (is_first) AS avg_lead_seconds
+FROM rules LEFT JOIN matches USING (sensor, threshold, hold_seconds)
+GROUP BY sensor, threshold, hold_seconds"""
