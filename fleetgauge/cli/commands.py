@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from fleetgauge.cli import options as takes
 from fleetgauge.cli.options import OptionGroup, Options
 from fleetgauge.cli.reports import LIVE_TABLES, REPORTS
-from fleetgauge.jobs import history, maintenance, recovery, serving, system
+from fleetgauge.jobs import evolution, history, maintenance, recovery, rollback, serving, system
 from fleetgauge.operators import audit
 from fleetgauge.operators.decode import archived_readings
 from fleetgauge.plans.catalog import all_queries
-from fleetgauge.sources.archive import Archive
+from fleetgauge.sources.archive import RETENTION_RUN, Archive
 from fleetgauge.streaming import ingest as speed_layer
 from fleetgauge.streaming.snapshots import refresh_snapshots
 
@@ -49,17 +49,21 @@ def run(given: Options) -> None:
     _show(system.run_system(*inputs, given.ingest(), given.settings(), given.status_log))
 
 
-@command(takes.feeds, takes.archive, takes.any_table, takes.run_id)
+@command(takes.feeds, takes.archive, takes.any_table, takes.run_id, takes.new_sensors)
 def load_history(given: Options) -> None:
     """Normalize the history feeds into the archive and the hot table."""
-    history.load_history(given.deliveries(), given.open_archive(), given.hot_table(), given.run_id)
+    inputs = given.deliveries(with_extras=given.new_sensors), given.open_archive()
+    if given.new_sensors:
+        evolution.load_history_with_new_sensors(*inputs, given.parquet_table(), given.run_id)
+    else:
+        history.load_history(*inputs, given.hot_table(), given.run_id)
 
 
 @command(takes.feeds, takes.table_folder, takes.folder("--ledger", "the list of loaded files"))
 def load_new_files(given: Options) -> None:
     """Load only the history files that no earlier run has loaded."""
     ledger = history.file_ledger(given.spark, given.ledger)
-    history.load_new_files(dict(given.feed), given.parquet_table(), ledger)
+    history.load_new_files(given.feed_folders(), given.parquet_table(), ledger)
 
 
 @command(takes.feeds, takes.table_folder, takes.folder("--set-aside", "for rows without a key"))
@@ -179,8 +183,18 @@ def audit_archive(given: Options) -> None:
 
 @command(takes.archive, takes.runs, takes.table_folder)
 def restore(given: Options) -> None:
-    """Append the archived readings that the hot table lacks."""
-    _show(recovery.restore_missing(given.open_archive().lines(given.runs), given.parquet_table()))
+    """Append the archived readings that the hot table lacks, unless they were expired or undone."""
+    archive = given.open_archive()
+    expired = [run for run in archive.runs() if run.startswith(RETENTION_RUN)]
+    lines = archive.lines(given.runs and sorted({*given.runs, *expired}))
+    _show(recovery.restore_missing(lines, given.parquet_table()))
+
+
+@command(takes.archive, takes.table_folder, takes.option("folder", help="the run's archive folder"))
+def undo_run(given: Options) -> None:
+    """Take the readings that one archived run recorded out of the hot table."""
+    lines = given.open_archive().lines([given.folder])
+    _show(rollback.undo_run(lines, given.folder, given.parquet_table()))
 
 
 @command(

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.health import ALERT_LIMITS, Thresholds
 from fleetgauge.operators.snapshot import WINDOW_SIZE, SnapshotSettings
 from fleetgauge.sources.archive import Archive
+from fleetgauge.sources.changing_feeds import read_feed_with_extras
 from fleetgauge.sources.database import DatabaseHotTable
 from fleetgauge.sources.feeds import FEEDS, Deliveries, Feed, read_feed
 from fleetgauge.sources.hot_table import HotTable, ParquetHotTable
@@ -56,20 +58,31 @@ def _properties(path: str) -> dict[str, str]:
     return {key.strip(): value.strip() for key, value in pairs}
 
 
-feeds = option(
-    "--feed",
-    action="append",
-    required=True,
-    type=_feed_folder,
-    metavar="NAME=DIR",
-    help="the files of a feed (india, us or germany); repeat for each feed",
-)
 archive = folder("--archive", "the JSON-lines archive")
 output = folder("--output", "where the results go")
 optional_output = option("--output", metavar="DIR", help="write the whole result here as Parquet")
 table_folder = folder("--table", "the hot table")
 runs = option("--runs", nargs="+", metavar="FOLDER", help="the runs to read (default: all)")
 run_id = option("--run-id", help="names the run's archive folder (default: the start time)")
+new_sensors = option(
+    "--new-sensors", action="store_true", help="keep undeclared numeric fields as new columns"
+)
+
+
+def feeds(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--feed",
+        action="append",
+        required=True,
+        type=_feed_folder,
+        metavar="NAME=DIR",
+        help="the files of a feed (india, us or germany); repeat for each feed",
+    )
+    parser.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="no CSV field holds a line break, so a large file can be split among tasks",
+    )
 
 
 def any_table(parser: ArgumentParser) -> None:
@@ -105,7 +118,7 @@ def numbered_stream(parser: ArgumentParser) -> None:
 
 
 def ingestion(parser: ArgumentParser) -> None:
-    for add_options in (stream, any_table, archive, run_id):
+    for add_options in (stream, any_table, archive, run_id, new_sensors):
         add_options(parser)
     parser.add_argument(
         "--keep-running", action="store_true", help="let a failing sink catch up later"
@@ -137,8 +150,14 @@ def one_of(choices: Mapping[str, object]) -> OptionGroup:
 class Options(Namespace):
     spark: SparkSession
 
-    def deliveries(self) -> Deliveries:
-        return {feed: read_feed(self.spark, feed, path) for feed, path in self.feed}
+    def feed_folders(self) -> dict[Feed, str]:
+        if self.one_line_records:
+            return {replace(feed, quoted_line_breaks=False): path for feed, path in self.feed}
+        return dict(self.feed)
+
+    def deliveries(self, with_extras: bool = False) -> Deliveries:
+        read = read_feed_with_extras if with_extras else read_feed
+        return {feed: read(self.spark, feed, path) for feed, path in self.feed_folders().items()}
 
     def open_archive(self) -> Archive:
         return Archive(self.spark, self.archive)
@@ -163,7 +182,8 @@ class Options(Namespace):
 
     def ingest(self) -> LiveIngest:
         sinks = self.hot_table(), self.open_archive()
-        return LiveIngest(*sinks, self.run(), self.run_id, self.keep_running, self.clock_zone)
+        settings = self.run_id, self.keep_running, self.clock_zone, self.new_sensors
+        return LiveIngest(*sinks, self.run(), *settings)
 
     def limits(self) -> Thresholds:
         return Thresholds(temp_c=self.max_temp, cpu_load=self.max_load)

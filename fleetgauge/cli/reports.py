@@ -4,7 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.models import baselines, causes, clusters, cooling, regression, trends
+from fleetgauge.models import (
+    alert_rules,
+    baselines,
+    causes,
+    clusters,
+    consolidation,
+    cooling,
+    regression,
+    trends,
+)
 from fleetgauge.operators import (
     alerts,
     fleet,
@@ -34,10 +43,12 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "host-states": hosts.latest_state,
     "worst-hosts": hosts.daily_worst_hosts,
     "capacity": hosts.capacity_percentiles,
+    "consolidation": consolidation.consolidation_plan,
     "workload-types": clusters.workload_clusters,
     "anomalies": alerts.anomaly_log,
     "alerts": alerts.episodes,
     "alert-causes": causes.rank_alert_causes,
+    "alert-rules": alert_rules.backtest_rules,
     "outages": alerts.outages,
     "overheating-onsets": alerts.overheating_onsets,
     "incidents": racks.incidents,

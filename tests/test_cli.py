@@ -9,7 +9,7 @@ from fleetgauge import cli
 from fleetgauge.jobs.serving import SnapshotStore
 from fleetgauge.sources.archive import Archive
 from fleetgauge.sources.hot_table import ParquetHotTable
-from tests.feed_files import FEED_READINGS, write_feed_files
+from tests.feed_files import CSV_HEADER, FEED_READINGS, write_feed_files
 from tests.rows import at, bag, deliver, payload, reading, tuples
 
 FEEDS = "--feed india=@/feeds/india --feed us=@/feeds/us --feed germany=@/feeds/germany"
@@ -80,6 +80,24 @@ def test_history_can_be_validated_loaded_by_file_and_corrected(run, readings_in)
     assert readings_in("hot") == Counter(set(FEED_READINGS))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_line_break_stays_in_its_row(run, readings_in, tmp_path, line_end):
+    lines = [CSV_HEADER, '"IND-a\nb",2025-11-01 05:30:00,50,60', ""]
+    (tmp_path / "feeds" / "india" / "a.csv").write_bytes(line_end.join(lines).encode())
+    run("load-history --feed india=@/feeds/india --table @/hot --archive @/cold")
+    assert readings_in("hot") == {reading("IND-a\nb", 0, 50, 60): 1}
+
+
+def test_new_sensors_can_be_kept_and_a_run_undone(spark, run, readings_in, tmp_path):
+    sinks = "--table @/hot --archive @/cold --new-sensors --run-id one"
+    (tmp_path / "lines" / "first.txt").write_text(payload("DE-2", 60, temp_c=95, fan=4))
+    run(f"load-history {FEEDS} {sinks} --one-line-records")
+    run(f"ingest {TEXT} {sinks}")
+    run("undo-run batch_run_one --archive @/cold --table @/hot")
+    assert readings_in("hot") == {LIVE_READING: 1}
+    assert ParquetHotTable(spark, f"{tmp_path}/hot").read_all_columns().first().sensor_fan == 4
+
+
 def test_watch_publishes_after_each_batch(spark, run, tmp_path):
     run(f"watch {TEXT} --table @/hot --output @/panels")
     store = SnapshotStore(spark, f"{tmp_path}/panels")
