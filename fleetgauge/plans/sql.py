@@ -110,23 +110,29 @@ GERMANY_TIME = (
     "CASE WHEN epoch_time BETWEEN 0 AND 253402300799 THEN make_timestamp(epoch_time * 1000000) END"
 )
 
-HISTORY = f"""history AS (
+
+def history(india: str = "", us: str = "", germany: str = "") -> str:
+    """The common table expression ``history``, with any further columns from each feed."""
+    return f"""history AS (
     SELECT 'india' AS feed, source_file, server_code AS host_id, {INDIA_TIME} AS timestamp,
         {finite(plain_decimal("temp_celsius"))} AS temp_c,
         {finite(plain_decimal("cpu_usage_percent"))} AS cpu_load,
-        NULL::DOUBLE AS voltage, NULL::DOUBLE AS power_watts
+        NULL::DOUBLE AS voltage, NULL::DOUBLE AS power_watts, {india}
     FROM india_feed
     UNION ALL
     SELECT 'us', source_file, instance_id, {US_TIME},
         round((temp_fahrenheit::DOUBLE - 32) * 5 / 9, 1), {finite("load_fraction * 100")},
-        {finite("voltage_v")}, NULL
+        {finite("voltage_v")}, NULL, {us}
     FROM us_feed
     UNION ALL
     SELECT 'germany', source_file, node_name, {GERMANY_TIME},
-        round(temp_kelvin::DOUBLE - 273.15::DOUBLE, 1), NULL, NULL, power_watts
+        round(temp_kelvin::DOUBLE - 273.15::DOUBLE, 1), NULL, NULL, power_watts, {germany}
     FROM germany_feed)"""
 
 
+HISTORY = history()
+
+
 def recent(readings: str) -> str:
     """The common table expression ``recent``: the dashboard's window of the given readings."""
     return f"""recent AS (

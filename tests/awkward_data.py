@@ -142,7 +142,7 @@ def _live_lines(dice: random.Random) -> list[tuple]:
 
 def _archive_lines(dice: random.Random, readings: list[tuple]) -> list[tuple]:
     runs = [
-        "batch_run_2025-11-02_12-00-24",
+        "batch_run_2025-11-03_02-07-44",
         "stream_run_2025-11-02_00-00-21",
         "batch_run_2025-02-30_00-00-00",
         "stream_run_2025-11-02_00-00-21\n",
