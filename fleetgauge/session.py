@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few megabytes of compressed lines take seconds to parse, which is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the call site of every column expression dominates the time of a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and refreshes repeat the same plans, and these two let them reuse compiled code.
