@@ -258,7 +258,7 @@ def test_risk_ranks_better_than_temperature_and_uses_nothing_from_later_hours(sp
     cases = records(backtest.predictions)
     areas = {f"{score}_auc": area_under_roc(cases, score) for score in ("risk", "max_temp_c")}
     assert areas["risk_auc"] >= areas["max_temp_c_auc"]
-    assert backtest.metrics == pytest.approx(areas, abs=0.002)
+    assert backtest.metrics == pytest.approx({"model": "logistic_regression", **areas}, abs=0.002)
 
     noon = cases[0].hour_start.replace(hour=12)
     other_afternoon = F.when(F.col("timestamp") >= noon, 99.0).otherwise(F.col("temp_c"))
