@@ -29,7 +29,7 @@ ODD_ROWS = [
     (1002, ""),
     (1003, " \t\r\n\v\f"),
     (1004, "one"),
-    (1005, "Ünï çödé 😀 ÉCOLE school ﻿\x00 end."),
+    (1005, "Ünï çödé 😀 ÉCOLE\u00a0school \ufeff\x00 end."),
     (-(2**62), prose(1, 30)),
     (2**62, prose(2, 30)),
     (None, prose(3, 30)),

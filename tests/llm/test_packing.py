@@ -15,7 +15,7 @@ from fleetgauge.llm.queries import packing_manifest, read_table
 from fleetgauge.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_ROWS, bag, collected, documents, prose
 
-PARTS = [" ", "  ", "\n", "\t", "\r", "\xa0", " ", "　", "\x85", "\x1c", "'s", "'", "the"]
+PARTS = [" ", "  ", "\n", "\t", "\r", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'", "the"]
 PARTS += ["é", "😀", "。", "—", "12", ".", "<|endoftext|>"]
 
 

@@ -77,8 +77,8 @@ def test_nearby_words_move_the_score(spark):
 
 
 def test_masking_merges_overlaps_and_keeps_all_else(spark):
-    texts = "﻿😀 a@1.2.3.4﻿é +1 (202) 555-0100", "a@b.c 1.1.1.1"
-    assert masked(spark, *texts) == ["﻿😀 [EMAIL]﻿é [PHONE]", "[EMAIL] [IP]"]
+    texts = "\ufeff😀 a@1.2.3.4\ufeffé +1 (202) 555-0100", "a@b.c 1.1.1.1"
+    assert masked(spark, *texts) == ["\ufeff😀 [EMAIL]\ufeffé [PHONE]", "[EMAIL] [IP]"]
 
 
 def test_long_runs_and_many_matches(spark):
