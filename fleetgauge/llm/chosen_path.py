@@ -61,12 +61,20 @@ def _agreement_chances(similarity: float) -> np.ndarray:
     )
 
 
-def _children(members: DataFrame, tokens: int) -> DataFrame:
-    """A node is the hash of the path to it, and that hash chooses the next position."""
-    for _ in range(tokens):
-        chosen = F.col("signature")[F.pmod("node", F.lit(SIGNATURE_SIZE)).cast("int")]
-        members = members.withColumn("node", F.xxhash64("node", chosen))
-    return members.select("node", "vertex")
+def _paths(sets: DataFrame, trees: int, tokens_per_level: tuple[int, ...]) -> DataFrame:
+    """For each set and tree, the node that the set would reach at each level, as ``path``.
+
+    A node is the hash of the way to it, and that hash chooses the next position.
+    """
+    rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    rows = rows.withColumn("node", F.xxhash64("tree"))
+    for level, tokens in enumerate(tokens_per_level):
+        for _ in range(tokens):
+            chosen = F.col("signature")[F.pmod("node", F.lit(SIGNATURE_SIZE)).cast("int")]
+            rows = rows.withColumn("node", F.xxhash64("node", chosen))
+        rows = rows.withColumn(f"node_{level}", F.col("node"))
+    nodes = (f"node_{level}" for level in range(len(tokens_per_level)))
+    return rows.select("vertex", F.array(*nodes).alias("path"))
 
 
 def _compare_small_nodes(nodes: DataFrame, sets: DataFrame, min_agreement: int) -> DataFrame:
@@ -102,21 +110,18 @@ def candidate_edges(sets: DataFrame, similarity: float, search: ChosenPath) -> D
     of a node that is still large at the bottom of its tree are all connected.
     """
     sets = sets.select("vertex", "signature")
-    tree = F.explode(F.sequence(F.lit(1), F.lit(search.trees(similarity))))
-    members = sets.withColumn("node", tree).withColumn("node", F.xxhash64("node"))
-    small = []
-    for tokens in search.tokens_per_level:
-        children = _children(members, tokens)
-        sizes = children.groupBy("node").agg(F.count("*").alias("size"))
-        sizes = staged(sizes.where(F.col("size") > 1), "node-sizes")
-        sized = staged(children.join(sizes, "node"), "nodes")
+    members, small = _paths(sets, search.trees(similarity), search.tokens_per_level), []
+    for level in range(len(search.tokens_per_level)):
+        children = members.select("vertex", "path", F.col("path")[level].alias("node"))
+        sizes = children.groupBy("node").agg(F.count("*"), F.min("vertex"))
+        shared = sizes.toDF("node", "size", "root").where(F.col("size") > 1)
+        sized = children.join(staged(shared, "node-sizes"), "node")
+        if level == 0:
+            # Most sets are alone by now, and all later steps start from the few that are not.
+            sized = staged(sized, "nodes")
         small.append(sized.where(F.col("size") <= search.node_limit))
-        large = sized.where(F.col("size") > search.node_limit).drop("size")
-        if large.isEmpty():
-            break
-        members = large.join(sets, "vertex")
+        members = sized.where(F.col("size") > search.node_limit)
 
-    firsts = staged(large.groupBy("node").agg(F.min("vertex").alias("root")), "node-firsts")
-    crowded = large.join(firsts, "node").where(F.col("vertex") != F.col("root")).drop("node")
+    crowded = members.where(F.col("vertex") != F.col("root")).select("vertex", "root")
     nodes = reduce(DataFrame.union, small)
     return _compare_small_nodes(nodes, sets, search.min_agreement(similarity)).union(crowded)

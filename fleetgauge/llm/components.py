@@ -1,30 +1,57 @@
 """Connected components of a table of edges."""
 
+import math
+from itertools import cycle
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.graphs import local_roots
 from fleetgauge.llm.frames import staged
 
+EDGES_PER_GROUP = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges (``vertex``, ``root``), with ``root`` the smaller end, into stars.
 
     The result has the same form: one row for each vertex but the smallest of its component, which
-    is its ``root``. In every step each vertex takes its smallest neighbour as its parent, and edges
-    move to the parents of their ends (Liu and Tarjan, 2019). That never adds edges, halves long
-    paths, and uses only sums that combine before the shuffle and joins that Spark can split.
+    is its ``root``. Two steps take turns until then, and neither ever adds edges.
     """
+    steps = cycle((_contracted_in_groups, _moved_to_parents))
     edges = staged(edges.distinct(), "edges")
     while not _are_stars(edges):
-        parents = staged(edges.groupBy("vertex").agg(F.min("root").alias("parent")), "parents")
-        ends = edges.join(parents, "vertex").join(parents.toDF("root", "above"), "root", "left")
-        one = F.when(F.col("root") == F.col("parent"), F.col("vertex")).otherwise(F.col("parent"))
-        other = F.coalesce("above", "root")
-        moved = ends.select(F.greatest(one, other), F.least(one, other)).toDF("vertex", "root")
-        edges = staged(moved.where(F.col("vertex") != F.col("root")).distinct(), "edges")
+        edges = staged(next(steps)(edges), "edges")
     return edges
 
 
+def _contracted_in_groups(edges: DataFrame) -> DataFrame:
+    """Deal the edges into groups of bounded size, and replace each group by its own stars."""
+
+    def contract(group: pa.Table) -> pa.Table:
+        vertex, ends = np.unique(np.append(group["vertex"], group["root"]), return_inverse=True)
+        root = vertex[local_roots(len(vertex), *ends.reshape(2, -1))]
+        return pa.table({"vertex": vertex, "root": root}).filter(vertex != root)
+
+    group = F.pmod(F.xxhash64("vertex"), F.lit(math.ceil(edges.count() / EDGES_PER_GROUP)))
+    return edges.withColumn("group", group).groupBy("group").applyInArrow(contract, edges.schema)
+
+
+def _moved_to_parents(edges: DataFrame) -> DataFrame:
+    """A vertex's parent is its smallest neighbour, and edges move to the parents of their ends.
+
+    This halves long paths (Liu and Tarjan, 2019), with joins whose hot keys Spark can split.
+    """
+    parents = staged(edges.groupBy("vertex").agg(F.min("root").alias("parent")), "parents")
+    ends = edges.join(parents, "vertex").join(parents.toDF("root", "above"), "root", "left")
+    one = F.when(F.col("root") == F.col("parent"), F.col("vertex")).otherwise(F.col("parent"))
+    other = F.coalesce("above", "root")
+    moved = ends.select(F.greatest(one, other), F.least(one, other)).toDF("vertex", "root")
+    return moved.where(F.col("vertex") != F.col("root")).distinct()
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no vertex that has a root is in a second edge."""
     ends = edges.select(F.posexplode(F.array("root", "vertex")).alias("has_root", "end"))

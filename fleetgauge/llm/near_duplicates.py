@@ -139,7 +139,8 @@ def _keepers(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
     near = connected_components(candidate_edges(filled, similarity.threshold, similarity.search))
     near = near.union(near.select("root", "root").distinct()).toDF("vertex", "neighbourhood")
     members = (
-        staged(sets.select("vertex", "identity", "n_shingles").join(near, "vertex"), "candidates")
+        sets.select("vertex", "identity", "n_shingles")
+        .join(near, "vertex")
         .join(docs.select(_identity().alias("identity"), "text"), "identity")
         .dropDuplicates(["identity"])
     )
