@@ -84,9 +84,10 @@ class ParquetTable:
         parts = self.parts()
         if not (parts and self.partition):
             return parts
-        value = F.col(self.partition).cast("string")
-        is_stored = value.isNull() | value.isin(list(set(map(partition_of, parts))))
-        touched = {found for (found,) in rows.where(is_stored).select(value).distinct().collect()}
+        values = rows.select(F.col(self.partition).cast("string").alias("value"))
+        stored = ", ".join({f"'{partition_of(part)}'" for part in parts})
+        found = values.where(f"value IS NULL OR value IN ({stored})").distinct()
+        touched = {value for (value,) in found.collect()}
         return [part for part in parts if partition_of(part) in touched]
 
     def read(self, parts: Sequence[str] | None = None, with_load_id: bool = False) -> DataFrame:
