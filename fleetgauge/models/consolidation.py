@@ -63,9 +63,10 @@ def consolidation_plan(
     A region is dealt by hash into pools of about ``pool_size`` hosts, which are planned side by
     side. Each pool has the region's mix of hosts, so little is lost against one plan for all.
     """
+    max_load = limits.cpu_load
 
     def plan(pool: pd.DataFrame) -> pd.DataFrame:
-        return _first_fit(pool, limits.cpu_load)
+        return _first_fit(pool, max_load)
 
     hosts = hourly_demands(readings)
     pools = hosts.groupBy("region").agg(F.ceil(F.count("*") / pool_size).alias("pools"))
