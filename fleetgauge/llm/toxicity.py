@@ -3,7 +3,7 @@
 The kernel of two sentences sums a subsequence kernel over all pairs of their words. Nyström's
 method (Williams and Seeger, 2001) approximates it through a few hundred landmark words. A
 sentence's margin is then a sum of one number per word, which a worker computes only once for each
-distinct word. The machine is fitted on a bounded sample; scoring is one pass without a shuffle.
+distinct word. One task fits the machine on a bounded sample; scoring needs no shuffle.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetgauge.llm.arrays import bounds_of, distinct_pairs, owners, ranges, slices
 from fleetgauge.llm.frames import staged, unwrapped, wrapped
@@ -27,6 +29,7 @@ SENTENCE_WORDS = 24
 # Turns the margins -1 and 1 into scores of 0.05 and 0.95.
 MARGIN_SCALE = 3.0
 
+_FITTED = "landmarks array<string>, weights array<double>, bias double, pooling array<double>"
 _SPACE_BETWEEN_LONE_LETTERS = r" (?<=(?<!\p{L})\p{L} )(?=\p{L}(?!\p{L}))"
 
 
@@ -186,9 +189,7 @@ def _misspelt(words: list[str], random: np.random.Generator) -> list[str]:
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
-    # A text without letters is always among the clean examples, so that there is at least one.
-    sample = _Sentences(pa.concat_arrays([texts, pa.array(["."], texts.type)]))
-    toxic, count = np.append(toxic, False), training.sentences_per_fit
+    sample, count = _Sentences(texts), training.sentences_per_fit
     is_bad, explained = _label_sentences(sample, toxic)
     is_good = ~toxic[sample.text]
     in_clean_text = np.bincount(sample.word, is_good[sample.sentence]) > 0
@@ -217,7 +218,7 @@ def _prepared(text: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(text), _SPACE_BETWEEN_LONE_LETTERS, "")
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """Of each class, the distinct texts that fit the bounds, in the order of their ids' hashes."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = verdicts.dropna().withColumn("draw", F.xxhash64("doc_id"))
@@ -243,7 +244,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
             left_out.setdefault(toxic, draw)
     for toxic, draw in left_out.items():
         candidates = candidates.where((F.col("toxic") != toxic) | (F.col("draw") < draw))
-    return candidates.toArrow().sort_by("draw")
+    return candidates
 
 
 def fit_toxicity(
@@ -255,8 +256,21 @@ def fit_toxicity(
     teach nothing. An id that is labelled more than once is toxic if any label says so, and of
     several texts with one id the greatest is used. Without toxic examples, nothing is toxic.
     """
-    sample = _labelled_sample(docs, labels, training)
-    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("draw")
+        model = _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
+        machine = model.machine
+        columns = [machine.landmarks.words], [machine.weights], [machine.bias], [model.pooling]
+        return pa.Table.from_arrays(columns, schema=to_arrow_schema(fitted))
+
+    fitted = StructType.fromDDL(_FITTED)
+    # A text without letters is always among the clean examples, so that there is at least one.
+    blank = docs.sparkSession.sql("SELECT '.' AS text, false AS toxic, 0L AS draw")
+    sample = _labelled_sample(docs, labels, training).unionByName(blank)
+    [(words, weights, bias, pooling)] = sample.groupBy().applyInArrow(fit, fitted).collect()
+    machine = SentenceMachine(Landmarks(words, training.kernel), np.array(weights), bias)
+    return ToxicityModel(machine, np.array(pooling))
 
 
 def _scores(docs: DataFrame, model: ToxicityModel) -> Column:

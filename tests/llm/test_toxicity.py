@@ -96,8 +96,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 def test_the_sample_keeps_its_bounds(spark):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(200)] + [(200, "long " * 9000)])
     labels = spark.createDataFrame([(n, n % 2) for n in range(201)], LABELS)
-    assert len(_labelled_sample(docs, labels, Training(max_texts=10))) == 10
-    sample = _labelled_sample(docs, labels, Training(max_bytes=3000))
+    assert _labelled_sample(docs, labels, Training(max_texts=10)).count() == 10
+    sample = _labelled_sample(docs, labels, Training(max_bytes=3000)).toArrow()
     assert 2400 < sum(map(len, sample["text"].to_pylist())) <= 3000
 
 
