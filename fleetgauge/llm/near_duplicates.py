@@ -175,6 +175,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all columns. A repeat stays once."""
     keepers = _keepers(docs, _sketches(docs, similarity.shingle_words), similarity)
-    kept = keepers.where(F.col("identity") == F.col("keeper"))
-    rows = wrapped(docs, identity=_identity()).join(kept, "identity", "left_semi")
-    return unwrapped(rows.dropDuplicates(["identity"]))
+    # On a plain column, unlike a struct, the join and the removal of repeats share one shuffle.
+    kept = keepers.where("identity = keeper").select(F.to_json("identity").alias("key"))
+    rows = wrapped(docs, key=F.to_json(_identity())).join(kept, "key", "left_semi")
+    return unwrapped(rows.dropDuplicates(["key"]))
