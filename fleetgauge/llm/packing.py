@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import bounds_of, owners, ranges, sorted_distinct
@@ -18,8 +18,9 @@ from fleetgauge.llm.tasks import CHUNK_BYTES, PerWorker
 from fleetgauge.llm.tokens import Encoder, read_tokenizer
 from fleetgauge.llm.words import cut_bytes
 
-# Bounds the broadcast list of the runs' first ids at 8 MB. A larger corpus gets longer runs.
-MAX_RUNS = 1 << 20
+# Runs are delimited by a sample of ids, of 8 MB at most. A larger corpus gets longer runs.
+MAX_SAMPLED_IDS = 1 << 20
+SAMPLED_IDS_PER_RUN = 16
 
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -105,37 +106,39 @@ def _pack(docs: pa.Table, first_id: int, encoder: Encoder, packing: Packing) ->
     )
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.Table]]:
-    """Each run's documents in parts of about ``limit`` bytes, whatever batches they arrive in."""
-    pending, filled, current = [], 0, None
+def _stretches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """A run's documents in parts of about ``limit`` bytes, whatever batches they arrive in."""
+    pending, filled = [], 0
     for batch in batches:
         start = 0
-        for row, (run, size) in enumerate(zip(batch["run"].to_numpy(), batch["size"].to_numpy())):
-            if filled and (run != current or filled >= limit):
-                yield current, pa.Table.from_batches([*pending, batch[start:row]])
+        for row, size in enumerate(batch["size"].to_numpy()):
+            if filled >= limit:
+                yield pa.Table.from_batches([*pending, batch[start:row]])
                 pending, filled, start = [], 0, row
-            current, filled = run, filled + size
+            filled += size
         pending.append(batch[start:])
     if filled:
-        yield current, pa.Table.from_batches(pending)
+        yield pa.Table.from_batches(pending)
 
 
-def _run_number(docs: DataFrame, run_bytes: int) -> Column:
-    """A document starts a run with a chance in proportion to its size, drawn from its id's hash.
+def _in_runs(docs: DataFrame, run_bytes: int) -> DataFrame:
+    """One sorted partition for each ``run`` of consecutive ids, all of about the same size.
 
-    So runs depend neither on how ids are spread nor on the partitioning, and a changed document
-    moves no cut outside its own run and the next.
+    Ids are sampled by their hash, with a chance in proportion to the document's size. Unlike
+    Spark's range partitioning, this weighs bytes and gives the same runs every time.
     """
     draw = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * run_bytes / F.col("size")
-    drawn = docs.select("doc_id", draw.alias("draw")).where(F.col("draw") < 1).dropna()
-    firsts = drawn.orderBy("draw", "doc_id").limit(MAX_RUNS).toArrow()["doc_id"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(sorted_distinct(firsts))
+    drawn = docs.select("doc_id", draw.alias("draw")).where(F.col("draw") < SAMPLED_IDS_PER_RUN)
+    sample = drawn.dropna().orderBy("draw", "doc_id").limit(MAX_SAMPLED_IDS).select("doc_id")
+    firsts = sorted_distinct(sample.toArrow()[0].to_numpy())[::SAMPLED_IDS_PER_RUN][1:]
+    shared = docs.sparkSession.sparkContext.broadcast(firsts)
 
     def run_of(ids: pa.Array) -> pa.Array:
         ids = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(shared.value, ids, "right"))
+        return pa.array(np.searchsorted(shared.value, ids, "right"), pa.int32())
 
-    return F.arrow_udf(run_of, "long")("doc_id")
+    runs = docs.withColumn("run", F.arrow_udf(run_of, "int")("doc_id"))
+    return runs.repartitionById(len(firsts) + 1, "run").sortWithinPartitions("doc_id", "text")
 
 
 def pack_documents(
@@ -155,15 +158,15 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = 0
-        for run, some in _stretches(batches, packing.run_bytes):
-            pieces = _pack(some, max(next_sequence, int(run) << 32), encoder.get(), packing)
+        for some in _stretches(batches, packing.run_bytes):
+            first_id = max(next_sequence, some["run"][0].as_py() << 32)
+            pieces = _pack(some, first_id, encoder.get(), packing)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
 
     size = F.zeroifnull(F.octet_length("text")).cast("long") + 8
     sized = docs.select(F.col("doc_id").cast("long"), "text", size.alias("size"))
-    runs = sized.withColumn("run", _run_number(sized, packing.run_bytes)).repartition("run")
-    return runs.sortWithinPartitions("run", "doc_id", "text").mapInArrow(pack, _PIECE)
+    return _in_runs(sized, packing.run_bytes).mapInArrow(pack, _PIECE)
 
 
 def padded_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
