@@ -2,8 +2,8 @@
 
 Such a record stores only the server's 304 reply. Its content is that of the latest earlier full
 response for the same URL, if their validators agree, with the headers brought up to date as a cache
-would do it (RFC 9111, sections 3.2 and 4.3.4). The as-of join sees headers only; a payload is
-fetched once the revisits that need it are known.
+would do it (RFC 9111, sections 3.2 and 4.3.4). The as-of join sees headers only; payloads are
+shuffled once, at the end.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from fleetgauge.llm.frames import staged
 from fleetgauge.llm.spans import let
 from fleetgauge.llm.urls import canonical_url
 from fleetgauge.llm.warc import header
+from fleetgauge.operators.normalize import stack
 
 # Headers that concern one connection only, and headers that describe the stored bytes.
 HOP_BY_HOP = (
@@ -23,6 +24,8 @@ OF_THE_PAYLOAD = (
     "content-encoding", "content-length", "content-md5", "content-range", "content-type",
 )
 
+REVISITS_PER_COPY = 1000
+
 _BUCKET_SECONDS = 3600
 
 
@@ -88,6 +91,23 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     )
 
 
+def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Join on ``capture``. A payload that very many revisits need is copied to several tasks."""
+    resolved = revisits.where(F.col("capture").isNotNull())
+    copies = F.ceil(F.count("*") / REVISITS_PER_COPY).alias("copies")
+    popular = staged(resolved.groupBy("capture").agg(copies).where("copies > 1"), "popular")
+    each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    copied = payloads.join(popular, "capture").select("capture", each_copy, "payload")
+    spread = resolved.join(popular, "capture").withColumn("copy", F.col("number") % F.col("copies"))
+    return stack(
+        [
+            resolved.join(popular, "capture", "left_anti").join(payloads, "capture"),
+            spread.join(copied, ["capture", "copy"]).drop("copy", "copies"),
+            revisits.where(F.col("capture").isNull()),
+        ]
+    )
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each not-modified revisit among the results of :func:`warc.parse_records`.
 
@@ -105,20 +125,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = (F.col("warc_type") == "revisit") & (
         F.col("profile").endswith("server-not-modified") | (F.col("status") == 304)
     )
-    digest = F.xxhash64("url", "payload").alias("digest")
-    records = records.withColumn("capture", F.struct("captured_at", "record_id", digest))
-    index = staged(
-        records.where(is_full | is_revisit).select(
-            canonical_url(F.col("url")).alias("key"), "warc_type", "url", "capture", "headers"
-        ),
-        "captures",
-    ).withColumn("captured_at", F.col("capture.captured_at"))
+    # Record ids may be missing or used twice, so they alone cannot lead back to a payload.
+    marks = "record_id", F.unix_micros("captured_at"), F.xxhash64("url", "payload")
+    records = records.withColumn("capture", F.concat_ws(" ", *marks))
+    original = "captured_at", "record_id", "capture", "headers"
+    key = canonical_url(F.col("url")).alias("key")
+    index = records.where(is_full | is_revisit).select(key, "warc_type", "url", *original)
+    index = staged(index, "captures")
 
     is_response, place = F.col("warc_type") == "response", ["key", "captured_at"]
     dated = index.dropna(subset=place)
     originals = _latest_earlier(
         dated.where(~is_response).select(place),
-        dated.where(is_response).select(*place, F.struct("capture", "headers").alias("original")),
+        dated.where(is_response).select(*place, F.struct(*original).alias("original")),
     )
     judged = index.where(~is_response).join(staged(originals, "originals"), place, "left")
     judged = judged.withColumn("outcome", _outcome(F.col("headers"), F.col("original")))
@@ -126,20 +145,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     merged = merged_headers(F.col("original.headers"), F.col("headers"))
     revisits = staged(
         judged.select(
-            "capture.record_id",
+            "record_id",
             "url",
             F.col("key").alias("canonical_url"),
             "captured_at",
             "outcome",
-            F.col("original.capture.record_id").alias("original_id"),
-            F.col("original.capture.captured_at").alias("original_at"),
+            F.col("original.record_id").alias("original_id"),
+            F.col("original.captured_at").alias("original_at"),
             F.when(is_resolved, merged).alias("headers"),
             F.when(is_resolved, F.col("original.capture")).alias("capture"),
+            F.monotonically_increasing_id().alias("number"),
         ),
         "revisits",
     )
-
-    needed = revisits.select("capture").distinct()
-    payloads = records.where(is_full).select("capture", "payload").join(needed, "capture")
-    payloads = staged(payloads.dropDuplicates(["capture"]), "payloads")
-    return revisits.join(payloads, "capture", "left").drop("capture")
+    payloads = records.where(is_full).select("capture", "payload").dropDuplicates(["capture"])
+    return _with_payloads(revisits, payloads).drop("capture", "number")

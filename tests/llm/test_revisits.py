@@ -104,7 +104,8 @@ def test_outcomes_headers_and_odd_records(spark):
     assert headers == ["Content-Length: 9", 'ETag: W/"2"', "AGE: 7"]
 
 
-def test_the_as_of_join_matches_a_search_of_all_responses(spark):
+def test_the_as_of_join_matches_a_search_of_all_responses(spark, monkeypatch):
+    monkeypatch.setattr("fleetgauge.llm.revisits.REVISITS_PER_COPY", 5)
     draw = random.Random(2)
     visits = [(f"{n:04}", draw.choice("aaabc"), 600 * draw.randrange(100)) for n in range(600)]
     full, again = visits[:60], visits[60:]
