@@ -46,6 +46,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 
+# Python refuses to read a number of thousands of digits, and eight are already out of range.
+_EXCESS_DIGITS = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Text counts for this much less with each container further out, so the tightest one wins.
 _DECAY = 0.6
 _FURNITURE_PENALTY = 0.05
@@ -106,7 +109,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if text and element.furniture_depth == self._innermost_block().furniture_depth:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_EXCESS_DIGITS.sub(r"&#\1", text)))
             self._depth = element.furniture_depth
             element.prose += 0 if self._open_tags.get("a") else len(text.strip())
 

@@ -72,6 +72,10 @@ def test_deep_and_unfinished_markup_takes_linear_time():
     assert own_text("start" + '<a x="' * 50_000) == "start"
 
 
+def test_a_character_number_may_have_any_length():
+    assert own_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
+
+
 def test_the_host_overrules_a_page_with_more_replies_than_article(spark):
     rows = [(f"http://Blog.example/{n}", blog_page(n, prose(n, 80), "Nice.")) for n in range(4)]
     misleading = blog_page(17, "Short note.", prose(9, 200))
