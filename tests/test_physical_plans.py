@@ -60,5 +60,9 @@ def test_no_cross_join_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(name))
 
 
+def test_pairs_are_formed_without_scanning_the_readings_again(plan_of):
+    assert "server_metrics" not in plan_of("co_overheating_hosts")
+
+
 def test_top_hosts_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("worst_hosts_by_day"))
