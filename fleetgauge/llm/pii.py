@@ -20,6 +20,12 @@ DOUBT_PENALTY = 0.2
 # Words which suggest that a number nearby names a thing and not a person.
 DOUBTING_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# Words that often stand beside a payment card's number, and beside a phone number.
+CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
+PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
+
+_SIXTEEN_DIGITS = r"\b[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}\b"
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -99,20 +105,8 @@ RECOGNIZERS = (
         ("address", "client", "host", "ip", "server"),
         is_ip_address,
     ),
-    Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        0.8,
-        ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa"),
-        is_card_number,
-    ),
-    Recognizer(
-        "phone",
-        r"\+[0-9][ ().0-9-]+[0-9]",
-        0.75,
-        ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"),
-        is_phone_number,
-    ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, CARD_WORDS, is_card_number),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, PHONE_WORDS, is_phone_number),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b",
@@ -128,6 +122,15 @@ RECOGNIZERS = (
         is_social_security_number,
     ),
     Recognizer("routing", r"\b[0-9]{9}\b", 0.3, ("aba", "routing", "transit"), is_routing_number),
+    # The pattern for cards takes in a number next to one, such as its expiry month, and then fails.
+    Recognizer(
+        "card_among_digits",
+        rf"(?<=[0-9] ){_SIXTEEN_DIGITS}|{_SIXTEEN_DIGITS}(?= [0-9])",
+        0.6,
+        CARD_WORDS,
+        is_card_number,
+    ),
+    Recognizer("local_phone", r"(?<!\+1 )\([2-9][0-9]{2}\) [0-9]{3}-[0-9]{4}\b", 0.6, PHONE_WORDS),
 )
 
 

@@ -27,12 +27,19 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", _passes_luhn),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15),
 }
+ADJACENT_CARDS = {
+    "card_among_digits": (r"(?<=[0-9] )[0-9]{16}\b|\b[0-9]{16}(?= [0-9])", _passes_luhn),
+}
+
+
+def listed(spans: list[tuple]) -> str:
+    return ",".join(":".join(map(str, span)) for span in spans)
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, rules: dict = PLAIN_RULES) -> list[tuple[str, int, int]]:
     return [
         (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for kind, (pattern, is_valid) in rules.items()
         for match in re.finditer(pattern, text or "")
         if is_valid(match.group())
     ]
@@ -57,6 +64,8 @@ def test_checksums_confirm_and_context_decides(spark):
     cases = {
         f"pay {CARD} now": "pay [CARD] now",
         "pay 4111 1111 1111 1112 now": None,
+        f"pay {CARD} 12/29": "pay [CARD_AMONG_DIGITS] 12/29",
+        "try (202) 555-0100": "try [LOCAL_PHONE]",
         "to DE89 3704 0044 0532 0130 00 EUR": "to [IBAN] EUR",
         "to GB82WEST12345698765432.": "to [IBAN].",
         "to GB83WEST12345698765432.": None,
@@ -102,6 +111,6 @@ def test_the_report_matches_plain_regular_expressions_without_python(spark, corp
     short = read_table(spark, corpus_dir, "documents").where("(text LIKE 'xxxx%') IS NOT TRUE")
     for row in collected(report.join(short, "doc_id")):
         spans = plain_spans(row["text"])
-        assert row["spans"] == ",".join(":".join(map(str, span)) for span in spans)
-        assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
+        assert row["spans"] == listed(spans + plain_spans(row["text"], ADJACENT_CARDS))
+        assert row["base_sha256"] == hashlib.sha256(listed(spans).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in PLAIN_RULES)
