@@ -183,7 +183,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     """Cut the spans of :func:`find_contamination` out of ``text``.
 
     A document that had words and loses them all is dropped. Clean ones, null and empty texts
-    included, stay exactly as they are.
+    included, stay exactly as they are. Words that a cut brings together are not searched again.
     """
     found = _searched(docs, benchmark, window, CHUNK_BYTES, BENCHMARK_BLOCK_BYTES)
     left = found.where(_words_hit() < F.greatest("n_words", F.lit(1)))
