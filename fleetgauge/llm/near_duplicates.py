@@ -36,6 +36,10 @@ class Similarity:
     block_texts: int = 400
     block_shingles: int = 400_000
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
 
 def _identity() -> Column:
     """Tells rows apart without their text, and orders them by id with null ids last."""
@@ -88,7 +92,7 @@ def _tile_side(members: DataFrame, is_left: bool, own: Column, opposite: Column)
 
 def _confirmed(left: DataFrame, right: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect whatever is linked across the two sides of a tile."""
-    threshold = Fraction(str(similarity.threshold))
+    threshold = similarity.exact_threshold
 
     def confirm(tile: pa.Table) -> pa.Table:
         vertex, row, slot = np.unique(tile["vertex"], return_index=True, return_inverse=True)
@@ -104,12 +108,57 @@ def _confirmed(left: DataFrame, right: DataFrame, similarity: Similarity) -> Dat
     return left.union(right).groupBy("tile").applyInArrow(confirm, "vertex long, root long")
 
 
+def _typical(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with few shingles that no other in their neighbourhood has.
+
+    Of two sets, take the one with fewer such shingles, ``own`` of its ``n``. Their similarity is
+    ``(n - own) / (n + own)`` at most, so every link has an end where that reaches the threshold.
+    """
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return pa.array((some.view(np.int64) for some in sets), pa.list_(pa.int64()))
+
+    shingle = F.explode(per_chunk(shingles, F.col("text"), "array<long>")).alias("shingle")
+    unshared = (
+        members.select("neighbourhood", "vertex", "n_shingles", shingle)
+        .groupBy("neighbourhood", "shingle")
+        .agg(F.count("*"), F.min("vertex"), F.min("n_shingles"))
+        .toDF("neighbourhood", "shingle", "holders", "vertex", "n_shingles")
+        .where(F.col("holders") == 1)
+    )
+    n, own, threshold = F.col("n_shingles"), F.col("count"), similarity.exact_threshold
+    is_unusual = (n - own) * threshold.denominator < (n + own) * threshold.numerator
+    unusual = unshared.groupBy("vertex", "n_shingles").count().where(is_unusual)
+    return members.join(staged(unusual.select("vertex"), "unusual"), "vertex", "left_anti")
+
+
+def _link_ends(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Few members, such that every link between two ``component`` values has an end among them.
+
+    Those outside a neighbourhood's largest component will do. So will its typical members, which
+    are far fewer where many texts fill one template with words of their own.
+    """
+    sizes = members.groupBy("neighbourhood", "component").count()
+    largest = sizes.groupBy("neighbourhood").agg(F.max_by("component", "count").alias("component"))
+    outside = members.join(staged(largest.select("component"), "largest"), "component", "left_anti")
+    scattered = _block_counts(outside, similarity, "outer").where(F.col("outer") > 1)
+    if scattered.isEmpty():
+        return outside
+    typical = _typical(members.join(scattered, "neighbourhood", "left_semi"), similarity)
+    both = scattered.join(_block_counts(typical, similarity, "inner"), "neighbourhood", "left")
+    templated = both.where(F.zeroifnull("inner") < F.col("outer"))
+    return typical.join(templated, "neighbourhood", "left_semi").unionByName(
+        outside.join(templated, "neighbourhood", "left_anti")
+    )
+
+
 def _components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The exact components within each neighbourhood, as stars.
 
     The first block of a neighbourhood is compared with all its blocks. That settles a small one,
-    and joins a huge group of near copies in linear time. In a large one, whoever is then still
-    outside the largest component is compared with all the rest, so no link is lost.
+    and joins a huge group of near copies in linear time. In a large one, a possible end of each
+    link that may still be missing is compared with all the rest, so no link is lost.
     """
 
     def block(blocks: str) -> Column:
@@ -123,11 +172,9 @@ def _components(members: DataFrame, similarity: Similarity) -> DataFrame:
     rest = staged(with_root(members.where(block("blocks") > 0), stars, "component"), "unsettled")
     if rest.isEmpty():
         return stars
-    sizes = rest.groupBy("neighbourhood", "component").count()
-    largest = sizes.groupBy("neighbourhood").agg(F.max_by("component", "count").alias("component"))
-    outside = rest.join(staged(largest.select("component"), "largest"), "component", "left_anti")
-    counts = _block_counts(outside, similarity, "outer")
-    left = _tile_side(outside.join(counts, "neighbourhood"), True, block("outer"), F.col("blocks"))
+    ends = _link_ends(rest, similarity)
+    counts = _block_counts(ends, similarity, "outer")
+    left = _tile_side(ends.join(counts, "neighbourhood"), True, block("outer"), F.col("blocks"))
     right = _tile_side(rest.join(counts, "neighbourhood"), False, block("blocks"), F.col("outer"))
     return connected_components(stars.union(_confirmed(left, right, similarity)))
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fleetgauge.functions.graphs import local_roots
+from fleetgauge.llm import near_duplicates
 from fleetgauge.llm.chosen_path import ChosenPath, candidate_edges
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -66,6 +67,24 @@ def test_crowds_chains_and_borderline_pairs_match_all_pairs(spark):
     assert bag(found, *COLUMNS) == all_pairs_groups(rows, 3, 85)
 
 
+def test_a_template_just_short_of_the_threshold_takes_linear_work(spark, monkeypatch):
+    def filled(name: int, own_words: int) -> str:
+        return " ".join([*map(str, range(87)), *(f"{name}.{n}" for n in range(own_words))])
+
+    # The template has 85 shingles, so two texts are linked if they add 15 or fewer between them.
+    rows = list(enumerate(map(filled, range(303), [9, 10] * 150 + [6, 7, 8])))
+    confirmed, compared = near_duplicates._confirmed, []
+
+    def counting(left, right, similarity):
+        compared.append(left.union(right).count())
+        return confirmed(left, right, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    found = near_duplicate_groups(documents(spark, rows), Similarity(3, 0.85, block_texts=10))
+    assert bag(found, *COLUMNS) == all_pairs_groups(rows, 3, 85)
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_the_report_matches_all_pairs(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert bag(near_duplicate_report(spark, sample_dir), *COLUMNS) == all_pairs_groups(rows, 3, 85)
