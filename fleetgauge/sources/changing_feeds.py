@@ -5,7 +5,8 @@ from collections.abc import Callable
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -31,6 +32,10 @@ def _declared_and_extras(
     return rows.select(*known, extras.cast("map<string, double>").alias(EXTRAS), _FILE)
 
 
+def _no_delivery(spark: SparkSession, feed: Feed) -> DataFrame:
+    return no_rows(spark, f"{feed.schema}, {EXTRAS} map<string, double>, file_path string")
+
+
 def _read_csv(spark: SparkSession, feed: Feed, declared: StructType, folder: str) -> DataFrame:
     """Spark takes one header for all files, so files are read in groups with the same header."""
     lines = spark.read.text(folder, recursiveFileLookup=True)
@@ -51,8 +56,7 @@ def _read_csv(spark: SparkSession, feed: Feed, declared: StructType, folder: str
         return _declared_and_extras(rows, dict(zip(names, columns)), declared, parse_plain_decimal)
 
     groups = firsts.groupBy("header").agg(F.collect_list("file_path")).collect()
-    nothing = no_rows(spark, f"{feed.schema}, {EXTRAS} map<string, double>, file_path string")
-    return reduce(DataFrame.union, (read(*group) for group in groups), nothing)
+    return reduce(DataFrame.union, (read(*group) for group in groups), _no_delivery(spark, feed))
 
 
 def _read_json(spark: SparkSession, feed: Feed, declared: StructType, folder: str) -> DataFrame:
@@ -65,16 +69,32 @@ def _read_json(spark: SparkSession, feed: Feed, declared: StructType, folder: st
     ).select("known.*", EXTRAS, "file_path")
 
 
+def _merged_parquet(reader: DataFrameReader, files: list[str]) -> list[DataFrame]:
+    """Tables that hold the files between them. Files that disagree on a type are read by halves."""
+    try:
+        return [reader.parquet(*files, mergeSchema=True)] if files else []
+    except Py4JJavaError as error:
+        if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    half = len(files) // 2
+    return _merged_parquet(reader, files[:half]) + _merged_parquet(reader, files[half:])
+
+
 def _read_parquet(spark: SparkSession, feed: Feed, declared: StructType, folder: str) -> DataFrame:
-    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True, **feed.reader_options())
-    rows = reader.parquet(folder)
-    fields = {name: f"`{name.replace('`', '``')}`" for name in rows.columns}
-    numeric = {fields[f.name] for f in rows.schema if isinstance(f.dataType, NumericType)}
+    def read(rows: DataFrame) -> DataFrame:
+        fields = {name: f"`{name.replace('`', '``')}`" for name in rows.columns}
+        numeric = {fields[f.name] for f in rows.schema if isinstance(f.dataType, NumericType)}
+
+        def number(column: str) -> Column:
+            return (F.col(column) if column in numeric else F.lit(None)).cast("double")
 
-    def number(column: str) -> Column:
-        return (F.col(column) if column in numeric else F.lit(None)).cast("double")
+        return _declared_and_extras(rows, fields, declared, number)
 
-    return _declared_and_extras(rows, fields, declared, number)
+    options = {"recursiveFileLookup": True, **feed.reader_options()}
+    found = spark.read.options(**options).schema(declared).parquet(folder).inputFiles()
+    files = [literal_path(unquote(file)) for file in sorted(found)]
+    tables = _merged_parquet(spark.read.options(**options), files)
+    return reduce(DataFrame.union, map(read, tables), _no_delivery(spark, feed))
 
 
 _READERS = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}
@@ -83,7 +103,8 @@ _READERS = {"csv": _read_csv, "json": _read_json, "parquet": _read_parquet}
 def read_feed_with_extras(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Like ``read_feed``, but files may have their fields in any order, lack some and add others.
 
-    A field that is named like a column of a reading cannot become a new sensor.
+    A field's type may differ between files. One that is named like a column of a reading cannot
+    become a new sensor.
     """
     declared = StructType.fromDDL(feed.schema)
     rows = _READERS[feed.file_format](spark, feed, declared, folder)

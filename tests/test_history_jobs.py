@@ -143,6 +143,23 @@ def test_files_with_further_fields_widen_both_sinks(spark, folders, archive, hot
         }
 
 
+def test_parquet_files_may_disagree_on_the_type_of_a_field(spark, tmp_path):
+    assert read_feed_with_extras(spark, GERMANY, str(tmp_path)).isEmpty()
+    deliveries = {"a": (3, 300), "b [1]": (0.5, 301.0), "c%20": ("off", "302"), "d": (4, 303)}
+    for name, (fan, kelvin) in deliveries.items():
+        rows = pa.table({"fan": [fan], "temp_kelvin": [kelvin]})
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    rows = read_feed_with_extras(spark, GERMANY, str(tmp_path))
+
+    assert sorted(tuples(rows.select("source_file", "temp_kelvin", "extras.fan"))) == [
+        ("a.parquet", 300, 3),
+        ("b [1].parquet", 301, 0.5),
+        ("c%20.parquet", 302, None),
+        ("d.parquet", 303, 4),
+    ]
+
+
 def test_an_upsert_can_be_stopped_and_repeated(spark, feeds, hot_table, tmp_path):
     untouched = [reading("us-1", 86_400, 1), reading("other", 0, 2), reading(None, 0, 3)]
     stored = frame(spark, [*untouched, reading("us-1", 0, 99), reading("us-1", 0, 98)])
