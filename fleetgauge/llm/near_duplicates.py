@@ -22,6 +22,10 @@ from fleetgauge.llm.frames import staged, unwrapped, wrapped
 from fleetgauge.llm.shingles import fingerprint, overlaps, shingle_sets, signature
 from fleetgauge.llm.tasks import per_chunk
 
+# A counted shingle takes 48 bytes and a word about 6, so counting the shingles of a text shuffles
+# as much as sending it to this many tiles. Either way gives the same links.
+_TILES_PER_COUNT = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -142,7 +146,7 @@ def _link_ends(members: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = members.groupBy("neighbourhood", "component").count()
     largest = sizes.groupBy("neighbourhood").agg(F.max_by("component", "count").alias("component"))
     outside = members.join(staged(largest.select("component"), "largest"), "component", "left_anti")
-    scattered = _block_counts(outside, similarity, "outer").where(F.col("outer") > 1)
+    scattered = _block_counts(outside, similarity, "outer").where(F.col("outer") > _TILES_PER_COUNT)
     if scattered.isEmpty():
         return outside
     typical = _typical(members.join(scattered, "neighbourhood", "left_semi"), similarity)
