@@ -1,18 +1,19 @@
 """Tries alert rules on history: how often each would have paged, and what it would have caught."""
 
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
+from itertools import product, starmap
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite
+from fleetgauge.functions.numbers import finite
 from fleetgauge.functions.times import DAY, HOUR, MINUTE, add_seconds, seconds_between, slot_number
 from fleetgauge.operators.readings import keyed
-from fleetgauge.operators.series import with_preceding_max
 from fleetgauge.schema import READING_KEY
-from fleetgauge.workspace import materialize
+from fleetgauge.workspace import materialize, task_count
 
 
 class Rule(NamedTuple):
@@ -28,6 +29,9 @@ RULES = tuple(
 )
 EMERGENCY = Rule("temp_c", 90, 30 * MINUTE)
 
+# Rules that differ only in their waiting time have the same breaches.
+_SERIES = ("host_id", "sensor", "threshold")
+
 
 def _listed(rules: Sequence[Rule]) -> Column:
     def as_struct(rule: Rule) -> Column:
@@ -36,47 +40,97 @@ def _listed(rules: Sequence[Rule]) -> Column:
     return F.array(*map(as_struct, dict.fromkeys(rules)))
 
 
-def pages(readings: DataFrame, rules: Sequence[Rule], gap_seconds: int = 30 * MINUTE) -> DataFrame:
-    """Each ``rule``'s breaches that last long enough, with their span and when they ``paged_at``.
+def _points_with_previous(
+    readings: DataFrame, sensors: Sequence[str], gap_seconds: int
+) -> DataFrame:
+    """A row per host and time, with each sensor's previous value if at most ``gap_seconds`` old.
 
-    A breach is a run of a host's points above the threshold with no gap over ``gap_seconds``. All
-    rules share one pass over the points, which works day by day and so splits a flooding host.
+    A host's series is cut into pieces of a day. The readings at the end of a ``piece`` are lent to
+    the next one too, so that no piece has to look into another.
     """
-    day = slot_number("timestamp", DAY)
-    points = (
+    piece_seconds = max(DAY, gap_seconds)
+    own = slot_number("timestamp", piece_seconds)
+    reached = slot_number(add_seconds("timestamp", gap_seconds), piece_seconds)
+    in_order = Window.partitionBy("host_id", "piece").orderBy("timestamp")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def previous(sensor: str) -> Column:
+        measured_at = F.when(F.col(sensor).isNotNull(), F.col("timestamp"))
+        age = seconds_between(F.max(measured_at).over(earlier), "timestamp")
+        return F.when(age <= gap_seconds, F.last(sensor, ignorenulls=True).over(earlier))
+
+    return (
         keyed(readings)
-        .unpivot(list(READING_KEY), sorted({rule.sensor for rule in rules}), "sensor", "value")
-        .where(is_finite("value"))
-        .groupBy(*READING_KEY, "sensor")
-        .agg(F.max("value").alias("value"))
+        .select(*READING_KEY, *sensors, F.explode(F.sequence(own, reached)).alias("piece"))
+        .repartition(task_count(readings), "host_id", "piece")
+        .groupBy(*READING_KEY, "piece")
+        .agg(*(F.max(finite(sensor)).alias(sensor) for sensor in sensors))
+        .withColumns({f"previous_{sensor}": previous(sensor) for sensor in sensors})
+        .where(F.col("piece") == own)
     )
-    point = F.struct("timestamp", "value")
-    points = with_preceding_max(
-        points, "previous", point, keys=["host_id", "sensor"], order=["timestamp"], piece=day
+
+
+def _breaching_points(readings: DataFrame, rules: Sequence[Rule], gap_seconds: int) -> DataFrame:
+    """The points above each ``threshold`` of a ``sensor``, and when their breach ``started_at``."""
+    limits = sorted({(rule.sensor, rule.threshold) for rule in rules})
+    points = _points_with_previous(readings, sorted({sensor for sensor, _ in limits}), gap_seconds)
+
+    def compared(sensor: str, threshold: int) -> Column:
+        goes_on = F.col(f"previous_{sensor}") > threshold
+        return F.struct(
+            F.lit(sensor).alias("sensor"),
+            F.lit(threshold).alias("threshold"),
+            (F.col(sensor) > threshold).alias("is_above"),
+            F.when(goes_on, None).otherwise(F.col("timestamp")).alias("opens"),
+        )
+
+    in_piece = Window.partitionBy(*_SERIES, "piece").orderBy("timestamp")
+    opened = F.max("opens").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+    above = (
+        points.where(reduce(or_, (F.col(sensor) > threshold for sensor, threshold in limits)))
+        .select(*READING_KEY, "piece", F.inline(F.array(*starmap(compared, limits))))
+        .where("is_above")
+        .select(*_SERIES, "piece", "timestamp", opened.alias("started_at"))
+    )
+    above = materialize(above, "breaching-points")
+
+    # Only the points of a breach that began in an earlier piece still lack their start.
+    carried = F.max("started_at").over(Window.partitionBy(*_SERIES).orderBy("piece"))
+    starts = (
+        above.groupBy(*_SERIES, (F.col("piece") + 1).alias("piece"))
+        .agg(F.max("started_at").alias("started_at"))
+        .withColumn("started_at", carried)
     )
+    has_start = F.col("started_at").isNotNull()
+    continued = above.where(~has_start).drop("started_at").join(starts, [*_SERIES, "piece"])
+    return above.where(has_start).unionByName(continued)
 
-    def is_broken(rule: Column) -> Column:
-        return (rule["sensor"] == F.col("sensor")) & (F.col("value") > rule["threshold"])
 
-    goes_on = (F.col("previous.value") > F.col("rule.threshold")) & (
-        seconds_between("previous.timestamp", "timestamp") <= gap_seconds
+def pages(readings: DataFrame, rules: Sequence[Rule], gap_seconds: int = 30 * MINUTE) -> DataFrame:
+    """Each ``rule``'s breaches that last long enough, with their span and when they ``paged_at``.
+
+    A breach is a run of a host's points above the threshold with no gap over ``gap_seconds``. All
+    rules share one pass over the points, which works day by day and so splits a flooding host.
+    """
+    holds = dict(enumerate(sorted({rule.hold_seconds for rule in rules})))
+    elapsed = seconds_between("started_at", "timestamp")
+    first_after = (
+        F.min(F.when(elapsed >= hold, F.col("timestamp"))).alias(f"held_{n}")
+        for n, hold in holds.items()
     )
-    above = points.withColumn("rule", F.explode(F.filter(_listed(rules), is_broken))).select(
-        *READING_KEY, "rule", F.when(goes_on, None).otherwise(F.col("timestamp")).alias("opens")
+    breaches = (
+        _breaching_points(readings, rules, gap_seconds)
+        .groupBy(*_SERIES, "started_at")
+        .agg(*first_after, F.max("timestamp").alias("ended_at"))
     )
-    above = with_preceding_max(
-        materialize(above, "breaching-points"),
-        "opened",
-        "opens",
-        keys=["host_id", "rule"],
-        order=["timestamp"],
-        piece=day,
+    listed = readings.sparkSession.tvf.explode(_listed(rules)).toDF("rule").select("rule", "rule.*")
+    paged_at = F.coalesce(
+        *(F.when(F.col("hold_seconds") == hold, F.col(f"held_{n}")) for n, hold in holds.items())
     )
     return (
-        above.withColumn("started_at", F.greatest("opened", "opens"))
-        .where(seconds_between("started_at", "timestamp") >= F.col("rule.hold_seconds"))
-        .groupBy("rule", "host_id", "started_at")
-        .agg(F.min("timestamp").alias("paged_at"), F.max("timestamp").alias("ended_at"))
+        breaches.join(listed, ["sensor", "threshold"])
+        .select("rule", "host_id", "started_at", paged_at.alias("paged_at"), "ended_at")
+        .where(F.col("paged_at").isNotNull())
     )
 
 

@@ -1,5 +1,6 @@
 """Room for intermediate results that survives the loss of an executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,9 @@ from fleetgauge.session import is_on_one_machine, session_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A hash table or a sort of this many readings takes about 100 MB.
+ROWS_PER_TASK = 500_000
+
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
@@ -41,6 +45,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks keep every core busy and get at most ``ROWS_PER_TASK`` rows on average."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache for the length of a block that uses them more than once."""
