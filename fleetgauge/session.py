@@ -2,6 +2,7 @@
 
 import sys
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,6 +25,9 @@ SETTINGS = {
 
 _SETTINGS_LOCK = threading.RLock()
 
+_DEFAULTS_LOCK = threading.Lock()
+_OPEN_DEFAULTS: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +56,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def session_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one.
+
+    Unlike :func:`session_settings`, blocks run side by side. The last to end takes the value back.
+    """
+    with _DEFAULTS_LOCK:
+        applies = (spark, key) in _OPEN_DEFAULTS or spark.conf.get(key, None) is None
+        if applies:
+            spark.conf.set(key, value)
+            _OPEN_DEFAULTS[spark, key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _DEFAULTS_LOCK:
+                _OPEN_DEFAULTS[spark, key] -= 1
+                if not _OPEN_DEFAULTS[spark, key]:
+                    del _OPEN_DEFAULTS[spark, key]
+                    spark.conf.unset(key)
+
+
 def is_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fleetgauge.session import session_default
 from fleetgauge.sources.folders import Folder, checked_name
 from fleetgauge.sources.load_list import Load, LoadList
 from fleetgauge.workspace import cached, no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a task sorts all of its rows by partition before it writes one. With a file open per
+# partition it streams them, and sorts only what is left once it has as many files as allowed.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Each column of an open file has buffers, so the wider the rows, the fewer files are allowed.
+_OPEN_COLUMNS = 384
+
 # Looks at the rows that a load wrote, and raises an error if they must not count.
 Check = Callable[[DataFrame], None]
 
@@ -122,7 +130,9 @@ class ParquetTable:
         name, writer = f"load_id={load_id}", rows.write.format("parquet")
         if self.partition:
             writer = writer.partitionBy(self.partition)
-        self.folder.write_once(name, writer, check and (lambda: check(self.read([name]))))
+        open_files = _OPEN_COLUMNS // len(rows.columns)
+        with session_default(rows.sparkSession, OPEN_FILES, str(open_files)):
+            self.folder.write_once(name, writer, check and (lambda: check(self.read([name]))))
 
     def replace(
         self, parts: Sequence[str], rows: DataFrame, load_id: str, check: Check | None = None

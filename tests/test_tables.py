@@ -11,6 +11,7 @@ from unittest.mock import patch
 import pytest
 
 from fleetgauge.operators.snapshot import recent_window
+from fleetgauge.session import session_default, session_settings
 from fleetgauge.sources.database import DatabaseHotTable
 from fleetgauge.sources.folders import SUCCESS, Folder
 from fleetgauge.sources.hot_table import ParquetHotTable
@@ -20,6 +21,7 @@ from tests.faults import crash_after_write
 from tests.rows import bag, frame, reading
 
 DAY = 86_400
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 ROWS = [
     reading("", 0.000001, 0.1),
     reading(" padded ", DAY, 1e-300, 5, 0, 1e300),
@@ -107,6 +109,35 @@ def test_a_load_counts_once_and_only_when_it_is_whole(spark, parquet):
     assert bag(parquet.readings()) == Counter(ROWS)
 
 
+@pytest.mark.parametrize("days", [7, 60])
+def test_a_load_streams_a_month_of_dates_unsorted_and_loses_none_beyond(spark, parquet, days):
+    write_once, open_files = Folder.write_once, []
+
+    def write(*arguments):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        write_once(*arguments)
+
+    rows = [reading(host, day * DAY) for host in "ab" for day in range(days)] + ROWS
+    with patch.object(Folder, "write_once", write):
+        parquet.append(frame(spark, rows).coalesce(1), "load")
+    assert min(open_files) > 31 and spark.conf.get(OPEN_FILES, None) is None
+    assert bag(parquet.readings()) == Counter(rows)
+
+
+def test_a_default_lasts_until_its_last_block_ends_and_yields_to_the_user(spark):
+    first, second = (session_default(spark, OPEN_FILES, "5") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(OPEN_FILES) == "5"
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+    with session_settings(spark, {OPEN_FILES: "2"}):
+        with session_default(spark, OPEN_FILES, "5"):
+            assert spark.conf.get(OPEN_FILES) == "2"
+        assert spark.conf.get(OPEN_FILES) == "2"
+
+
 def test_replacing_takes_one_step_and_deletes_no_file(spark, parquet):
     parquet.append(frame(spark, ROWS), "old")
     files = set(Path(parquet.folder.path).rglob("*.parquet"))
