@@ -98,9 +98,14 @@ def tier_summary(hot: DataFrame, archived: DataFrame) -> DataFrame:
 
 
 def _copies_on_each_side(hot: DataFrame, archived: DataFrame) -> DataFrame:
-    """Counting over a union lets equal readings collapse before the shuffle, unlike a join."""
+    """Counting over a union lets equal readings collapse before they meet, unlike a join.
+
+    Nearly all readings differ, so a task that counted what it scans would hold all of that. They
+    are first dealt into shares that Spark sizes, and splits where one reading has many copies.
+    """
     copies = (F.count_if(F.col("side") == name).alias(f"in_{name}") for name in ("hot", "archive"))
-    return _both_sides(hot, archived, "side").groupBy(*READING_COLUMNS).agg(*copies)
+    sides = _both_sides(hot, archived, "side").withColumn("share", F.hash(*READING_COLUMNS))
+    return sides.hint("rebalance", "share").groupBy(*READING_COLUMNS).agg(*copies)
 
 
 def reconcile(hot: DataFrame, archived: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ def test_no_cross_join_and_no_python(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(name))
 
 
+def test_the_sinks_readings_are_counted_in_shares_that_spark_sizes(plan_of):
+    scans, dealt, counts = plan_of("archive_hot_reconcile").partition("REBALANCE_PARTITIONS_BY_COL")
+    assert dealt and "partial_count" in counts and "partial_count" not in scans
+
+
 def test_pairs_are_formed_without_scanning_the_readings_again(plan_of):
     assert "server_metrics" not in plan_of("co_overheating_hosts")
 
