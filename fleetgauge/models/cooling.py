@@ -10,6 +10,7 @@ from fleetgauge.functions.times import DAY, MINUTE, slot_number
 from fleetgauge.models.regression import MIN_SAMPLES, thermal_models
 from fleetgauge.operators.readings import keyed, plausible
 from fleetgauge.operators.series import sessionize
+from fleetgauge.workspace import materialize, task_count
 
 # A host is warm if it is more than this many degrees above what its load explains.
 WARM_EXCESS = 8.0
@@ -21,17 +22,25 @@ ASSUMED_LOAD = 50.0
 def excess_heat(
     readings: DataFrame, history: DataFrame, slot_seconds: int, limits: Thresholds = ALERT_LIMITS
 ) -> DataFrame:
-    """Per host and slot, the degrees above the host's thermal model of its healthy ``history``."""
+    """Per host and slot, the degrees above the host's thermal model of its healthy ``history``.
+
+    ``readings`` are some or all of that history. A host seldom reports twice in a slot, so grouping
+    them where they are scanned would only fill memory. They are dealt out by rack and slot first,
+    to more tasks the larger the history is, and sums per rack and slot need no further shuffle.
+    """
+    line = ("idle_temp_c", "full_load_temp_c")
     models = thermal_models(history.where(~limits.overheating()), limits=limits)
+    models = materialize(models.select("host_id", *line), "thermal-models")
     load = F.coalesce(clamp("cpu_load", 0, 100), F.lit(ASSUMED_LOAD)) / 100
     expected = (1 - load) * F.col("idle_temp_c") + load * F.col("full_load_temp_c")
     return (
         plausible(keyed(readings), "temp_c")
-        .groupBy("host_id", slot_number("timestamp", slot_seconds).alias("slot"))
-        .agg(F.max("temp_c").alias("temp_c"), F.max(finite("cpu_load")).alias("cpu_load"))
         .join(models, "host_id")
-        .select("host_id", "slot", (F.col("temp_c") - expected).alias("excess_temp_c"))
-        .withColumn("rack", rack_of("host_id"))
+        .withColumns({"rack": rack_of("host_id"), "slot": slot_number("timestamp", slot_seconds)})
+        .repartition(task_count(history), "rack", "slot")
+        .groupBy("rack", "slot", "host_id", *line)
+        .agg(F.max("temp_c").alias("temp_c"), F.max(finite("cpu_load")).alias("cpu_load"))
+        .select("host_id", "slot", (F.col("temp_c") - expected).alias("excess_temp_c"), "rack")
     )
 
 
