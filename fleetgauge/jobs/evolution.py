@@ -48,11 +48,13 @@ def load_history_with_new_sensors(
     """Like ``load_history``, for feeds read with their ``extras``. Rows name their feed and file.
 
     A field that holds a number in some row becomes a column, unconverted and shared by all feeds.
+    The archive's run is compressed, as every line repeats its file's path and all sensors' names.
     """
     readings = normalize_history(deliveries, keep=(*ORIGIN, EXTRAS))
     sensors, left_out = extra_fields(readings)
     added = sorted(set(sensors) - set(stored_sensors(hot_table.read_all_columns())))
-    row_count = store_run(with_sensor_columns(readings, sensors), archive, hot_table, run_id)
+    widened = with_sensor_columns(readings, sensors)
+    row_count = store_run(widened, archive, hot_table, run_id, compressed=True)
     log.info("added the sensors %s and left out the fields %s", added, left_out)
     return Widening(row_count, added, left_out)
 

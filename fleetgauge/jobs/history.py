@@ -29,7 +29,11 @@ _ORIGIN_FIELDS = "feed string, source_file string"
 
 
 def store_run(
-    readings: DataFrame, archive: Archive, hot_table: HotTable, run_id: str | None = None
+    readings: DataFrame,
+    archive: Archive,
+    hot_table: HotTable,
+    run_id: str | None = None,
+    compressed: bool = False,
 ) -> int:
     """Archive the readings as one run, then append them to the hot table. Returns their number.
 
@@ -42,7 +46,7 @@ def store_run(
         row_count = readings.count()
     else:
         written = Observation()
-        archive.write_run(readings.observe(written, F.count("*").alias("rows")), run)
+        archive.write_run(readings.observe(written, F.count("*").alias("rows")), run, compressed)
         row_count = written.get["rows"]
     hot_table.append(readings, run)
     log.info("%s: loaded %d readings", run, row_count)

@@ -18,6 +18,13 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Spark cannot split a gzip file, so each is kept small enough for one task to read.
+_GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "500000",
+}
+
 # How the folders begin that hold what retention moved out of the hot table.
 RETENTION_RUN = "retention_run_"
 
@@ -48,9 +55,13 @@ class Archive:
         """The folders of all runs, in the order of their ids, which by default are start times."""
         return sorted(self.folder.glob("*_run_*"), key=lambda run: run.partition("_run_")[2])
 
-    def write_run(self, rows: DataFrame, run: str) -> None:
-        """Archive a whole run. Repeating a finished one changes nothing."""
-        self.folder.write_once(run, json_writer(rows))
+    def write_run(self, rows: DataFrame, run: str, compressed: bool = False) -> None:
+        """Archive a whole run. Repeating a finished one changes nothing.
+
+        A ``compressed`` run holds the same lines in gzip files, and is read like any other.
+        """
+        options = _GZIP_OPTIONS if compressed else {}
+        self.folder.write_once(run, json_writer(rows).options(**options))
 
     def write_batch(self, rows: DataFrame, run: str, batch_id: int) -> None:
         """Archive one batch of a stream's run. Repeating a finished one changes nothing."""

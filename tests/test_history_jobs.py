@@ -1,3 +1,4 @@
+import gzip
 import json
 from collections import Counter
 from dataclasses import replace
@@ -143,6 +144,24 @@ def test_files_with_further_fields_widen_both_sinks(spark, folders, archive, hot
         }
 
 
+def test_a_widened_run_is_compressed_and_read_beside_plain_ones(
+    spark, folders, feeds, archive, hot_table, tmp_path
+):
+    history.load_history(feeds, archive, hot_table, "plain")
+    records = "".join(f"{n},IND-{n}\n" for n in range(2000))
+    (folders[INDIA] / "fans.csv").write_text(f"fan,server_code\n{records}")
+    wider = {feed: read_feed_with_extras(spark, feed, str(path)) for feed, path in folders.items()}
+
+    evolution.load_history_with_new_sensors(wider, archive, hot_table, "wide")
+
+    files = [file.read_bytes() for file in tmp_path.glob("archive/batch_run_wide/part-*")]
+    lines = [line for (line,) in tuples(archive.lines(["batch_run_wide"]).select("line_text"))]
+    assert 5 * sum(map(len, files)) < sum(map(len, lines))
+    assert Counter(gzip.decompress(b"".join(files)).decode().splitlines()) == Counter(lines)
+    expected = Counter(2 * FEED_READINGS + [reading(f"IND-{n}", None) for n in range(2000)])
+    assert bag(archive.read()) == bag(hot_table.readings()) == expected
+
+
 def test_parquet_files_may_disagree_on_the_type_of_a_field(spark, tmp_path):
     assert read_feed_with_extras(spark, GERMANY, str(tmp_path)).isEmpty()
     deliveries = {"a": (3, 300), "b [1]": (0.5, 301.0), "c%20": ("off", "302"), "d": (4, 303)}
